@@ -176,3 +176,201 @@ class Warehouse:
 
     def mart_path(self, name: str) -> str:
         return f"{self.root}/marts/{name}"
+
+
+# Reference SQL (DuckDB, over the raw feeds registered as views under their table names) ---------
+# The same rules written independently of the Spark code, for tests.
+
+CUSTOMER_ERRORS_SQL = """list_sort(list_filter([
+    CASE WHEN client_id IS NULL THEN 'client_id:type' END,
+    CASE WHEN client_id < 1 THEN 'client_id:minimum' END,
+    CASE WHEN code IS NULL THEN 'code:type' END,
+    CASE WHEN NOT regexp_full_match(code, 'CLI[0-9]{5}') THEN 'code:pattern' END,
+    CASE WHEN libelle IS NULL THEN 'libelle:type' END,
+    CASE WHEN length(libelle) < 1 THEN 'libelle:minLength' END,
+    CASE WHEN segment IS NULL THEN 'segment:type' END,
+    CASE WHEN segment IS NULL OR segment NOT IN ('Grand compte', 'PME', 'Particulier', 'Revendeur')
+         THEN 'segment:enum' END,
+    CASE WHEN siret IS NULL THEN 'siret:type' END,
+    CASE WHEN NOT regexp_full_match(siret, '[0-9]{14}') THEN 'siret:pattern' END], lambda x: x IS NOT NULL))"""
+
+PRODUCT_ERRORS_SQL = """list_sort(list_filter([
+    CASE WHEN produit_id IS NULL THEN 'produit_id:type' END,
+    CASE WHEN produit_id < 1 THEN 'produit_id:minimum' END,
+    CASE WHEN code IS NULL THEN 'code:type' END,
+    CASE WHEN NOT regexp_full_match(code, 'PRD[0-9]{4}') THEN 'code:pattern' END,
+    CASE WHEN libelle IS NULL THEN 'libelle:type' END,
+    CASE WHEN length(libelle) < 1 THEN 'libelle:minLength' END,
+    CASE WHEN famille IS NULL THEN 'famille:type' END,
+    CASE WHEN famille IS NULL OR famille NOT IN ('Électronique', 'Mobilier', 'Textile', 'Alimentaire', 'Cosmétique')
+         THEN 'famille:enum' END], lambda x: x IS NOT NULL))"""
+
+SALE_ERRORS_SQL = """list_sort(list_filter([
+    CASE WHEN vente_id IS NULL THEN 'vente_id:type' END, CASE WHEN vente_id < 1 THEN 'vente_id:minimum' END,
+    CASE WHEN "date" IS NULL THEN 'date:type' END,
+    CASE WHEN centre_cout_id IS NULL THEN 'centre_cout_id:type' END,
+    CASE WHEN centre_cout_id < 1 THEN 'centre_cout_id:minimum' END,
+    CASE WHEN compte_id IS NULL THEN 'compte_id:type' END, CASE WHEN compte_id < 1 THEN 'compte_id:minimum' END,
+    CASE WHEN produit_id IS NULL THEN 'produit_id:type' END, CASE WHEN produit_id < 1 THEN 'produit_id:minimum' END,
+    CASE WHEN client_id IS NULL THEN 'client_id:type' END, CASE WHEN client_id < 1 THEN 'client_id:minimum' END,
+    CASE WHEN montant_reel IS NULL THEN 'montant_reel:type' END,
+    CASE WHEN montant_reel <= 0 THEN 'montant_reel:exclusiveMinimum' END,
+    CASE WHEN quantite IS NULL THEN 'quantite:type' END, CASE WHEN quantite < 1 THEN 'quantite:minimum' END],
+    lambda x: x IS NOT NULL))"""
+
+CENTRE_HASHED_SQL = """SELECT centre_cout_id, code, libelle,
+    CASE WHEN responsable IS NOT NULL THEN 'Salarie_' || left(sha256(responsable), 10) END AS responsable,
+    centre_parent_id FROM cost_centre"""
+
+CENTRE_ERRORS_SQL = """list_sort(list_filter([
+    CASE WHEN centre_cout_id IS NULL THEN 'centre_cout_id:type' END,
+    CASE WHEN centre_cout_id < 1 THEN 'centre_cout_id:minimum' END,
+    CASE WHEN code IS NULL THEN 'code:type' END,
+    CASE WHEN NOT regexp_full_match(code, 'CC[0-9]{3}') THEN 'code:pattern' END,
+    CASE WHEN libelle IS NULL THEN 'libelle:type' END,
+    CASE WHEN length(libelle) < 1 THEN 'libelle:minLength' END,
+    CASE WHEN responsable IS NULL THEN 'responsable:type' END,
+    CASE WHEN length(responsable) < 1 THEN 'responsable:minLength' END], lambda x: x IS NOT NULL))"""
+
+ACCOUNT_ERRORS_SQL = """list_sort(list_filter([
+    CASE WHEN compte_id IS NULL THEN 'compte_id:type' END, CASE WHEN compte_id < 1 THEN 'compte_id:minimum' END,
+    CASE WHEN code_compte IS NULL THEN 'code_compte:type' END,
+    CASE WHEN NOT regexp_full_match(code_compte, '[0-9]{4}') THEN 'code_compte:pattern' END,
+    CASE WHEN libelle IS NULL THEN 'libelle:type' END,
+    CASE WHEN length(libelle) < 1 THEN 'libelle:minLength' END,
+    CASE WHEN nature IS NULL THEN 'nature:type' END,
+    CASE WHEN nature IS NULL OR nature NOT IN ('charge', 'produit') THEN 'nature:enum' END], lambda x: x IS NOT NULL))"""
+
+VERSION_ERRORS_SQL = """list_sort(list_filter([
+    CASE WHEN version_id IS NULL THEN 'version_id:type' END,
+    CASE WHEN version_id < 1 THEN 'version_id:minimum' END,
+    CASE WHEN libelle IS NULL THEN 'libelle:type' END,
+    CASE WHEN length(libelle) < 1 THEN 'libelle:minLength' END,
+    CASE WHEN date_validation IS NULL THEN 'date_validation:type' END,
+    CASE WHEN NOT regexp_full_match(date_validation, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'date_validation:pattern' END],
+    lambda x: x IS NOT NULL))"""
+
+BUDGET_ERRORS_SQL = """list_sort(list_filter([
+    CASE WHEN budget_id IS NULL THEN 'budget_id:type' END, CASE WHEN budget_id < 1 THEN 'budget_id:minimum' END,
+    CASE WHEN periode IS NULL THEN 'periode:type' END,
+    CASE WHEN NOT regexp_full_match(periode, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'periode:pattern' END,
+    CASE WHEN centre_cout_id IS NULL THEN 'centre_cout_id:type' END,
+    CASE WHEN centre_cout_id < 1 THEN 'centre_cout_id:minimum' END,
+    CASE WHEN compte_id IS NULL THEN 'compte_id:type' END, CASE WHEN compte_id < 1 THEN 'compte_id:minimum' END,
+    CASE WHEN version_id IS NULL THEN 'version_id:type' END,
+    CASE WHEN version_id < 1 THEN 'version_id:minimum' END,
+    CASE WHEN montant_budget IS NULL THEN 'montant_budget:type' END,
+    CASE WHEN montant_budget <= 0 THEN 'montant_budget:exclusiveMinimum' END], lambda x: x IS NOT NULL))"""
+
+FORECAST_ERRORS_SQL = """list_sort(list_filter([
+    CASE WHEN forecast_id IS NULL THEN 'forecast_id:type' END,
+    CASE WHEN forecast_id < 1 THEN 'forecast_id:minimum' END,
+    CASE WHEN periode_cible IS NULL THEN 'periode_cible:type' END,
+    CASE WHEN NOT regexp_full_match(periode_cible, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'periode_cible:pattern' END,
+    CASE WHEN date_revision IS NULL THEN 'date_revision:type' END,
+    CASE WHEN NOT regexp_full_match(date_revision, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'date_revision:pattern' END,
+    CASE WHEN centre_cout_id IS NULL THEN 'centre_cout_id:type' END,
+    CASE WHEN centre_cout_id < 1 THEN 'centre_cout_id:minimum' END,
+    CASE WHEN compte_id IS NULL THEN 'compte_id:type' END, CASE WHEN compte_id < 1 THEN 'compte_id:minimum' END,
+    CASE WHEN montant_forecast IS NULL THEN 'montant_forecast:type' END,
+    CASE WHEN montant_forecast <= 0 THEN 'montant_forecast:exclusiveMinimum' END], lambda x: x IS NOT NULL))"""
+
+ERP_ERRORS_SQL = """list_sort(list_filter([
+    CASE WHEN cdsoc IS NULL THEN 'cdsoc:type' END,
+    CASE WHEN NOT regexp_full_match(cdsoc, '[0-9]{4}') THEN 'cdsoc:pattern' END,
+    CASE WHEN numpce IS NULL THEN 'numpce:type' END,
+    CASE WHEN NOT regexp_full_match(numpce, 'V[0-9]{6}') THEN 'numpce:pattern' END,
+    CASE WHEN cdcli IS NULL THEN 'cdcli:type' END,
+    CASE WHEN NOT regexp_full_match(cdcli, '([0-9]{5}|CLI[0-9]+)') THEN 'cdcli:pattern' END,
+    CASE WHEN rscli IS NULL THEN 'rscli:type' END,
+    CASE WHEN length(rscli) < 1 THEN 'rscli:minLength' END,
+    CASE WHEN cdcc IS NULL THEN 'cdcc:type' END,
+    CASE WHEN cdcpt IS NULL THEN 'cdcpt:type' END,
+    CASE WHEN NOT regexp_full_match(cdcpt, '[0-9]{6}') THEN 'cdcpt:pattern' END,
+    CASE WHEN dtpce IS NULL THEN 'dtpce:type' END,
+    CASE WHEN NOT regexp_full_match(dtpce, '(0[1-9]|[12][0-9]|3[01])/(0[1-9]|1[0-2])/[0-9]{4}') THEN 'dtpce:pattern' END,
+    CASE WHEN qte IS NULL THEN 'qte:type' END,
+    CASE WHEN NOT regexp_full_match(qte, '[0-9]+') THEN 'qte:pattern' END,
+    CASE WHEN mtht IS NULL THEN 'mtht:type' END,
+    CASE WHEN NOT regexp_full_match(mtht, '-?[0-9]+,[0-9]{2}') THEN 'mtht:pattern' END,
+    CASE WHEN mttva IS NULL THEN 'mttva:type' END,
+    CASE WHEN NOT regexp_full_match(mttva, '-?[0-9]+,[0-9]{2}') THEN 'mttva:pattern' END,
+    CASE WHEN mtttc IS NULL THEN 'mtttc:type' END,
+    CASE WHEN NOT regexp_full_match(mtttc, '-?[0-9]+,[0-9]{2}') THEN 'mtttc:pattern' END,
+    CASE WHEN flgano IS NULL THEN 'flgano:type' END,
+    CASE WHEN flgano IS NULL OR flgano NOT IN ('0', '1', '') THEN 'flgano:enum' END], lambda x: x IS NOT NULL))"""
+
+# Accepted rows of each feed and the staged and conformed tables, as DuckDB common table expressions.
+WAREHOUSE_CTES_SQL = f"""
+acc_customer AS (SELECT * FROM crm_customer WHERE len({CUSTOMER_ERRORS_SQL}) = 0),
+acc_product AS (SELECT * FROM crm_product WHERE len({PRODUCT_ERRORS_SQL}) = 0),
+acc_sale AS (SELECT * FROM crm_sale WHERE len({SALE_ERRORS_SQL}) = 0),
+hashed_centre AS ({CENTRE_HASHED_SQL}),
+acc_centre AS (SELECT * FROM hashed_centre WHERE len({CENTRE_ERRORS_SQL}) = 0),
+acc_account AS (SELECT * FROM gl_account WHERE len({ACCOUNT_ERRORS_SQL}) = 0),
+acc_budget AS (SELECT * FROM budget_line WHERE len({BUDGET_ERRORS_SQL}) = 0),
+acc_forecast AS (SELECT * FROM forecast_line WHERE len({FORECAST_ERRORS_SQL}) = 0),
+acc_erp AS (SELECT * FROM erp_export_line WHERE len({ERP_ERRORS_SQL}) = 0),
+dim_centre AS (
+    SELECT centre_cout_id, code, libelle, responsable, centre_parent_id FROM acc_centre
+    UNION ALL SELECT 0, 'CC000', 'Non affecté', NULL, NULL),
+stg_sale AS (
+    SELECT vente_id, "date" AS date_vente, centre_cout_id, compte_id, produit_id, client_id,
+           CAST(montant_reel AS DECIMAL(18,2)) AS montant_reel, quantite, 'CRM' AS source FROM acc_sale),
+stg_budget AS (
+    SELECT budget_id, CASE WHEN regexp_full_match(periode, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                           THEN CAST(try_strptime(periode, '%Y-%m-%d') AS DATE) END AS periode,
+           centre_cout_id, compte_id, version_id, CAST(montant_budget AS DECIMAL(18,2)) AS montant_budget
+    FROM (SELECT DISTINCT * FROM acc_budget)),
+stg_forecast AS (
+    SELECT forecast_id, CAST(try_strptime(periode_cible, '%Y-%m-%d') AS DATE) AS periode_cible,
+           CAST(try_strptime(date_revision, '%Y-%m-%d') AS DATE) AS date_revision, centre_cout_id, compte_id,
+           CAST(montant_forecast AS DECIMAL(18,2)) AS montant_forecast
+    FROM (SELECT DISTINCT * FROM acc_forecast)),
+erp_clean AS (
+    SELECT cdsoc, numpce, cdcli, cdcpt AS compte_code,
+           CASE WHEN substr(dtpce, 7, 4) <> '0000' THEN CAST(try_strptime(dtpce, '%d/%m/%Y') AS DATE) END AS date_piece,
+           TRY_CAST(replace(mtht, ',', '.') AS DECIMAL(18,2)) AS montant_ht,
+           TRY_CAST(replace(mttva, ',', '.') AS DECIMAL(18,2)) AS montant_tva,
+           TRY_CAST(replace(mtttc, ',', '.') AS DECIMAL(18,2)) AS montant_ttc,
+           CASE trim(cdcc) WHEN 'CC01' THEN 'Ventes' WHEN 'CC1' THEN 'Ventes' WHEN '01' THEN 'Ventes'
+                WHEN 'CC02' THEN 'Marketing' WHEN 'CC2' THEN 'Marketing'
+                WHEN 'CC03' THEN 'Production' WHEN 'CC3' THEN 'Production' WHEN '03' THEN 'Production'
+                WHEN '' THEN 'Non affecté' END AS centre_cout_libelle
+    FROM acc_erp),
+erp_lines AS (
+    SELECT *, centre_cout_libelle IS NOT NULL AS ligne_valide,
+           CASE WHEN centre_cout_libelle IS NULL THEN 'centre_cout_inconnu' END AS motif_rejet FROM erp_clean),
+sales_account AS (SELECT compte_id FROM acc_account WHERE libelle = 'Ventes produits'),
+conformed AS (
+    SELECT CAST(vente_id AS VARCHAR) AS id_ligne, date_vente, centre_cout_id, compte_id, produit_id, client_id,
+           montant_reel, source FROM stg_sale
+    UNION ALL
+    SELECT l.numpce, l.date_piece, coalesce(c.centre_cout_id, 0), a.compte_id, CAST(NULL AS BIGINT),
+           CAST(NULL AS BIGINT), l.montant_ht, 'ERP_LEGACY'
+    FROM erp_lines l LEFT JOIN dim_centre c ON c.libelle = l.centre_cout_libelle CROSS JOIN sales_account a
+    WHERE l.ligne_valide),
+actuals AS (
+    SELECT date_trunc('month', date_vente)::DATE AS periode, centre_cout_id, compte_id,
+           CAST(sum(montant_reel) AS DECIMAL(18,2)) AS montant_reel
+    FROM conformed GROUP BY ALL),
+joined AS (
+    SELECT coalesce(a.periode, b.periode) AS periode, coalesce(a.centre_cout_id, b.centre_cout_id) AS centre_cout_id,
+           coalesce(a.compte_id, b.compte_id) AS compte_id, a.montant_reel, b.montant_budget
+    FROM actuals a FULL OUTER JOIN stg_budget b
+      ON a.periode = b.periode AND a.centre_cout_id = b.centre_cout_id AND a.compte_id = b.compte_id),
+variance AS (
+    SELECT periode, centre_cout_id, compte_id, montant_reel, montant_budget,
+           CAST(montant_reel - montant_budget AS DECIMAL(18,2)) AS ecart,
+           CASE WHEN montant_budget <> 0 AND montant_reel IS NOT NULL THEN
+             CAST(sign(montant_reel - montant_budget) * sign(montant_budget)
+                  * ((2000 * abs(CAST((montant_reel - montant_budget) * 100 AS HUGEINT))
+                      + abs(CAST(montant_budget * 100 AS HUGEINT)))
+                     // (2 * abs(CAST(montant_budget * 100 AS HUGEINT)))) AS DOUBLE) / 10 END AS ecart_pct
+    FROM joined)
+"""
+
+
+def with_warehouse(select_sql: str) -> str:
+    """A DuckDB query over the warehouse CTEs."""
+    return "WITH " + WAREHOUSE_CTES_SQL + select_sql

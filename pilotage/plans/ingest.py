@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from pilotage.functions.money import share_rounded
 from pilotage.operators import contracts as C
-from pilotage.plans.context import FEEDS, Warehouse
+from pilotage.plans.context import (ACCOUNT_ERRORS_SQL, BUDGET_ERRORS_SQL, CENTRE_ERRORS_SQL, CENTRE_HASHED_SQL,
+                                    CUSTOMER_ERRORS_SQL, ERP_ERRORS_SQL, FEEDS, FORECAST_ERRORS_SQL,
+                                    PRODUCT_ERRORS_SQL, SALE_ERRORS_SQL, VERSION_ERRORS_SQL, Warehouse,
+                                    with_warehouse)
 from pilotage.sources import bronze
 from pilotage.sources.schemas import RAW_SCHEMAS
 
@@ -148,3 +151,90 @@ def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_cost_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).centres
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+
+def _validated_sql(errors: str, source: str) -> str:
+    return f"SELECT *, {errors} AS errors, ({errors})[1] AS motif_rejet FROM {source}"
+
+
+VALIDATE_CUSTOMER_FEED_SQL = _validated_sql(CUSTOMER_ERRORS_SQL, "crm_customer")
+VALIDATE_PRODUCT_FEED_SQL = _validated_sql(PRODUCT_ERRORS_SQL, "crm_product")
+VALIDATE_SALE_FEED_SQL = _validated_sql(SALE_ERRORS_SQL, "crm_sale")
+VALIDATE_CENTRE_FEED_SQL = _validated_sql(CENTRE_ERRORS_SQL, f"({CENTRE_HASHED_SQL})")
+VALIDATE_ACCOUNT_FEED_SQL = _validated_sql(ACCOUNT_ERRORS_SQL, "gl_account")
+VALIDATE_VERSION_FEED_SQL = _validated_sql(VERSION_ERRORS_SQL, "budget_version")
+VALIDATE_BUDGET_FEED_SQL = _validated_sql(BUDGET_ERRORS_SQL, "budget_line")
+VALIDATE_FORECAST_FEED_SQL = _validated_sql(FORECAST_ERRORS_SQL, "forecast_line")
+VALIDATE_ERP_FEED_SQL = _validated_sql(ERP_ERRORS_SQL, "erp_export_line")
+HASH_CENTRE_MANAGERS_SQL = CENTRE_HASHED_SQL
+
+STAGE_CRM_SALES_SQL = with_warehouse("SELECT * FROM stg_sale")
+STAGE_BUDGET_SQL = with_warehouse("SELECT * FROM stg_budget")
+STAGE_FORECAST_SQL = with_warehouse("SELECT * FROM stg_forecast")
+DIM_COST_CENTRE_SQL = with_warehouse("SELECT * FROM dim_centre")
+STAGE_CRM_CUSTOMERS_SQL = with_warehouse("""
+SELECT 'customer' AS kind, client_id AS id, code, libelle, segment AS category, siret FROM acc_customer
+UNION ALL
+SELECT 'product', produit_id, code, libelle, famille, CAST(NULL AS VARCHAR) FROM acc_product""")
+
+
+def _json_field_codes(name: str, kind: str, required: bool = True, enum: tuple[str, ...] | None = None,
+                      minimum: int | None = None, min_length: int | None = None) -> list[str]:
+    present = f"list_contains(json_keys(obj), '{name}')"
+    jtype = f"json_type(obj, '$.{name}')"
+    text = f"json_extract_string(obj, '$.{name}')"
+    number = f"TRY_CAST(json_extract(obj, '$.{name}') AS DOUBLE)"
+    numeric = f"{jtype} IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    type_ok = {"string": f"{jtype} = 'VARCHAR'",
+               "integer": f"({jtype} IN ('BIGINT', 'UBIGINT') OR ({jtype} = 'DOUBLE' AND {number} = floor({number})))"}[kind]
+    codes = []
+    if required:
+        codes.append(f"CASE WHEN NOT {present} THEN '{name}:required' END")
+    codes.append(f"CASE WHEN {present} AND NOT coalesce({type_ok}, false) THEN '{name}:type' END")
+    if enum:
+        values = ", ".join(f"'{v}'" for v in enum)
+        codes.append(f"CASE WHEN {present} AND NOT coalesce({jtype} = 'VARCHAR' AND {text} IN ({values}), false) "
+                     f"THEN '{name}:enum' END")
+    if minimum is not None:
+        codes.append(f"CASE WHEN {present} AND {numeric} AND {number} < {minimum} THEN '{name}:minimum' END")
+    if min_length is not None:
+        codes.append(f"CASE WHEN {present} AND {jtype} = 'VARCHAR' AND length({text}) < {min_length} "
+                     f"THEN '{name}:minLength' END")
+    return codes
+
+
+_EVENT_CODES = [
+    *_json_field_codes("timestamp", "string"),
+    *_json_field_codes("event_type", "string", enum=C.EVENT_TYPES),
+    *_json_field_codes("niveau", "string", enum=C.LEVELS),
+    *_json_field_codes("client_id", "integer", minimum=1),
+    *_json_field_codes("session_id", "string", min_length=1),
+    *_json_field_codes("user_agent", "string", min_length=1),
+    *_json_field_codes("produit_id", "integer", required=False, minimum=1),
+    *_json_field_codes("message", "string", required=False, min_length=1),
+]
+_EVENT_DECLARED = ", ".join(f"'{r.name}'" for r in C.EVENT.fields)
+# Documents reduced to a parsed object ``obj`` (an empty object when the text is not one JSON object)
+# and the flag ``is_object``; DuckDB evaluates every CASE branch, so unparsable text never reaches it.
+EVENT_OBJECTS_SQL = """SELECT log_id, doc, is_object, CASE WHEN is_object THEN parsed ELSE '{}' END AS obj
+FROM (SELECT *, coalesce(json_type(parsed) = 'OBJECT', false) AS is_object
+      FROM (SELECT log_id, doc, CASE WHEN json_valid(doc) THEN doc ELSE 'null' END AS parsed FROM app_log))"""
+
+EVENT_ERRORS_SQL = f"""CASE WHEN NOT is_object THEN ['doc:parse']
+ELSE list_sort(list_concat(
+    list_transform(list_filter(json_keys(obj), lambda k: k NOT IN ({_EVENT_DECLARED})), lambda k: k || ':additionalProperties'),
+    list_filter([{", ".join(_EVENT_CODES)}], lambda x: x IS NOT NULL))) END"""
+
+VALIDATE_EVENT_FEED_SQL = f"""SELECT log_id, doc, errors, errors[1] AS motif_rejet
+FROM (SELECT log_id, doc, {EVENT_ERRORS_SQL} AS errors FROM ({EVENT_OBJECTS_SQL}))"""
+
+STAGE_EVENTS_SQL = f"""SELECT log_id,
+    TRY_CAST(json_extract_string(obj, '$.timestamp') AS TIMESTAMP) AS event_ts,
+    json_extract_string(obj, '$.event_type') AS event_type, json_extract_string(obj, '$.niveau') AS niveau,
+    CAST(CAST(json_extract(obj, '$.client_id') AS DOUBLE) AS BIGINT) AS client_id,
+    json_extract_string(obj, '$.session_id') AS session_id,
+    CAST(CAST(json_extract(obj, '$.produit_id') AS DOUBLE) AS BIGINT) AS produit_id
+FROM (SELECT DISTINCT ON (log_id) log_id, obj FROM ({EVENT_OBJECTS_SQL}) WHERE len({EVENT_ERRORS_SQL}) = 0)"""

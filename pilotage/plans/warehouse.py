@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pilotage.operators import controlling
-from pilotage.plans.context import Warehouse
+from pilotage.plans.context import Warehouse, with_warehouse
 from pilotage.sources.publish import materialize
 
 
@@ -98,3 +98,52 @@ def build_warehouse(wh: Warehouse) -> DataFrame:
 
 def build_finance_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_warehouse(Warehouse(spark, data_dir))
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+
+def _round_ratio_sql(n: str, d: str, k: int) -> str:
+    """round(10^k * n / d) half away from zero on HUGEINT operands, as an integer."""
+    return (f"(CASE WHEN ({d}) = 0 THEN NULL ELSE sign({n}) * sign({d}) * "
+            f"((2 * {10 ** k} * abs({n}) + abs({d})) // (2 * abs({d}))) END)")
+
+
+def _cents(x: str) -> str:
+    return f"CAST(({x}) * 100 AS HUGEINT)"
+
+
+CONFORMED_SALES_SQL = with_warehouse("SELECT * FROM conformed")
+MONTHLY_ACTUALS_SQL = with_warehouse("SELECT * FROM actuals")
+BUDGET_VARIANCE_SQL = with_warehouse("SELECT * FROM variance")
+COST_ALLOCATION_SQL = with_warehouse(f""",
+per_centre AS (SELECT centre_cout_id, CAST(sum(montant_reel) AS DECIMAL(18,2)) AS ca FROM conformed
+               WHERE centre_cout_id IS NOT NULL GROUP BY centre_cout_id),
+tot AS (SELECT sum(ca) FILTER (WHERE centre_cout_id <> 0) AS total,
+               sum(ca) FILTER (WHERE centre_cout_id = 0) AS pool FROM per_centre)
+SELECT centre_cout_id, ca AS ca_propre,
+  CAST({_round_ratio_sql(_cents("ca"), _cents("total"), 4)} / 10000 AS DECIMAL(10,4)) AS cle_repartition,
+  CAST({_round_ratio_sql(_cents("pool") + " * " + _cents("ca"), _cents("total") + " * 100", 2)} / 100
+       AS DECIMAL(18,2)) AS montant_alloue
+FROM per_centre CROSS JOIN tot WHERE centre_cout_id <> 0""")
+PHASE_BUDGET_SQL = with_warehouse(f""",
+bases AS (SELECT centre_cout_id, compte_id, version_id, {_cents("sum(montant_budget)")} AS s,
+                 count(montant_budget) AS n, year(min(periode)) AS annee
+          FROM stg_budget GROUP BY centre_cout_id, compte_id, version_id),
+months AS (SELECT * FROM bases CROSS JOIN range(1, 13) AS r(m))
+SELECT centre_cout_id, compte_id, version_id, make_date(annee, CAST(m AS INTEGER), 1) AS periode,
+  CASE WHEN n > 0 THEN CAST({_round_ratio_sql("s * (27 + 2 * (m % 4))", "CAST(n AS HUGEINT) * 30 * 100", 2)} / 100
+                            AS DECIMAL(18,2)) END AS montant
+FROM months""")
+ROLLING_FORECAST_SQL = with_warehouse(f""",
+means AS (SELECT centre_cout_id, compte_id, {_cents("sum(montant_budget)")} AS s, count(montant_budget) AS n
+          FROM stg_budget GROUP BY centre_cout_id, compte_id),
+revs AS (SELECT * FROM (VALUES (DATE '2025-07-01'), (DATE '2025-08-01'), (DATE '2025-09-01')) AS v(date_revision))
+SELECT centre_cout_id, compte_id, date_revision,
+  CAST(date_trunc('month', date_revision) + to_months(CAST(h AS INTEGER)) AS DATE) AS periode_cible,
+  CASE WHEN n > 0 THEN CAST({_round_ratio_sql("s", "CAST(n AS HUGEINT) * 100", 2)} / 100 AS DECIMAL(18,2)) END
+    AS montant_forecast
+FROM means CROSS JOIN revs CROSS JOIN range(1, 7) AS r(h)""")
+SHARED_ACCOUNTS_SQL = with_warehouse("""
+SELECT DISTINCT compte_id FROM conformed WHERE compte_id IS NOT NULL
+INTERSECT SELECT DISTINCT compte_id FROM stg_budget WHERE compte_id IS NOT NULL""")

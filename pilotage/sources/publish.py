@@ -24,7 +24,7 @@ def publish_partitioned(df: DataFrame, path: str, schema: StructType, month_col:
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     with_month = typed.withColumn(partition_col, F.date_format(F.col(month_col), "yyyy-MM"))
     (with_month.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path))
-    return df.sparkSession.read.schema(schema).parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
@@ -43,9 +43,9 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     part = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")][0]
     target = jvm.org.apache.hadoop.fs.Path(f"{folder}/{file_name}")
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
-    overwrite = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    renames = jvm.java.lang.reflect.Array.newInstance(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    renames[0] = overwrite
+    rename_options = jvm.java.lang.Class.forName("org.apache.hadoop.fs.Options$Rename").getEnumConstants()
+    renames = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
+    renames[0] = [o for o in rename_options if str(o) == "OVERWRITE"][0]
     context.rename(part, target, renames)
     fs.delete(staging_path, True)
     return f"{folder}/{file_name}"
