@@ -13,6 +13,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from pilotage.functions.udf import ship_by_value
 
@@ -94,7 +95,7 @@ def drift_wasserstein(halves: DataFrame, columns: Sequence[str]) -> DataFrame:
         "drifted", F.col("distance") >= DISTANCE_THRESHOLD)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def chi2_survival(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     """Upper tail of the chi-square distribution (regularised upper incomplete gamma Q(k/2, x/2))."""
     return pd.Series([_chi2_sf(float(x), int(k)) for x, k in zip(statistic, dof)])

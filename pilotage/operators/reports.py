@@ -101,9 +101,10 @@ def allocation_report(allocation: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def closing_extract(variance: DataFrame) -> DataFrame:
-    """Variance rows having both actual and budget, ordered by month, centre and account."""
+    """Variance rows having both actual and budget, ordered by month, centre and account
+    (budget versions of one key by amount)."""
     return (variance.filter(F.col("montant_reel").isNotNull() & F.col("montant_budget").isNotNull())
-                    .orderBy("periode", "centre_cout_id", "compte_id"))
+                    .orderBy("periode", "centre_cout_id", "compte_id", "montant_budget"))
 
 
 def preview(df: DataFrame, n: int = 20) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pilotage.functions.parsing import month_start
 from pilotage.operators import drift, forecast
-from pilotage.plans.context import AS_OF, Warehouse
+from pilotage.plans.context import AS_OF, Warehouse, with_warehouse
 from pilotage.sources.publish import materialize
 
 log = logging.getLogger(__name__)
@@ -84,3 +84,11 @@ def approx_active_customers(spark: SparkSession, data_dir: str, rsd: float = 0.0
     return sales.groupBy(month_start(F.col("date_vente")).alias("mois")).agg(
         F.approx_count_distinct("client_id", rsd).cast("double").alias("nb_clients_approx"),
         F.count(F.lit(1)).alias("nb_ventes"))
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+DRIFT_SPLIT_SQL = with_warehouse("""
+SELECT vente_id, CASE WHEN row_number() OVER (ORDER BY date_vente, vente_id) <= (count(*) OVER ()) // 2
+                      THEN 'reference' ELSE 'courant' END AS moitie
+FROM stg_sale""")

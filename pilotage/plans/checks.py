@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pilotage.operators import contracts as C
 from pilotage.operators import quality
-from pilotage.plans.context import Warehouse
+from pilotage.plans.context import Warehouse, with_warehouse
 
 KEY_TESTS = (
     ("crm_customer", "customer", "client_id"),
@@ -147,7 +147,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Result comparison ---------------------------------------------------------------------------
 
-MONTHLY_REVENUE_SQL = """
+MONTHLY_REVENUE_ANSWER = """
 SELECT SUM(montant_reel) AS total, DATE_FORMAT(date_vente, 'yyyy-MM') AS mois_vente
 FROM fct_ventes_reel GROUP BY DATE_FORMAT(date_vente, 'yyyy-MM')
 """
@@ -168,7 +168,7 @@ def result_set_equality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     wh = Warehouse(spark, data_dir)
     register_views(wh)
-    return quality.compare_results(spark.sql(MONTHLY_REVENUE_SQL), reports.revenue_by_month(wh.conformed_sales))
+    return quality.compare_results(spark.sql(MONTHLY_REVENUE_ANSWER), reports.revenue_by_month(wh.conformed_sales))
 
 
 # Stock questions asked of the warehouse, each with an answer written as SQL over the warehouse
@@ -237,3 +237,47 @@ def execution_accuracy_of(wh: Warehouse, cases=BENCHMARK) -> DataFrame:
 
 def execution_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return execution_accuracy_of(Warehouse(spark, data_dir))
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+KEY_TEST_FAILURES_SQL = with_warehouse("""
+SELECT 'crm_customer' AS table_name, 'client_id' AS column_name, 'not_null' AS test, CAST(NULL AS VARCHAR) AS valeur, count(*) AS nb FROM acc_customer WHERE client_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'crm_customer', 'client_id', 'unique', CAST(client_id AS VARCHAR), count(*) FROM acc_customer WHERE client_id IS NOT NULL GROUP BY client_id HAVING count(*) > 1
+UNION ALL
+SELECT 'crm_product' AS table_name, 'produit_id' AS column_name, 'not_null' AS test, CAST(NULL AS VARCHAR) AS valeur, count(*) AS nb FROM acc_product WHERE produit_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'crm_product', 'produit_id', 'unique', CAST(produit_id AS VARCHAR), count(*) FROM acc_product WHERE produit_id IS NOT NULL GROUP BY produit_id HAVING count(*) > 1
+UNION ALL
+SELECT 'crm_sale' AS table_name, 'vente_id' AS column_name, 'not_null' AS test, CAST(NULL AS VARCHAR) AS valeur, count(*) AS nb FROM acc_sale WHERE vente_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'crm_sale', 'vente_id', 'unique', CAST(vente_id AS VARCHAR), count(*) FROM acc_sale WHERE vente_id IS NOT NULL GROUP BY vente_id HAVING count(*) > 1
+UNION ALL
+SELECT 'cost_centre' AS table_name, 'centre_cout_id' AS column_name, 'not_null' AS test, CAST(NULL AS VARCHAR) AS valeur, count(*) AS nb FROM acc_centre WHERE centre_cout_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'cost_centre', 'centre_cout_id', 'unique', CAST(centre_cout_id AS VARCHAR), count(*) FROM acc_centre WHERE centre_cout_id IS NOT NULL GROUP BY centre_cout_id HAVING count(*) > 1
+UNION ALL
+SELECT 'gl_account' AS table_name, 'compte_id' AS column_name, 'not_null' AS test, CAST(NULL AS VARCHAR) AS valeur, count(*) AS nb FROM acc_account WHERE compte_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'gl_account', 'compte_id', 'unique', CAST(compte_id AS VARCHAR), count(*) FROM acc_account WHERE compte_id IS NOT NULL GROUP BY compte_id HAVING count(*) > 1
+UNION ALL
+SELECT 'budget_line' AS table_name, 'budget_id' AS column_name, 'not_null' AS test, CAST(NULL AS VARCHAR) AS valeur, count(*) AS nb FROM acc_budget WHERE budget_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'budget_line', 'budget_id', 'unique', CAST(budget_id AS VARCHAR), count(*) FROM acc_budget WHERE budget_id IS NOT NULL GROUP BY budget_id HAVING count(*) > 1
+UNION ALL
+SELECT 'forecast_line' AS table_name, 'forecast_id' AS column_name, 'not_null' AS test, CAST(NULL AS VARCHAR) AS valeur, count(*) AS nb FROM acc_forecast WHERE forecast_id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'forecast_line', 'forecast_id', 'unique', CAST(forecast_id AS VARCHAR), count(*) FROM acc_forecast WHERE forecast_id IS NOT NULL GROUP BY forecast_id HAVING count(*) > 1""")
+RELATIONSHIP_TEST_FAILURES_SQL = with_warehouse("""
+SELECT 'crm_sale.client_id' AS child, 'crm_customer.client_id' AS parent, CAST(c.client_id AS VARCHAR) AS valeur, count(*) AS nb FROM acc_sale c WHERE c.client_id IS NOT NULL AND c.client_id NOT IN (SELECT client_id FROM acc_customer WHERE client_id IS NOT NULL) GROUP BY c.client_id
+UNION ALL
+SELECT 'crm_sale.produit_id' AS child, 'crm_product.produit_id' AS parent, CAST(c.produit_id AS VARCHAR) AS valeur, count(*) AS nb FROM acc_sale c WHERE c.produit_id IS NOT NULL AND c.produit_id NOT IN (SELECT produit_id FROM acc_product WHERE produit_id IS NOT NULL) GROUP BY c.produit_id
+UNION ALL
+SELECT 'budget_line.centre_cout_id' AS child, 'cost_centre.centre_cout_id' AS parent, CAST(c.centre_cout_id AS VARCHAR) AS valeur, count(*) AS nb FROM acc_budget c WHERE c.centre_cout_id IS NOT NULL AND c.centre_cout_id NOT IN (SELECT centre_cout_id FROM acc_centre WHERE centre_cout_id IS NOT NULL) GROUP BY c.centre_cout_id
+UNION ALL
+SELECT 'budget_line.compte_id' AS child, 'gl_account.compte_id' AS parent, CAST(c.compte_id AS VARCHAR) AS valeur, count(*) AS nb FROM acc_budget c WHERE c.compte_id IS NOT NULL AND c.compte_id NOT IN (SELECT compte_id FROM acc_account WHERE compte_id IS NOT NULL) GROUP BY c.compte_id
+UNION ALL
+SELECT 'conformed_sales.centre_cout_id' AS child, 'dim_cost_centre.centre_cout_id' AS parent, CAST(c.centre_cout_id AS VARCHAR) AS valeur, count(*) AS nb FROM conformed c WHERE c.centre_cout_id IS NOT NULL AND c.centre_cout_id NOT IN (SELECT centre_cout_id FROM dim_centre WHERE centre_cout_id IS NOT NULL) GROUP BY c.centre_cout_id
+UNION ALL
+SELECT 'conformed_sales.compte_id' AS child, 'gl_account.compte_id' AS parent, CAST(c.compte_id AS VARCHAR) AS valeur, count(*) AS nb FROM conformed c WHERE c.compte_id IS NOT NULL AND c.compte_id NOT IN (SELECT compte_id FROM acc_account WHERE compte_id IS NOT NULL) GROUP BY c.compte_id""")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pilotage.operators import matching, migration
-from pilotage.plans.context import Warehouse
+from pilotage.plans.context import Warehouse, with_warehouse
 from pilotage.sources.publish import materialize
 
 CLEAN_COLUMNS = ("numpce", "cdcli", "compte_code", "date_piece", "montant_ht", "montant_tva", "montant_ttc",
@@ -93,3 +93,54 @@ def migrate_erp_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.count_if(F.col("methode") == "siret").alias("codes_siret"),
                           F.count_if(F.col("methode") == "nom").alias("codes_nom"))
     return counts.crossJoin(codes).crossJoin(quality)
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+def _share_sql(n: str, d: str, places: int = 4) -> str:
+    """n / d rounded half up to ``places`` decimals for non-negative counts, 0 when d is 0."""
+    return (f"CASE WHEN ({d}) = 0 THEN 0.0 ELSE CAST((2 * {10 ** places} * CAST({n} AS HUGEINT) + ({d})) "
+            f"// (2 * CAST({d} AS HUGEINT)) AS DOUBLE) / {10 ** places} END")
+
+
+CLEAN_ERP_LINES_SQL = with_warehouse(f"SELECT {', '.join(CLEAN_COLUMNS)} FROM erp_lines")
+ERP_LINE_VALIDITY_SUMMARY_SQL = with_warehouse(f"""
+SELECT cdsoc, lignes, valides, invalides, {_share_sql("invalides", "lignes")} AS part_invalide
+FROM (SELECT cdsoc, count(*) AS lignes, count(*) FILTER (WHERE ligne_valide) AS valides,
+             count(*) FILTER (WHERE NOT ligne_valide) AS invalides FROM erp_lines GROUP BY cdsoc)""")
+HOMONYM_CUSTOMERS_SQL = """
+SELECT libelle, count(DISTINCT client_id) AS nb_clients, min(client_id) AS min_client_id,
+       max(client_id) AS max_client_id
+FROM crm_customer WHERE libelle IS NOT NULL GROUP BY libelle HAVING count(DISTINCT client_id) >= 2"""
+LEGACY_PROFILE_SQL = f"""
+WITH m AS (
+    SELECT 'cdcc_empty' AS measure, 'empty' AS value FROM erp_export_line WHERE trim(cdcc) = ''
+    UNION ALL SELECT 'dtpce_zero', '00/00/0000' FROM erp_export_line WHERE dtpce = '00/00/0000'
+    UNION ALL SELECT 'cdcli_format', CASE WHEN regexp_full_match(cdcli, '[0-9]{{5}}') THEN 'digits'
+                                          WHEN regexp_full_match(cdcli, 'CLI[0-9]+') THEN 'cli'
+                                          ELSE 'other' END FROM erp_export_line
+    UNION ALL SELECT 'cdcpt', cdcpt FROM erp_export_line),
+total AS (SELECT count(*) AS n FROM erp_export_line)
+SELECT measure, value, lignes, {_share_sql("lignes", "n")} AS part
+FROM (SELECT measure, value, count(*) AS lignes FROM m GROUP BY measure, value) CROSS JOIN total"""
+ERP_RECORD_LOOKUP_SQL = """
+SELECT * FROM erp_export_line WHERE numpce IN ('V000001') OR cdcli IN ('00001', 'CLI1')"""
+MATCH_CUSTOMERS_BY_SIRET_SQL = """
+WITH master AS (SELECT siret, max(client_id) AS client_id FROM crm_customer
+                WHERE siret IS NOT NULL AND siret <> '' GROUP BY siret)
+SELECT l.cdcli, m.client_id AS client_crm_id_propose,
+       CASE WHEN m.client_id IS NOT NULL THEN 100.0 END AS score,
+       CASE WHEN m.client_id IS NOT NULL THEN 'siret' END AS methode
+FROM legacy_customer l LEFT JOIN master m ON l.siret <> '' AND l.siret = m.siret"""
+SIRET_MATCH_QUALITY_SQL = f"""
+WITH p AS ({MATCH_CUSTOMERS_BY_SIRET_SQL}),
+c AS (SELECT count(*) FILTER (WHERE l.client_crm_id IS NOT NULL AND l.client_crm_id = p.client_crm_id_propose) AS tp,
+             count(*) FILTER (WHERE p.client_crm_id_propose IS NOT NULL
+                                AND l.client_crm_id IS DISTINCT FROM p.client_crm_id_propose) AS fp,
+             count(*) FILTER (WHERE l.client_crm_id IS NOT NULL AND p.client_crm_id_propose IS NULL) AS fn
+      FROM legacy_customer l JOIN p USING (cdcli)),
+r AS (SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS "precision",
+             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall FROM c)
+SELECT tp, fp, fn, "precision", recall,
+       CASE WHEN "precision" + recall > 0 THEN 2 * "precision" * recall / ("precision" + recall) ELSE 0.0 END AS f1
+FROM r"""

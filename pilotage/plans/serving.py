@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, DoubleType, LongType, StructField, StructType
 
 from pilotage.operators import controlling, governance, reports
-from pilotage.plans.context import AS_OF, Warehouse
+from pilotage.plans.context import AS_OF, Warehouse, with_warehouse
+from pilotage.plans.warehouse import ALLOCATION_CTES_SQL
 from pilotage.sources.publish import materialize, publish_partitioned, write_single_csv
 from pilotage.sources.schemas import RAW_TABLES
 
@@ -81,7 +82,7 @@ def monthly_closing_extract(spark: SparkSession, data_dir: str, closing_month: s
     wh = Warehouse(spark, data_dir)
     month = closing_month or dt.date.today().strftime("%Y-%m")
     pack = materialize(reports.closing_extract(wh.variance), wh.mart_path("cloture_liasse"))
-    ordered = pack.orderBy("periode", "centre_cout_id", "compte_id")
+    ordered = pack.orderBy("periode", "centre_cout_id", "compte_id", "montant_budget")
     write_single_csv(ordered, f"{wh.root}/cloture", f"liasse_ecarts_{month}.csv")
     return ordered
 
@@ -138,3 +139,79 @@ def storage_report(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -
         "dim_centre_cout": (read.parquet(serving_path(wh, "dim_centre_cout")), None, None),
         "dim_compte": (read.parquet(serving_path(wh, "dim_compte")), None, None),
     })
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------------------
+
+_LABELLED_CENTRES = "JOIN dim_centre c ON c.centre_cout_id = v.centre_cout_id"
+_ACCEPTED_ACCOUNTS = "JOIN acc_account a ON a.compte_id = v.compte_id"
+
+EXECUTIVE_KPIS_SQL = with_warehouse("""
+SELECT (SELECT CAST(sum(montant_reel) AS DECIMAL(18,2)) FROM conformed) AS ca_total,
+       (SELECT count(DISTINCT client_id) FROM conformed WHERE source = 'CRM') AS clients_actifs,
+       (SELECT count(*) FROM dim_centre) AS nb_centres,
+       (SELECT CAST(sum(montant_budget) AS DECIMAL(18,2)) FROM stg_budget) AS budget_total,
+       (SELECT CAST(sum(montant_forecast) AS DECIMAL(18,2)) FROM stg_forecast) AS forecast_total,
+       (SELECT CAST(sum(ecart) AS DECIMAL(18,2)) FROM variance) AS ecart_total""")
+REVENUE_BY_CENTRE_SQL = with_warehouse("""
+SELECT c.libelle AS centre, c.responsable, CAST(sum(s.montant_reel) AS DECIMAL(18,2)) AS ca
+FROM conformed s JOIN dim_centre c ON c.centre_cout_id = s.centre_cout_id
+GROUP BY c.libelle, c.responsable ORDER BY ca DESC NULLS LAST, centre, c.responsable NULLS FIRST""")
+REVENUE_BY_MANAGER_SQL = with_warehouse("""
+SELECT c.libelle AS centre, c.responsable, CAST(sum(s.montant_reel) AS DECIMAL(18,2)) AS ca
+FROM conformed s JOIN dim_centre c ON c.centre_cout_id = s.centre_cout_id WHERE c.responsable IS NOT NULL
+GROUP BY c.libelle, c.responsable ORDER BY ca DESC NULLS LAST, centre, c.responsable""")
+REVENUE_BY_MONTH_SQL = with_warehouse("""
+SELECT strftime(date_vente, '%Y-%m') AS mois, CAST(sum(montant_reel) AS DECIMAL(18,2)) AS ca
+FROM conformed GROUP BY mois ORDER BY mois NULLS LAST""")
+VARIANCE_BY_NATURE_SQL = with_warehouse(f"""
+SELECT a.nature, count(*) AS nb_lignes, CAST(sum(v.montant_reel) AS DECIMAL(18,2)) AS reel,
+       CAST(sum(v.montant_budget) AS DECIMAL(18,2)) AS budget
+FROM variance v {_ACCEPTED_ACCOUNTS} GROUP BY a.nature""")
+TABLE_VOLUMES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS nb_lignes FROM {t}" for t in RAW_TABLES)
+VARIANCE_PROFILE_SQL = with_warehouse("""
+SELECT p.centre_cout_id, c.libelle AS centre, p.nb_lignes, p.total_reel, p.total_budget, p.premiere_periode,
+       p.derniere_periode, p.ecart_pct_moyen, p.nb_comptes FROM (
+    SELECT centre_cout_id, count(*) AS nb_lignes, CAST(sum(montant_reel) AS DECIMAL(18,2)) AS total_reel,
+           CAST(sum(montant_budget) AS DECIMAL(18,2)) AS total_budget, min(periode) AS premiere_periode,
+           max(periode) AS derniere_periode, avg(ecart_pct) AS ecart_pct_moyen,
+           count(DISTINCT compte_id) AS nb_comptes
+    FROM variance GROUP BY centre_cout_id) p LEFT JOIN dim_centre c ON c.centre_cout_id = p.centre_cout_id""")
+TOP_VARIANCES_SQL = with_warehouse(f"""
+SELECT c.libelle AS centre, a.libelle AS compte, strftime(v.periode, '%Y-%m') AS periode, v.montant_reel AS reel,
+       v.montant_budget AS budget, v.ecart, v.ecart_pct
+FROM variance v {_LABELLED_CENTRES} {_ACCEPTED_ACCOUNTS}
+WHERE v.ecart IS NOT NULL
+ORDER BY abs(v.ecart) DESC, v.periode NULLS LAST, v.centre_cout_id, v.compte_id LIMIT 10""")
+TOP_CENTRE_BY_VARIANCE_SQL = with_warehouse(f"""
+SELECT c.libelle AS centre, CAST(sum(v.ecart) AS DECIMAL(18,2)) AS total_ecart
+FROM variance v {_LABELLED_CENTRES} GROUP BY c.libelle ORDER BY total_ecart DESC NULLS LAST, centre LIMIT 1""")
+ALLOCATION_REPORT_SQL = with_warehouse(ALLOCATION_CTES_SQL + """
+SELECT c.libelle AS centre, a.ca_propre, a.cle_repartition, a.montant_alloue
+FROM allocation a JOIN dim_centre c ON c.centre_cout_id = a.centre_cout_id
+ORDER BY a.montant_alloue DESC NULLS LAST, centre""")
+BUDGET_OVERRUN_ALERTS_SQL = with_warehouse(f"""
+SELECT v.periode, c.libelle AS centre, a.libelle AS compte, v.montant_reel, v.montant_budget, v.ecart, v.ecart_pct,
+       '⚠️ Dépassement budgétaire — ' || c.libelle || ' / ' || a.libelle || ' (' || strftime(v.periode, '%Y-%m-%d')
+       || ') : réel ' || CAST(v.montant_reel AS VARCHAR) || '€ vs budget ' || CAST(v.montant_budget AS VARCHAR)
+       || '€, écart ' || printf('%.1f', v.ecart_pct) || '%' AS message
+FROM variance v {_LABELLED_CENTRES} {_ACCEPTED_ACCOUNTS}
+WHERE v.ecart_pct IS NOT NULL AND abs(v.ecart_pct) > 20
+ORDER BY abs(v.ecart_pct) DESC, v.periode NULLS LAST, centre, compte""")
+MONTHLY_CLOSING_EXTRACT_SQL = with_warehouse("""
+SELECT * FROM variance WHERE montant_reel IS NOT NULL AND montant_budget IS NOT NULL
+ORDER BY periode, centre_cout_id, compte_id, montant_budget""")
+APPLY_RETENTION_SQL = with_warehouse("""
+SELECT * FROM variance
+WHERE periode IS NULL OR periode + INTERVAL 1 MONTH > DATE '2026-08-21' - INTERVAL 730 DAY""")
+GOVERNED_VARIANCE_READ_SQL = APPLY_RETENTION_SQL
+PUBLISH_GOVERNED_VARIANCE_SQL = APPLY_RETENTION_SQL
+ACCESS_AUDIT_SQL = with_warehouse("""
+, kept AS (SELECT * FROM variance
+           WHERE periode IS NULL OR periode + INTERVAL 1 MONTH > DATE '2026-08-21' - INTERVAL 730 DAY),
+t AS (SELECT count(*) AS n, CAST(sum(montant_reel) AS DECIMAL(18,2)) AS s FROM kept)
+SELECT p.profile, CASE WHEN p.granted THEN t.n ELSE 0 END AS nb_lignes, p.granted AS montants_lisibles,
+       CASE WHEN p.granted THEN t.s END AS total_reel
+FROM (VALUES ('finance-viewer', true), ('direction-viewer', true), ('pdg-viewer', true), ('rh-viewer', false))
+     AS p(profile, granted) CROSS JOIN t""")

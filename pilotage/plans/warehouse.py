@@ -116,16 +116,19 @@ def _cents(x: str) -> str:
 CONFORMED_SALES_SQL = with_warehouse("SELECT * FROM conformed")
 MONTHLY_ACTUALS_SQL = with_warehouse("SELECT * FROM actuals")
 BUDGET_VARIANCE_SQL = with_warehouse("SELECT * FROM variance")
-COST_ALLOCATION_SQL = with_warehouse(f""",
+ALLOCATION_CTES_SQL = f""",
 per_centre AS (SELECT centre_cout_id, CAST(sum(montant_reel) AS DECIMAL(18,2)) AS ca FROM conformed
                WHERE centre_cout_id IS NOT NULL GROUP BY centre_cout_id),
 tot AS (SELECT sum(ca) FILTER (WHERE centre_cout_id <> 0) AS total,
-               sum(ca) FILTER (WHERE centre_cout_id = 0) AS pool FROM per_centre)
-SELECT centre_cout_id, ca AS ca_propre,
-  CAST({_round_ratio_sql(_cents("ca"), _cents("total"), 4)} / 10000 AS DECIMAL(10,4)) AS cle_repartition,
-  CAST({_round_ratio_sql(_cents("pool") + " * " + _cents("ca"), _cents("total") + " * 100", 2)} / 100
-       AS DECIMAL(18,2)) AS montant_alloue
-FROM per_centre CROSS JOIN tot WHERE centre_cout_id <> 0""")
+               sum(ca) FILTER (WHERE centre_cout_id = 0) AS pool FROM per_centre),
+allocation AS (
+  SELECT centre_cout_id, ca AS ca_propre,
+    CAST({_round_ratio_sql(_cents("ca"), _cents("total"), 4)} / 10000 AS DECIMAL(10,4)) AS cle_repartition,
+    CAST({_round_ratio_sql(_cents("pool") + " * " + _cents("ca"), _cents("total") + " * 100", 2)} / 100
+         AS DECIMAL(18,2)) AS montant_alloue
+  FROM per_centre CROSS JOIN tot WHERE centre_cout_id <> 0)
+"""
+COST_ALLOCATION_SQL = with_warehouse(ALLOCATION_CTES_SQL + "SELECT * FROM allocation")
 PHASE_BUDGET_SQL = with_warehouse(f""",
 bases AS (SELECT centre_cout_id, compte_id, version_id, {_cents("sum(montant_budget)")} AS s,
                  count(montant_budget) AS n, year(min(periode)) AS annee
