@@ -101,11 +101,19 @@ def contract_errors(df: DataFrame, contract: Contract, text_columns: dict[str, C
     return _collect(codes)
 
 
+def _with_errors(df: DataFrame, columns: list[str], errors: Column) -> DataFrame:
+    """``columns`` plus ``errors`` and ``motif_rejet``.
+
+    The codes come out of a one-row generator: a later filter on them (accepted or rejected rows)
+    cannot be pushed below it, which would otherwise inline every rule into the filter again.
+    """
+    judged = df.select(*columns, F.inline(F.array(F.struct(errors.alias(ERRORS)))))
+    return judged.withColumn(REASON, F.try_element_at(F.col(ERRORS), F.lit(1)))
+
+
 def validate(df: DataFrame, contract: Contract, text_columns: dict[str, Column] | None = None) -> DataFrame:
     """Every input row, unchanged, plus ``errors`` and ``motif_rejet``."""
-    errors = contract_errors(df, contract, text_columns)
-    return (df.withColumn(ERRORS, errors)
-              .withColumn(REASON, F.try_element_at(F.col(ERRORS), F.lit(1))))
+    return _with_errors(df, df.columns, contract_errors(df, contract, text_columns))
 
 
 def accepted(validated: DataFrame) -> DataFrame:
@@ -128,57 +136,73 @@ def _json_type_checks(kind: Column, num: Column) -> dict[str, Column]:
     return {"string": kind == "STRING", "integer": integral, "number": numeric, "_numeric": numeric}
 
 
-def json_document_errors(doc: Column, contract: Contract) -> Column:
-    """Error codes of one JSON document against a closed object contract.
+def parsed_object(doc: Column) -> Column:
+    """The document as a map of its top-level keys to variant values; null unless it is one JSON object."""
+    return F.try_variant_get(F.try_parse_json(doc), "$", "map<string,variant>")
 
-    Text that is not one JSON object gives the single code ``doc:parse``.
-    """
-    variant = F.try_parse_json(doc)
-    is_object = F.schema_of_variant(variant).startswith("OBJECT")
-    keys = F.json_object_keys(doc)
-    codes: list[Column] = [
-        # undeclared keys, one code each
-        F.transform(F.array_except(keys, F.array(*[F.lit(k) for k in contract.declared])),
-                    lambda k: F.concat(k, F.lit(":additionalProperties"))),
-    ]
-    scalar_codes: list[Column] = []
-    for rule in contract.fields:
-        present = F.array_contains(keys, rule.name)
-        value = F.variant_get(variant, f"$.{rule.name}", "variant")
-        kind = F.schema_of_variant(value)
-        as_text = F.try_variant_get(value, "$", "string")
-        as_num = F.try_variant_get(value, "$", "double")
-        checks = _json_type_checks(kind, as_num)
-        if rule.required:
-            scalar_codes.append(F.when(~present, _code(rule.name, "required")))
-        type_ok = checks[rule.type] | (F.lit(rule.nullable) & (kind == "VOID"))
-        scalar_codes.append(F.when(present & ~type_ok, _code(rule.name, "type")))
-        is_string = kind == "STRING"
-        if rule.enum is not None:
-            scalar_codes.append(F.when(present & ~(is_string & as_text.isin(list(rule.enum))),
-                                       _code(rule.name, "enum")))
-        if rule.pattern is not None:
-            scalar_codes.append(F.when(present & is_string & ~as_text.rlike(whole_match(rule.pattern)),
-                                       _code(rule.name, "pattern")))
-        if rule.min_length is not None:
-            scalar_codes.append(F.when(present & is_string & (F.char_length(as_text) < rule.min_length),
-                                       _code(rule.name, "minLength")))
-        if rule.minimum is not None:
-            exact = F.try_variant_get(value, "$", "decimal(38,6)")
-            scalar_codes.append(F.when(present & checks["_numeric"] & (F.coalesce(exact, as_num) < rule.minimum),
-                                       _code(rule.name, "minimum")))
-        if rule.exclusive_minimum is not None:
-            exact = F.try_variant_get(value, "$", "decimal(38,6)")
-            scalar_codes.append(F.when(present & checks["_numeric"]
-                                       & (F.coalesce(exact, as_num) <= rule.exclusive_minimum),
-                                       _code(rule.name, "exclusiveMinimum")))
-    all_codes = F.array_sort(F.array_compact(F.concat(codes[0], F.array(*scalar_codes))))
-    return F.when(variant.isNull() | ~is_object, F.array(F.lit("doc:parse"))).otherwise(all_codes)
+
+def _field_facts(obj: Column, rule: Rule) -> dict[str, Column]:
+    value = obj[rule.name]
+    facts = {"t": F.schema_of_variant(value)}
+    if rule.type == "string":
+        facts["s"] = F.try_variant_get(value, "$", "string")
+    else:
+        facts["n"] = F.try_variant_get(value, "$", "double")
+        if rule.minimum is not None or rule.exclusive_minimum is not None:
+            facts["d"] = F.try_variant_get(value, "$", "decimal(38,6)")
+    return facts
+
+
+def _json_codes(rule: Rule, keys: Column, fact) -> list[Column]:
+    present = F.array_contains(keys, rule.name)
+    kind = fact("t")
+    checks = _json_type_checks(kind, fact("n") if rule.type != "string" else F.lit(None).cast("double"))
+    codes = []
+    if rule.required:
+        codes.append(F.when(~present, _code(rule.name, "required")))
+    type_ok = checks[rule.type] | (F.lit(rule.nullable) & (kind == "VOID"))
+    codes.append(F.when(present & ~type_ok, _code(rule.name, "type")))
+    is_string = kind == "STRING"
+    if rule.enum is not None:
+        codes.append(F.when(present & ~(is_string & fact("s").isin(list(rule.enum))), _code(rule.name, "enum")))
+    if rule.pattern is not None:
+        codes.append(F.when(present & is_string & ~fact("s").rlike(whole_match(rule.pattern)),
+                            _code(rule.name, "pattern")))
+    if rule.min_length is not None:
+        codes.append(F.when(present & is_string & (F.char_length(fact("s")) < rule.min_length),
+                            _code(rule.name, "minLength")))
+    for bound, keyword, broken in ((rule.minimum, "minimum", lambda v, b: v < b),
+                                   (rule.exclusive_minimum, "exclusiveMinimum", lambda v, b: v <= b)):
+        if bound is not None:
+            number = F.coalesce(fact("d").cast("double"), fact("n"))
+            codes.append(F.when(present & checks["_numeric"] & broken(number, F.lit(float(bound))),
+                                _code(rule.name, keyword)))
+    return codes
 
 
 def validate_documents(df: DataFrame, contract: Contract, doc_col: str = "doc") -> DataFrame:
-    errors = json_document_errors(F.col(doc_col), contract)
-    return df.withColumn(ERRORS, errors).withColumn(REASON, F.try_element_at(F.col(ERRORS), F.lit(1)))
+    """Every row plus ``errors`` and ``motif_rejet`` for its JSON document.
+
+    Each document is parsed once into a key-to-variant map; the per-field facts (JSON type, text,
+    number) are computed in their own projection, so every rule reads them instead of re-parsing.
+    Text that is not one JSON object gives the single code ``doc:parse``.
+    """
+    cols = df.columns
+    with_obj = df.select(*cols, parsed_object(F.col(doc_col)).alias("_obj"))
+    facts = []
+    for rule in contract.fields:
+        for key, expr in _field_facts(F.col("_obj"), rule).items():
+            facts.append(expr.alias(f"_{key}_{rule.name}"))
+    with_facts = with_obj.select(*cols, "_obj", F.map_keys("_obj").alias("_keys"), *facts)
+    keys = F.col("_keys")
+    undeclared = F.transform(F.array_except(keys, F.array(*[F.lit(k) for k in contract.declared])),
+                             lambda k: F.concat(k, F.lit(":additionalProperties")))
+    codes = []
+    for rule in contract.fields:
+        codes.extend(_json_codes(rule, keys, lambda key, r=rule: F.col(f"_{key}_{r.name}")))
+    errors = F.when(F.col("_obj").isNull(), F.array(F.lit("doc:parse"))).otherwise(
+        F.array_sort(F.array_compact(F.concat(undeclared, F.array(*codes)))))
+    return _with_errors(with_facts, cols, errors)
 
 
 # The ten feed contracts -----------------------------------------------------------------------

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pilotage.functions.hashing import anonymize
 from pilotage.functions.money import MONEY
 from pilotage.functions.parsing import parse_iso_date
+from pilotage.operators.contracts import parsed_object
 
 UNKNOWN_CENTRE = (0, "CC000", "Non affecté")
 
@@ -51,15 +52,16 @@ def stage_forecast(accepted_forecast: DataFrame) -> DataFrame:
 
 def type_events(accepted_events: DataFrame) -> DataFrame:
     """Typed events from accepted documents; browser agent and free-text message are not carried."""
-    v = F.try_parse_json(F.col("doc"))
-    return accepted_events.select(
+    parsed = accepted_events.select("log_id", parsed_object(F.col("doc")).alias("_obj"))
+    obj = F.col("_obj")
+    return parsed.select(
         "log_id",
-        F.try_variant_get(v, "$.timestamp", "string").try_cast("timestamp_ntz").alias("event_ts"),
-        F.try_variant_get(v, "$.event_type", "string").alias("event_type"),
-        F.try_variant_get(v, "$.niveau", "string").alias("niveau"),
-        F.try_variant_get(v, "$.client_id", "bigint").alias("client_id"),
-        F.try_variant_get(v, "$.session_id", "string").alias("session_id"),
-        F.try_variant_get(v, "$.produit_id", "bigint").alias("produit_id"))
+        F.try_variant_get(obj["timestamp"], "$", "string").try_cast("timestamp_ntz").alias("event_ts"),
+        F.try_variant_get(obj["event_type"], "$", "string").alias("event_type"),
+        F.try_variant_get(obj["niveau"], "$", "string").alias("niveau"),
+        F.try_variant_get(obj["client_id"], "$", "bigint").alias("client_id"),
+        F.try_variant_get(obj["session_id"], "$", "string").alias("session_id"),
+        F.try_variant_get(obj["produit_id"], "$", "bigint").alias("produit_id"))
 
 
 def stage_events(accepted_events: DataFrame) -> DataFrame:

@@ -75,10 +75,9 @@ def accepted_values_failures(wh: Warehouse) -> DataFrame:
 
 def invariant_failures(wh: Warehouse) -> DataFrame:
     lines = wh.clean_erp
-    events = wh.accepted("event")
-    v = F.try_parse_json(F.col("doc"))
-    has_message = F.array_contains(F.json_object_keys(F.col("doc")), "message")
-    is_error = F.try_variant_get(v, "$.event_type", "string") == "error"
+    events = wh.accepted("event").select("log_id", C.parsed_object(F.col("doc")).alias("_obj"))
+    has_message = F.map_contains_key(F.col("_obj"), "message")
+    is_error = F.try_variant_get(F.col("_obj")["event_type"], "$", "string") == "error"
     return _union([
         quality.check_invariant(lines, "invalid_without_reason",
                                 F.col("ligne_valide") | F.col("motif_rejet").isNotNull(), F.col("numpce")),
