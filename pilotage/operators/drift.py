@@ -178,22 +178,23 @@ def drift_jensen_shannon(halves: DataFrame, columns: Sequence[str]) -> DataFrame
 
 def drift_report(halves: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
                  small_baseline: int = SMALL_BASELINE, share_threshold: float = 0.5) -> DataFrame:
-    """One result per column: tests for small baselines, distances above; plus the share and verdict."""
-    n_ref = halves.agg(F.count_if(F.col("moitie") == REFERENCE).alias("_n_ref"))
-    ks = drift_ks(halves, numeric).select("column_name", F.lit("ks").alias("method"), "statistic", "p_value", "drifted")
-    chi = drift_chi_square(halves, categorical).select("column_name", F.lit("chi_square").alias("method"),
-                                                       "statistic", "p_value", "drifted")
-    ws = drift_wasserstein(halves, numeric).select("column_name", F.lit("wasserstein").alias("method"),
-                                                   F.col("distance").alias("statistic"),
-                                                   F.lit(None).cast("double").alias("p_value"), "drifted")
-    js = drift_jensen_shannon(halves, categorical).select("column_name", F.lit("jensen_shannon").alias("method"),
-                                                          F.col("distance").alias("statistic"),
-                                                          F.lit(None).cast("double").alias("p_value"), "drifted")
-    small = ks.unionByName(chi).withColumn("_small", F.lit(True))
-    large = ws.unionByName(js).withColumn("_small", F.lit(False))
-    chosen = (small.unionByName(large).crossJoin(F.broadcast(n_ref))
-                   .filter(F.col("_small") == (F.col("_n_ref") <= small_baseline))
-                   .drop("_small", "_n_ref"))
+    """One result per column: tests for small baselines, distances above; plus the share and verdict.
+
+    The baseline size is counted first (one aggregate), so only the chosen statistics are computed.
+    """
+    n_ref = halves.filter(F.col("moitie") == REFERENCE).count()
+    if n_ref <= small_baseline:
+        chosen = (drift_ks(halves, numeric).select("column_name", F.lit("ks").alias("method"), "statistic",
+                                                    "p_value", "drifted")
+                  .unionByName(drift_chi_square(halves, categorical).select(
+                      "column_name", F.lit("chi_square").alias("method"), "statistic", "p_value", "drifted")))
+    else:
+        chosen = (drift_wasserstein(halves, numeric).select(
+                      "column_name", F.lit("wasserstein").alias("method"), F.col("distance").alias("statistic"),
+                      F.lit(None).cast("double").alias("p_value"), "drifted")
+                  .unionByName(drift_jensen_shannon(halves, categorical).select(
+                      "column_name", F.lit("jensen_shannon").alias("method"), F.col("distance").alias("statistic"),
+                      F.lit(None).cast("double").alias("p_value"), "drifted")))
     n_cols = len(numeric) + len(categorical)
     verdict = chosen.agg((F.count_if(F.coalesce(F.col("drifted"), F.lit(False))) / n_cols).alias("share"))
     return (chosen.crossJoin(F.broadcast(verdict))

@@ -38,38 +38,35 @@ def build_series(rows: DataFrame, min_points: int = 6) -> DataFrame:
 
 
 def holt_fit(y: np.ndarray, grid: tuple[float, ...] = GRID) -> tuple[float, float, float, float, float]:
-    """Best (a, c, final level, final trend, sse) for the series ``y``."""
+    """Best (a, c, final level, final trend, sse) for the series ``y``, over the whole grid at once."""
     n = len(y)
-    a = np.repeat(np.array(grid), len(grid))
-    c = np.tile(np.array(grid), len(grid))
-    g = a.size
-    # state as affine maps of (1, l0, b0): level and trend coefficient rows
-    level = np.zeros((g, 3))
-    level[:, 1] = 1.0
-    trend = np.zeros((g, 3))
-    trend[:, 2] = 1.0
-    design = np.zeros((g, n, 3))
+    a = np.repeat(np.array(grid), len(grid))[:, None]
+    c = np.tile(np.array(grid), len(grid))[:, None]
+    g = a.shape[0]
+    # level and trend as affine maps of (1, l0, b0), one row per grid point
+    level = np.tile(np.array([0.0, 1.0, 0.0]), (g, 1))
+    trend = np.tile(np.array([0.0, 0.0, 1.0]), (g, 1))
+    design = np.empty((g, n, 3))
+    unit = np.zeros((g, 3))
     for t in range(n):
-        forecast = level + trend
-        design[:, t, :] = forecast
-        unit = np.zeros((g, 3))
+        step = level + trend
+        design[:, t, :] = step
         unit[:, 0] = y[t]
-        new_level = a[:, None] * unit + (1 - a[:, None]) * forecast
-        trend = c[:, None] * (new_level - level) + (1 - c[:, None]) * trend
+        new_level = a * unit + (1 - a) * step
+        trend = c * (new_level - level) + (1 - c) * trend
         level = new_level
-    best = None
-    for i in range(g):
-        resid = y - design[i, :, 0]
-        A = design[i, :, 1:]
-        x, *_ = np.linalg.lstsq(A, resid, rcond=None)
-        err = resid - A @ x
-        sse = float(err @ err)
-        l_n = level[i, 0] + level[i, 1:] @ x
-        b_n = trend[i, 0] + trend[i, 1:] @ x
-        key = (round(sse, 6), a[i], c[i])
-        if best is None or key < best[0]:
-            best = (key, (float(a[i]), float(c[i]), float(l_n), float(b_n), sse))
-    return best[1]
+    resid = y[None, :] - design[:, :, 0]
+    basis = design[:, :, 1:]
+    normal = np.einsum("gti,gtj->gij", basis, basis)
+    rhs = np.einsum("gti,gt->gi", basis, resid)
+    state = np.einsum("gij,gj->gi", np.linalg.pinv(normal), rhs)
+    err = resid - np.einsum("gti,gi->gt", basis, state)
+    sse = np.einsum("gt,gt->g", err, err)
+    order = np.lexsort((c[:, 0], a[:, 0], np.round(sse, 6)))
+    i = order[0]
+    l_n = level[i, 0] + level[i, 1:] @ state[i]
+    b_n = trend[i, 0] + trend[i, 1:] @ state[i]
+    return float(a[i, 0]), float(c[i, 0]), float(l_n), float(b_n), float(sse[i])
 
 
 FORECAST_SCHEMA = ("centre_cout_id long, compte_id long, periode date, prevision double")

@@ -65,8 +65,12 @@ def type_events(accepted_events: DataFrame) -> DataFrame:
 
 
 def stage_events(accepted_events: DataFrame) -> DataFrame:
-    """One typed row per distinct accepted ``log_id`` (rows sharing a log_id are copies)."""
-    return type_events(accepted_events.dropDuplicates(["log_id"]))
+    """One typed row per distinct accepted ``log_id``.
+
+    Rows sharing a log_id are copies, so they type to equal rows; deduplicating the typed rows
+    shuffles only the typed columns (not the documents) and combines copies before the shuffle.
+    """
+    return type_events(accepted_events).distinct()
 
 
 def add_unknown_member(centres: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,8 +75,12 @@ def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drift result per tracked column and the overall verdict; written as the run's report."""
     wh = Warehouse(spark, data_dir)
-    report = drift.drift_report(halves(wh), NUMERIC, CATEGORICAL)
-    return materialize(report, wh.mart_path("drift_report"))
+    tagged = halves(wh).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = drift.drift_report(tagged, NUMERIC, CATEGORICAL)
+        return materialize(report, wh.mart_path("drift_report"))
+    finally:
+        tagged.unpersist()
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

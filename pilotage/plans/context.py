@@ -17,6 +17,7 @@ from pilotage.functions.parsing import iso_date
 from pilotage.operators import contracts as C
 from pilotage.operators import controlling, dimensional, governance, matching, migration, staging
 from pilotage.session import anonymisation_salt, output_root
+from pilotage.sources.publish import materialize
 from pilotage.sources.tables import read_raw
 
 AS_OF = dt.date(2026, 8, 21)
@@ -155,7 +156,10 @@ class Warehouse:
 
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return matching.reconcile(self.raw("legacy_customer"), self.crm_master)
+        """Customer crosswalk, written once as ``client_reconciliation`` and read back: the lines,
+        the customer dimension and the quality figures all reuse it."""
+        return materialize(matching.reconcile(self.raw("legacy_customer"), self.crm_master),
+                           self.mart_path("client_reconciliation"))
 
     @cached_property
     def migrated_lines(self) -> DataFrame:

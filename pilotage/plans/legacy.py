@@ -83,7 +83,7 @@ def homonym_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_erp_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the crosswalk and the migrated lines, then report line counts and match quality."""
     wh = Warehouse(spark, data_dir)
-    crosswalk = materialize(wh.crosswalk, wh.mart_path("client_reconciliation"))
+    crosswalk = wh.crosswalk
     lines = materialize(wh.migrated_lines, wh.mart_path("fact_ventes_erp_migre"))
     quality = matching.match_quality(crosswalk)
     counts = lines.agg(F.count(F.lit(1)).alias("lignes"), F.count_if(F.col("ligne_valide")).alias("valides"),
