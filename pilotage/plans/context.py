@@ -7,6 +7,7 @@ pushes filters into the Parquet scans and reuses shared exchanges.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -63,7 +64,10 @@ class Warehouse:
 
     @property
     def root(self) -> str:
-        return output_root(self.spark)
+        """Output folder of this warehouse: one sub-folder of the output root per input folder."""
+        source = self.data_dir.rstrip("/")
+        key = f"{source.rsplit('/', 1)[-1]}-{hashlib.sha1(source.encode()).hexdigest()[:10]}"
+        return f"{output_root(self.spark)}/{key}"
 
     def raw(self, table: str) -> DataFrame:
         key = f"raw:{table}"

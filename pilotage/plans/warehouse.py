@@ -67,7 +67,11 @@ def golden_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_warehouse(wh: Warehouse) -> DataFrame:
-    """Write every staging table, dimension, fact and mart, then return each table's row count."""
+    """Write every staging table, dimension, fact and mart, then return each table's row count.
+
+    The customer crosswalk is written by the warehouse itself the first time it is used, so it is
+    counted, not written again.
+    """
     from pilotage.plans.checks import quality_results
     from pilotage.operators.dimensional import date_dimension
 
@@ -80,7 +84,6 @@ def build_warehouse(wh: Warehouse) -> DataFrame:
         "dim_centre_cout": wh.centres,
         "dim_compte": wh.accounts,
         "dim_date": date_dimension(wh.spark),
-        "client_reconciliation": wh.crosswalk,
         "fact_ventes_erp_migre": wh.migrated_lines,
         "dim_client": wh.golden_customers,
         "fct_ventes_reel": wh.unified_sales,
@@ -88,10 +91,12 @@ def build_warehouse(wh: Warehouse) -> DataFrame:
         "fct_allocation_couts": wh.allocation,
         "data_tests": quality_results(wh),
     }
-    written = [materialize(df, wh.mart_path(name)).agg(F.count(F.lit(1)).alias("nb_lignes"))
-               .select(F.lit(name).alias("table_name"), "nb_lignes") for name, df in tables.items()]
-    out = written[0]
-    for frame in written[1:]:
+    written = {name: materialize(df, wh.mart_path(name)) for name, df in tables.items()}
+    written["client_reconciliation"] = wh.crosswalk
+    counts = [df.agg(F.count(F.lit(1)).alias("nb_lignes")).select(F.lit(name).alias("table_name"), "nb_lignes")
+              for name, df in written.items()]
+    out = counts[0]
+    for frame in counts[1:]:
         out = out.unionByName(frame)
     return out
 
