@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
+from pilotage.functions.parsing import schema_change_message
+
 CATALOG_SCHEMA = StructType([
     StructField("system", StringType(), False), StructField("table", StringType(), False),
     StructField("column", StringType(), False), StructField("ordinal", IntegerType(), False),
@@ -98,4 +100,5 @@ def snapshot_diff(history: DataFrame, before: dt.datetime, after: dt.datetime) -
                .when(F.col("type_apres").isNull(), F.lit("removed"))
                .when(F.col("type_avant") != F.col("type_apres"), F.lit("retyped")))
     return joined.withColumn("change", change).filter(F.col("change").isNotNull()).select(
-        F.col("table").alias("table_name"), F.col("column").alias("column_name"), "change", "type_avant", "type_apres")
+        F.col("table").alias("table_name"), F.col("column").alias("column_name"), "change", "type_avant", "type_apres",
+        schema_change_message(F.col("table"), F.col("change"), F.lit(after).cast("timestamp")).alias("message"))

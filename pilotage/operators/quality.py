@@ -39,6 +39,16 @@ def check_relationship(child: DataFrame, child_name: str, column: str, parent: D
                            F.col(column).cast("string").alias("valeur"), "nb")
 
 
+def check_key(df: DataFrame, table: str, column: str) -> DataFrame:
+    """Not-null and unique tests of a key column from one grouping pass (the null key is one group)."""
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("nb"))
+    failing = counts.filter(F.col(column).isNull() | (F.col("nb") > 1))
+    return failing.select(
+        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+        F.when(F.col(column).isNull(), F.lit("not_null")).otherwise(F.lit("unique")).alias("test"),
+        F.col(column).cast("string").alias("valeur"), "nb")
+
+
 def check_accepted_values(df: DataFrame, table: str, column: str, values: Sequence[str]) -> DataFrame:
     """One row per value outside the accepted list; nulls pass."""
     bad = (df.filter(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))

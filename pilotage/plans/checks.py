@@ -48,9 +48,7 @@ def _relationship_tests(wh: Warehouse) -> list[tuple[str, str, Callable[[], Data
 def key_failures(wh: Warehouse) -> DataFrame:
     frames = []
     for table, feed, column in KEY_TESTS:
-        rows = wh.accepted(feed)
-        frames.append(quality.check_not_null(rows, table, column))
-        frames.append(quality.check_unique(rows, table, column))
+        frames.append(quality.check_key(wh.accepted(feed), table, column))
     return _union(frames)
 
 
@@ -93,28 +91,51 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _result(test: str, target: str, build: Callable[[], DataFrame], count_rows: bool = False) -> DataFrame:
+def _result(test: str, target: str, build: Callable[[], DataFrame]) -> DataFrame:
     """(test_name, target, failures, ran) of one test; a test whose inputs cannot be planned did not run."""
     spark = SparkSession.getActiveSession()
     try:
         failures = build()
-        total = F.count(F.lit(1)) if count_rows else F.sum("nb")
-        return failures.agg(F.coalesce(total, F.lit(0)).cast("long").alias("failures")).select(
+        return failures.agg(F.coalesce(F.sum("nb"), F.lit(0)).cast("long").alias("failures")).select(
             F.lit(test).alias("test_name"), F.lit(target).alias("target"), "failures", F.lit(True).alias("ran"))
     except AnalysisException:
         return spark.createDataFrame([(test, target, None, False)],
                                      "test_name string, target string, failures long, ran boolean")
 
 
+INVARIANT_RULES = ("invalid_without_reason", "negative_net_amount", "message_mismatch")
+
+
+def _invariant_results(wh: Warehouse) -> DataFrame:
+    """(test_name, target, failures, ran) per row rule, counted from one pass over the failures."""
+    rules = SparkSession.getActiveSession().createDataFrame([(r,) for r in INVARIANT_RULES], "rule string")
+    try:
+        failures = invariant_failures(wh).groupBy("rule").agg(F.count(F.lit(1)).alias("n"))
+    except AnalysisException:
+        return rules.select(F.lit("row_invariant").alias("test_name"), F.col("rule").alias("target"),
+                            F.lit(None).cast("long").alias("failures"), F.lit(False).alias("ran"))
+    return rules.join(F.broadcast(failures), "rule", "left").select(
+        F.lit("row_invariant").alias("test_name"), F.col("rule").alias("target"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("failures"), F.lit(True).alias("ran"))
+
+
+def _key_results(wh: Warehouse, table: str, feed: str, column: str) -> DataFrame:
+    """(test_name, target, failures, ran) of the not-null and unique tests of one key, from one pass."""
+    target = f"{table}.{column}"
+    tests = SparkSession.getActiveSession().createDataFrame([("not_null",), ("unique",)], "test string")
+    try:
+        failures = quality.check_key(wh.accepted(feed), table, column).groupBy("test").agg(F.sum("nb").alias("n"))
+    except AnalysisException:
+        return tests.select(F.col("test").alias("test_name"), F.lit(target).alias("target"),
+                            F.lit(None).cast("long").alias("failures"), F.lit(False).alias("ran"))
+    return tests.join(F.broadcast(failures), "test", "left").select(
+        F.col("test").alias("test_name"), F.lit(target).alias("target"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("failures"), F.lit(True).alias("ran"))
+
+
 def quality_results(wh: Warehouse) -> DataFrame:
     """Report of every declared test (keys, relationships, accepted values, row invariants)."""
-    results = []
-    for table, feed, column in KEY_TESTS:
-        target = f"{table}.{column}"
-        results.append(_result("not_null", target, lambda f=feed, t=table, c=column:
-                               quality.check_not_null(wh.accepted(f), t, c)))
-        results.append(_result("unique", target, lambda f=feed, t=table, c=column:
-                               quality.check_unique(wh.accepted(f), t, c)))
+    results = [_key_results(wh, table, feed, column) for table, feed, column in KEY_TESTS]
     for child, _parent, run in _relationship_tests(wh):
         results.append(_result("relationships", child, run))
     for table, feed, col, values in ACCEPTED_VALUES:
@@ -122,9 +143,7 @@ def quality_results(wh: Warehouse) -> DataFrame:
                                quality.check_accepted_values(wh.accepted(f), t, c, v)))
     results.append(_result("accepted_values", "conformed_sales.source", lambda: quality.check_accepted_values(
         wh.conformed_sales, "conformed_sales", "source", SALE_SOURCES)))
-    for rule in ("invalid_without_reason", "negative_net_amount", "message_mismatch"):
-        results.append(_result("row_invariant", rule, lambda r=rule: invariant_failures(wh).filter(F.col("rule") == r),
-                               count_rows=True))
+    results.append(_invariant_results(wh))
     return quality.quality_report(_union(results))
 
 

@@ -23,7 +23,9 @@ def publish_partitioned(df: DataFrame, path: str, schema: StructType, month_col:
     """Write ``df`` under a fixed schema, partitioned by month; replaces the previous copy."""
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     with_month = typed.withColumn(partition_col, F.date_format(F.col(month_col), "yyyy-MM"))
-    (with_month.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path))
+    # Spread by (month, first key) so a heavy month is written by several tasks, one file each.
+    spread = with_month.repartition(partition_col, schema.fieldNames()[1])
+    spread.write.mode("overwrite").partitionBy(partition_col).parquet(path)
     return df.sparkSession.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
