@@ -102,12 +102,20 @@ def canonical_rows(df: DataFrame, places: int = 2) -> DataFrame:
 
 
 def compare_results(got: DataFrame, expected: DataFrame, places: int = 2) -> DataFrame:
-    """One row: whether the two results hold the same multiset of rows, with the unmatched counts."""
-    a, b = canonical_rows(got, places), canonical_rows(expected, places)
-    only_got = a.exceptAll(b).agg(F.count(F.lit(1)).alias("rows_only_left"))
-    only_expected = b.exceptAll(a).agg(F.count(F.lit(1)).alias("rows_only_right"))
-    sizes = a.agg(F.count(F.lit(1)).alias("rows_left")).crossJoin(b.agg(F.count(F.lit(1)).alias("rows_right")))
+    """One row: whether the two results hold the same multiset of rows, with the unmatched counts.
+
+    Canonical rows are counted on each side and the counts joined, so each side is shuffled once.
+    """
+    a = canonical_rows(got, places).groupBy("cells").agg(F.count(F.lit(1)).alias("n_left"))
+    b = canonical_rows(expected, places).groupBy("cells").agg(F.count(F.lit(1)).alias("n_right"))
+    joined = a.join(b, "cells", "full").select(F.coalesce("n_left", F.lit(0)).alias("l"),
+                                               F.coalesce("n_right", F.lit(0)).alias("r"))
+    stats = joined.agg(F.coalesce(F.sum("l"), F.lit(0)).cast("long").alias("rows_left"),
+                       F.coalesce(F.sum("r"), F.lit(0)).cast("long").alias("rows_right"),
+                       F.coalesce(F.sum(F.greatest(F.col("l") - F.col("r"), F.lit(0))), F.lit(0)).cast("long")
+                       .alias("rows_only_left"),
+                       F.coalesce(F.sum(F.greatest(F.col("r") - F.col("l"), F.lit(0))), F.lit(0)).cast("long")
+                       .alias("rows_only_right"))
     same_width = len(got.columns) == len(expected.columns)
-    return (sizes.crossJoin(only_got).crossJoin(only_expected)
-                 .withColumn("equal", F.lit(same_width) & (F.col("rows_only_left") == 0) & (F.col("rows_only_right") == 0))
-                 .select("equal", "rows_left", "rows_right", "rows_only_left", "rows_only_right"))
+    return stats.select((F.lit(same_width) & (F.col("rows_only_left") == 0) & (F.col("rows_only_right") == 0))
+                        .alias("equal"), "rows_left", "rows_right", "rows_only_left", "rows_only_right")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pilotage.functions.parsing import parse_iso_date
 from pilotage.operators import controlling
 from pilotage.plans.context import Warehouse, with_warehouse
 from pilotage.sources.publish import materialize
@@ -83,6 +84,11 @@ def build_warehouse(wh: Warehouse) -> DataFrame:
         "stg_logs__app_events": wh.events,
         "dim_centre_cout": wh.centres,
         "dim_compte": wh.accounts,
+        "dim_produit": wh.accepted("product"),
+        "dim_version_budget": wh.accepted("version").withColumn(
+            "date_validation", parse_iso_date(F.col("date_validation"))),
+        "fct_budget": wh.budget,
+        "fct_forecast": wh.forecast,
         "dim_date": date_dimension(wh.spark),
         "fact_ventes_erp_migre": wh.migrated_lines,
         "dim_client": wh.golden_customers,
