@@ -28,14 +28,21 @@ def _ranged(df: DataFrame, order: Sequence[str | Column], buckets: int | None, p
 
 def global_row_number(df: DataFrame, order: Sequence[str], name: str = "row_number",
                       buckets: int | None = None) -> DataFrame:
-    """Add the 1-based position of each row in the total order ``order`` (which must be unique)."""
-    ranged = _ranged(df, order, buckets)
-    sizes = ranged.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_size"))
+    """Add the 1-based position of each row in the total order ``order`` (which must be unique).
+
+    Rows are range-partitioned and sorted within each range, so a row's local rank is its record
+    number inside its partition: ``monotonically_increasing_id`` keeps the partition index in its
+    upper 31 bits and the record number in the lower 33. No second shuffle is needed; the sizes of
+    the ranges (one row per range) give each range's offset.
+    """
+    cols = [F.col(c) for c in order]
+    ranged = (df.repartitionByRange(_buckets(df, buckets), *cols).sortWithinPartitions(*cols)
+                .withColumn(_BUCKET, F.spark_partition_id())
+                .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col(_BUCKET).cast("long"), 33) + 1))
+    sizes = ranged.groupBy(_BUCKET).agg(F.max("_local").alias("_size"))
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_BUCKET, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy(_BUCKET).orderBy(*order)
-    return (ranged.withColumn("_local", F.row_number().over(local))
-                  .join(F.broadcast(offsets), _BUCKET)
+    return (ranged.join(F.broadcast(offsets), _BUCKET)
                   .withColumn(name, (F.col("_local") + F.col("_offset")).cast("long"))
                   .drop("_local", "_offset", _BUCKET))
 
