@@ -84,7 +84,7 @@ class Warehouse:
 
     def validated(self, feed: str) -> DataFrame:
         key = f"validated:{feed}"
-        if key not in self._cache:
+        if key not in self._cache:  # plan building only; concurrent callers at worst build it twice
             spec = FEEDS[feed]
             df = self.prepared(feed)
             if spec.documents:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -93,11 +94,15 @@ def land_feed(wh: Warehouse, feed: str, run_ts: str) -> tuple[int, int]:
 
 
 def ingest_feeds(spark: SparkSession, data_dir: str, run_ts: str | None = None,
-                 feeds: tuple[str, ...] = tuple(FEEDS)) -> DataFrame:
+                 feeds: tuple[str, ...] = tuple(FEEDS), parallel_flows: int = 4) -> DataFrame:
     """Land every feed of a run and report accepted, rejected and reject rate per flow."""
     run_ts = run_ts or bronze.run_stamp()
     wh = Warehouse(spark, data_dir)
-    rows = [(FEEDS[f].flow, *land_feed(wh, f, run_ts)) for f in feeds]
+    # Flows are independent Spark jobs; submitting a few at once keeps the cluster busy while the
+    # small feeds are written.
+    with ThreadPoolExecutor(max_workers=min(parallel_flows, len(feeds))) as pool:
+        landed = list(pool.map(lambda f: land_feed(wh, f, run_ts), feeds))
+    rows = [(FEEDS[f].flow, *counts) for f, counts in zip(feeds, landed)]
     report = spark.createDataFrame(rows, "flow string, accepted long, rejected long")
     return report.select(
         "flow", "accepted", "rejected",
