@@ -45,6 +45,11 @@ def resolve_centre_by_label(lines: DataFrame, centres: DataFrame, label_col: str
     A label shared by several centres repeats the line once per centre.
     """
     dim = centres.select(F.col("libelle").alias("_label"), F.col("centre_cout_id").alias("_centre"))
+    # Lines carry only a few distinct labels, so the dimension is first cut to those labels: the
+    # join side stays tiny (and is broadcast) however large the dimension grows, and no task
+    # receives all the lines of one hot label.
+    labels = lines.select(F.col(label_col).alias("_label")).filter(F.col("_label").isNotNull()).distinct()
+    dim = dim.join(labels, "_label", "left_semi")
     joined = lines.join(dim, lines[label_col] == dim["_label"], "left")
     return joined.withColumn("centre_cout_id", F.coalesce(F.col("_centre"), F.lit(0).cast("long"))).drop("_label", "_centre")
 

@@ -33,9 +33,15 @@ def test_drift_split_numbers_rows_by_range(spark):
 
 
 def test_nested_loop_joins_only_against_one_row(spark):
+    """Cross joins take a one-row aggregate; the only other nested loop is the one-row unknown
+    centre semi-joined with the lines' few distinct labels."""
     plan = plan_text(Warehouse(spark, sf_dir("sf0.01")).conformed_sales)
     for block in plan.split("BroadcastNestedLoopJoin")[1:]:
-        assert "HashAggregate(keys=[]" in block
+        kind = block.split("\n", 1)[0]
+        if "LeftSemi" in kind:
+            assert "Non affecté AS _label" in block
+        else:
+            assert "Cross" in kind and "HashAggregate(keys=[]" in block
 
 
 def test_python_only_in_the_forecast_fit(spark):
