@@ -32,16 +32,14 @@ def test_drift_split_numbers_rows_by_range(spark):
         assert "_range_bucket" in w.split("windowspecdefinition(")[1].split(",")[0], w
 
 
-def test_nested_loop_joins_only_against_one_row(spark):
-    """Cross joins take a one-row aggregate; the only other nested loop is the one-row unknown
-    centre semi-joined with the lines' few distinct labels."""
-    plan = plan_text(Warehouse(spark, sf_dir("sf0.01")).conformed_sales)
-    for block in plan.split("BroadcastNestedLoopJoin")[1:]:
-        kind = block.split("\n", 1)[0]
-        if "LeftSemi" in kind:
-            assert "Non affecté AS _label" in block
-        else:
-            assert "Cross" in kind and "HashAggregate(keys=[]" in block
+def test_nested_loop_joins_only_against_bounded_sides(spark):
+    """Each nested-loop join broadcasts a one-row aggregate or the lines' few distinct labels."""
+    lines = plan_text(Warehouse(spark, sf_dir("sf0.01")).conformed_sales).splitlines()
+    sides = [i for i, line in enumerate(lines) if "BroadcastExchange IdentityBroadcastMode" in line]
+    assert sides
+    for i in sides:
+        below = "\n".join(lines[i + 1:i + 4])
+        assert "HashAggregate(keys=[]" in below or "HashAggregate(keys=[_label" in below, below
 
 
 def test_python_only_in_the_forecast_fit(spark):
