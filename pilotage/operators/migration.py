@@ -85,6 +85,18 @@ def legacy_profile(lines: DataFrame) -> DataFrame:
                   .drop("_total"))
 
 
+def lookup(df: DataFrame, key: str, values: Iterable | DataFrame) -> DataFrame:
+    """Rows whose ``key`` is among ``values``, exact match.
+
+    A short list becomes a filter pushed into the scan; a frame of keys (any number) becomes a
+    left semi join, so the key list is never collected to the driver.
+    """
+    if isinstance(values, DataFrame):
+        keys = values.select(F.col(values.columns[0]).alias(key)).distinct()
+        return df.join(keys, key, "left_semi")
+    return df.filter(F.col(key).isin(list(values)))
+
+
 def record_lookup(lines: DataFrame, documents: Iterable[str] = (), customers: Iterable[str] = ()) -> DataFrame:
     """Raw lines whose document number or customer code is listed (exact match), repeats kept."""
     documents, customers = list(documents), list(customers)

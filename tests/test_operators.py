@@ -301,3 +301,10 @@ def test_top_variances_breaks_ties_by_keys(spark):
     accounts = spark.createDataFrame([(16, "Ventes produits")], "compte_id long, libelle string")
     out = reports.top_variances(v, centres, accounts, k=1).collect()
     assert [(r.centre, r.periode) for r in out] == [("A", "2025-01")]
+
+
+def test_lookup_by_list_and_by_frame(spark):
+    centres = spark.createDataFrame([(1, "Ventes"), (2, "Marketing"), (3, "Production")], "centre_cout_id long, libelle string")
+    assert [r.libelle for r in migration.lookup(centres, "centre_cout_id", [2]).collect()] == ["Marketing"]
+    keys = spark.createDataFrame([(1,), (3,), (3,), (9,)], "id long")
+    assert sorted(r.libelle for r in migration.lookup(centres, "centre_cout_id", keys).collect()) == ["Production", "Ventes"]
