@@ -48,6 +48,13 @@ def budget_variance(actuals: DataFrame, budget: DataFrame, version: int | None =
     return variance_columns(keyed).select(*VARIANCE_COLUMNS)
 
 
+def latest_budget(budget: DataFrame) -> DataFrame:
+    """One budget row per (month, centre, account): the one of the highest version."""
+    latest = F.max_by(F.struct("budget_id", "montant_budget", "version_id"), "version_id")
+    return (budget.groupBy(*KEYS).agg(latest.alias("b"))
+                  .select(*KEYS, "b.budget_id", "b.version_id", "b.montant_budget"))
+
+
 def cost_allocation(sales: DataFrame, pool_centre: int = 0) -> DataFrame:
     """Spread the pool centre's sales over the other centres with sales, pro rata to their revenue.
 

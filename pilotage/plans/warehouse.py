@@ -33,6 +33,16 @@ def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(wh.variance, wh.mart_path("fct_ecarts_reel_budget"))
 
 
+def latest_budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual versus the latest budget version of each month, centre and account.
+
+    Where a month was revised, only the revision counts, so each actual appears once and the
+    summed actual and budget both equal their sources' totals.
+    """
+    wh = Warehouse(spark, data_dir)
+    return controlling.budget_variance(wh.monthly_actuals, controlling.latest_budget(wh.budget))
+
+
 def cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pro-rata spread of unassigned sales; replaces the allocation mart."""
     wh = Warehouse(spark, data_dir)
@@ -139,6 +149,21 @@ allocation AS (
          AS DECIMAL(18,2)) AS montant_alloue
   FROM per_centre CROSS JOIN tot WHERE centre_cout_id <> 0)
 """
+LATEST_BUDGET_VARIANCE_SQL = with_warehouse("""
+, latest AS (SELECT periode, centre_cout_id, compte_id, arg_max(montant_budget, version_id) AS montant_budget
+             FROM stg_budget GROUP BY ALL),
+j AS (SELECT coalesce(a.periode, b.periode) AS periode, coalesce(a.centre_cout_id, b.centre_cout_id) AS centre_cout_id,
+             coalesce(a.compte_id, b.compte_id) AS compte_id, a.montant_reel, b.montant_budget
+      FROM actuals a FULL OUTER JOIN latest b
+        ON a.periode = b.periode AND a.centre_cout_id = b.centre_cout_id AND a.compte_id = b.compte_id)
+SELECT periode, centre_cout_id, compte_id, montant_reel, montant_budget,
+       CAST(montant_reel - montant_budget AS DECIMAL(18,2)) AS ecart,
+       CASE WHEN montant_budget <> 0 AND montant_reel IS NOT NULL THEN
+         CAST(sign(montant_reel - montant_budget) * sign(montant_budget)
+              * ((2000 * abs(CAST((montant_reel - montant_budget) * 100 AS HUGEINT))
+                  + abs(CAST(montant_budget * 100 AS HUGEINT)))
+                 // (2 * abs(CAST(montant_budget * 100 AS HUGEINT)))) AS DOUBLE) / 10 END AS ecart_pct
+FROM j""")
 COST_ALLOCATION_SQL = with_warehouse(ALLOCATION_CTES_SQL + "SELECT * FROM allocation")
 PHASE_BUDGET_SQL = with_warehouse(f""",
 bases AS (SELECT centre_cout_id, compte_id, version_id, {_cents("sum(montant_budget)")} AS s,

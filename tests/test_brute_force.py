@@ -154,3 +154,15 @@ def test_build_series_orders_points(spark):
     for r in rows:
         months = [p.periode for p in r.serie]
         assert months == sorted(months) and r.nb_points == len(months) and r.eligible == (len(months) >= 6)
+
+
+def test_latest_budget_variance_preserves_both_totals(spark):
+    from pilotage.operators import controlling
+    from pilotage.plans import warehouse
+
+    wh = Warehouse(spark, DATA)
+    variance = warehouse.latest_budget_variance(spark, DATA).agg(F.sum("montant_reel").alias("r"),
+                                                                 F.sum("montant_budget").alias("b")).first()
+    actual = wh.monthly_actuals.agg(F.sum("montant_reel")).first()[0]
+    budget = controlling.latest_budget(wh.budget).agg(F.sum("montant_budget")).first()[0]
+    assert variance.r == actual and variance.b == budget

@@ -26,6 +26,7 @@ CASES = [
     (warehouse.conformed_sales, warehouse.CONFORMED_SALES_SQL),
     (warehouse.monthly_actuals, warehouse.MONTHLY_ACTUALS_SQL),
     (warehouse.budget_variance, warehouse.BUDGET_VARIANCE_SQL),
+    (warehouse.latest_budget_variance, warehouse.LATEST_BUDGET_VARIANCE_SQL),
     (warehouse.cost_allocation, warehouse.COST_ALLOCATION_SQL),
     (warehouse.phase_budget, warehouse.PHASE_BUDGET_SQL),
     (warehouse.rolling_forecast, warehouse.ROLLING_FORECAST_SQL),
