@@ -15,7 +15,7 @@ from pilotage.operators.ordering import global_row_number, running_totals
 SYLLABLES = ["LOR", "MA", "TIN", "GAR", "VEN", "BER", "DU", "PONT", "RO", "SA", "EL", "A", "LE", " ", " ", "&"]
 
 
-def reference_normalize(name):
+def normalize_by_rule(name):
     """Plain-Python statement of the normalisation rule, used to check the Spark expression."""
     text = "".join(c for c in unicodedata.normalize("NFKD", name) if ord(c) < 128).upper().replace(".", "")
     for form in LEGAL_FORMS:
@@ -32,7 +32,7 @@ latin = st.text(alphabet=st.characters(min_codepoint=0x20, max_codepoint=0x24F,
 def test_normalisation_matches_the_rule(spark, names):
     df = spark.createDataFrame([(n,) for n in names], "name string")
     got = [r.n for r in df.select(normalize_name(F.col("name")).alias("n")).collect()]
-    assert got == [reference_normalize(n) for n in names]
+    assert got == [normalize_by_rule(n) for n in names]
 
 
 def test_normalisation_laws(spark):
