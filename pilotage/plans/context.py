@@ -182,6 +182,13 @@ class Warehouse:
         customers = self.accepted("customer")
         return dimensional.golden_customers(customers, self.crosswalk)
 
+    def use_table(self, frame_name: str, table: DataFrame) -> None:
+        """Serve ``frame_name`` (for example ``"variance"``) from a written table from now on, so
+        frames built afterwards read storage instead of recomputing its lineage."""
+        if not isinstance(getattr(type(self), frame_name, None), cached_property):
+            raise ValueError(f"unknown warehouse frame {frame_name!r}")
+        self.__dict__[frame_name] = table
+
     def mart_path(self, name: str) -> str:
         return f"{self.root}/marts/{name}"
 

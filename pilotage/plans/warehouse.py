@@ -80,34 +80,38 @@ def golden_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse(wh: Warehouse) -> DataFrame:
     """Write every staging table, dimension, fact and mart, then return each table's row count.
 
-    The customer crosswalk is written by the warehouse itself the first time it is used, so it is
-    counted, not written again.
+    Tables are written in dependency order and each written table replaces its lazy frame in the
+    warehouse, so later tables are built from storage instead of recomputing their lineage. The
+    customer crosswalk is written by the warehouse itself the first time it is used.
     """
-    from pilotage.plans.checks import quality_results
     from pilotage.operators.dimensional import date_dimension
+    from pilotage.plans.checks import quality_results
 
-    tables = {
-        "stg_crm__dimensions": wh.crm_dimensions,
-        "stg_crm__fact_ventes_reel": wh.crm_sales,
-        "stg_finance__fact_budget": wh.budget,
-        "stg_finance__fact_forecast": wh.forecast,
-        "stg_logs__app_events": wh.events,
-        "dim_centre_cout": wh.centres,
-        "dim_compte": wh.accounts,
+    order = [
+        ("stg_crm__dimensions", "crm_dimensions"), ("stg_crm__fact_ventes_reel", "crm_sales"),
+        ("stg_finance__fact_budget", "budget"), ("stg_finance__fact_forecast", "forecast"),
+        ("stg_logs__app_events", "events"), ("dim_centre_cout", "centres"), ("dim_compte", "accounts"),
+        ("erp_lignes_nettoyees", "clean_erp"), ("fact_ventes_erp_migre", "migrated_lines"),
+        ("fct_ventes_reel_conforme", "conformed_sales"), ("dim_client", "golden_customers"),
+        ("fct_ventes_reel", "unified_sales"), ("fct_ecarts_reel_budget", "variance"),
+        ("fct_allocation_couts", "allocation"),
+    ]
+    written = {}
+    for name, attribute in order:
+        table = materialize(getattr(wh, attribute), wh.mart_path(name))
+        wh.use_table(attribute, table)
+        written[name] = table
+    extra = {
         "dim_produit": wh.accepted("product"),
         "dim_version_budget": wh.accepted("version").withColumn(
             "date_validation", parse_iso_date(F.col("date_validation"))),
+        "dim_date": date_dimension(wh.spark),
         "fct_budget": wh.budget,
         "fct_forecast": wh.forecast,
-        "dim_date": date_dimension(wh.spark),
-        "fact_ventes_erp_migre": wh.migrated_lines,
-        "dim_client": wh.golden_customers,
-        "fct_ventes_reel": wh.unified_sales,
-        "fct_ecarts_reel_budget": wh.variance,
-        "fct_allocation_couts": wh.allocation,
         "data_tests": quality_results(wh),
     }
-    written = {name: materialize(df, wh.mart_path(name)) for name, df in tables.items()}
+    for name, df in extra.items():
+        written[name] = materialize(df, wh.mart_path(name))
     written["client_reconciliation"] = wh.crosswalk
     counts = [df.agg(F.count(F.lit(1)).alias("nb_lignes")).select(F.lit(name).alias("table_name"), "nb_lignes")
               for name, df in written.items()]
