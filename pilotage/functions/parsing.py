@@ -33,10 +33,12 @@ def month_start(d: Column) -> Column:
 
 
 def year_month(d: Column) -> Column:
+    """Month of a date as ``YYYY-MM`` text."""
     return F.date_format(d, "yyyy-MM")
 
 
 def iso_date(d: Column) -> Column:
+    """Date as ``YYYY-MM-DD`` text."""
     return F.date_format(d, "yyyy-MM-dd")
 
 
@@ -53,6 +55,7 @@ def fixed2(amount: Column) -> Column:
 
 
 def fixed1(value: Column) -> Column:
+    """Number as text with one decimal."""
     return F.format_string("%.1f", value)
 
 
@@ -61,6 +64,7 @@ SCHEMA_CHANGE_TEMPLATE = "📐 Changement de schema dbt detecte — modele: %s,
 
 
 def schema_change_message(model: Column, change_type: Column, at: Column) -> Column:
+    """Notification text for a schema change of a model."""
     def known(c: Column) -> Column:
         return F.when(c.isNotNull() & (c != ""), c).otherwise(F.lit("inconnu"))
     return F.format_string(SCHEMA_CHANGE_TEMPLATE, known(model), known(change_type),

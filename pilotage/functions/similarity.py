@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 
 def token_sort(name: Column) -> Column:
+    """The words of a name in sorted order, joined by single spaces."""
     return F.array_join(F.array_sort(F.split(name, " ")), " ")
 
 
 def edit_similarity(a: Column, b: Column) -> Column:
+    """100 * (1 - edit distance / longer length); 100 for two empty strings."""
     longest = F.greatest(F.char_length(a), F.char_length(b))
     return F.when(longest == 0, F.lit(100.0)).otherwise(
         100.0 * (1.0 - F.levenshtein(a, b) / longest))

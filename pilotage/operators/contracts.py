@@ -117,10 +117,12 @@ def validate(df: DataFrame, contract: Contract, text_columns: dict[str, Column]
 
 
 def accepted(validated: DataFrame) -> DataFrame:
+    """Rows without any broken rule, without the verdict columns."""
     return validated.filter(F.size(ERRORS) == 0).drop(ERRORS, REASON)
 
 
 def rejected(validated: DataFrame) -> DataFrame:
+    """Rows with at least one broken rule, with their codes and reason."""
     return validated.filter(F.size(ERRORS) > 0)
 
 

@@ -55,6 +55,7 @@ def resolve_centre_by_label(lines: DataFrame, centres: DataFrame, label_col: str
 
 
 def crm_fact_rows(staged_sales: DataFrame) -> DataFrame:
+    """CRM sales in fact form, the sale id as text."""
     return staged_sales.select(
         F.col("vente_id").cast("string").alias("id_ligne"), "date_vente", "centre_cout_id", "compte_id",
         "produit_id", "client_id", "montant_reel", "source")

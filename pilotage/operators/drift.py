@@ -71,6 +71,7 @@ def ks_p_value(d: Column, n_ref: Column, n_cur: Column, terms: int = 100) -> Col
 
 
 def drift_ks(halves: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov statistic and p-value per numeric column."""
     steps = _ecdf_steps(halves, columns)
     stats = steps.groupBy("column_name").agg(F.max("n_ref").alias("n_ref"), F.max("n_cur").alias("n_cur"),
                                              F.max("gap").alias("statistic"))

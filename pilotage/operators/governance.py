@@ -45,6 +45,7 @@ DEFAULT_POLICY = AccessPolicy()
 
 
 def row_policy(df: DataFrame, profile: str, policy: AccessPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Rows the profile is granted; a profile without a grant sees none."""
     return df.filter(policy.row_predicate(profile))
 
 
@@ -60,6 +61,7 @@ def column_policy(df: DataFrame, profile: str, columns: Sequence[str] | None = N
 
 def governed_read(df: DataFrame, profile: str, columns: Sequence[str] | None = None,
                   policy: AccessPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Row rules, then column rules, for one reader profile."""
     return column_policy(row_policy(df, profile, policy), profile, columns, policy)
 
 

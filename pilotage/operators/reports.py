@@ -36,6 +36,7 @@ def revenue_by_centre(sales: DataFrame, centres: DataFrame, managed_only: bool =
 
 
 def revenue_by_month(sales: DataFrame) -> DataFrame:
+    """Revenue per ``YYYY-MM`` month; a null date forms one null month, listed last."""
     return (sales.groupBy(year_month(F.col("date_vente")).alias("mois"))
                  .agg(F.sum("montant_reel").cast(MONEY).alias("ca"))
                  .orderBy(F.col("mois").asc_nulls_last()))
@@ -95,6 +96,7 @@ def top_centre_by_variance(variance: DataFrame, centres: DataFrame) -> DataFrame
 
 
 def allocation_report(allocation: DataFrame, centres: DataFrame) -> DataFrame:
+    """Allocation rows with centre labels, largest allocation first."""
     joined = allocation.join(centres.select("centre_cout_id", F.col("libelle").alias("centre")), "centre_cout_id")
     return (joined.select("centre", "ca_propre", "cle_repartition", "montant_alloue")
                   .orderBy(F.col("montant_alloue").desc_nulls_last(), F.col("centre").asc()))

@@ -19,6 +19,7 @@ def hash_managers(centres: DataFrame, salt: str = "") -> DataFrame:
 
 
 def stage_crm_sales(accepted_sales: DataFrame) -> DataFrame:
+    """Accepted sales typed for the warehouse: date renamed, money widened, source tagged."""
     return accepted_sales.select(
         "vente_id", F.col("date").alias("date_vente"), "centre_cout_id", "compte_id", "produit_id",
         "client_id", F.col("montant_reel").cast(MONEY).alias("montant_reel"), "quantite",
@@ -26,6 +27,7 @@ def stage_crm_sales(accepted_sales: DataFrame) -> DataFrame:
 
 
 def stage_crm_dimensions(accepted_customers: DataFrame, accepted_products: DataFrame) -> DataFrame:
+    """Accepted customers, then accepted products, as one dimension told apart by ``kind``."""
     customers = accepted_customers.select(
         F.lit("customer").alias("kind"), F.col("client_id").alias("id"), "code", "libelle",
         F.col("segment").alias("category"), "siret")

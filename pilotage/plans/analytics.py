@@ -22,10 +22,12 @@ CATEGORICAL = ("centre_cout_id", "produit_id", "source")
 
 
 def series(wh: Warehouse, as_of: dt.date = AS_OF, min_points: int = 6) -> DataFrame:
+    """Monthly actual series of the published variance for ``as_of``."""
     return forecast.build_series(wh.governed_variance(as_of), min_points)
 
 
 def build_series(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, min_points: int = 6) -> DataFrame:
+    """Ordered monthly actuals per centre and account, flagged when long enough to forecast."""
     return series(Warehouse(spark, data_dir), as_of, min_points)
 
 
@@ -52,23 +54,28 @@ def halves(wh: Warehouse) -> DataFrame:
 
 
 def drift_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older (reference) and recent (courant) half of the staged sales."""
     wh = Warehouse(spark, data_dir)
     return drift.chronological_split(wh.crm_sales, ["date_vente", "vente_id"], "vente_id")
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kolmogorov-Smirnov drift of sale amount and quantity between the halves."""
     return drift.drift_ks(halves(Warehouse(spark, data_dir)), NUMERIC)
 
 
 def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square drift of centre, product and source frequencies between the halves."""
     return drift.drift_chi_square(halves(Warehouse(spark, data_dir)), CATEGORICAL)
 
 
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised Wasserstein distance of sale amount and quantity between the halves."""
     return drift.drift_wasserstein(halves(Warehouse(spark, data_dir)), NUMERIC)
 
 
 def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jensen-Shannon distance of centre, product and source frequencies between the halves."""
     return drift.drift_jensen_shannon(halves(Warehouse(spark, data_dir)), CATEGORICAL)
 
 

@@ -64,10 +64,12 @@ WAREHOUSE_EDGES = (
 
 
 def raw_catalog(wh: Warehouse) -> DataFrame:
+    """Catalog of the raw feeds (system ``raw``), one row per column."""
     return catalog.catalog_of(wh.spark, {name: wh.raw(name) for name in RAW_TABLES})
 
 
 def warehouse_catalog(wh: Warehouse) -> DataFrame:
+    """Catalog of the warehouse frames (system ``warehouse``)."""
     tables = {"stg_crm__fact_ventes_reel": wh.crm_sales, "stg_finance__fact_budget": wh.budget,
               "stg_finance__fact_forecast": wh.forecast, "stg_logs__app_events": wh.events,
               "dim_centre_cout": wh.centres, "fct_ventes_reel": wh.conformed_sales,
@@ -77,14 +79,17 @@ def warehouse_catalog(wh: Warehouse) -> DataFrame:
 
 
 def lineage_edges(spark: SparkSession) -> DataFrame:
+    """Column lineage edges of the warehouse as a frame."""
     return spark.createDataFrame(list(WAREHOUSE_EDGES), "src_table string, src_column string, dst_table string, dst_column string")
 
 
 def tag_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw feeds holding a column named ``email``, tagged ``pii``."""
     return catalog.tag_personal_data(raw_catalog(Warehouse(spark, data_dir)))
 
 
 def infer_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign keys guessed from ``x_id`` column names in the raw catalog."""
     return catalog.infer_foreign_keys(raw_catalog(Warehouse(spark, data_dir)))
 
 

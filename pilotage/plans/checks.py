@@ -46,6 +46,7 @@ def _relationship_tests(wh: Warehouse) -> list[tuple[str, str, Callable[[], Data
 
 
 def key_failures(wh: Warehouse) -> DataFrame:
+    """Failing keys of the not-null and unique tests on accepted feed rows."""
     frames = []
     for table, feed, column in KEY_TESTS:
         frames.append(quality.check_key(wh.accepted(feed), table, column))
@@ -53,6 +54,7 @@ def key_failures(wh: Warehouse) -> DataFrame:
 
 
 def relationship_failures(wh: Warehouse) -> DataFrame:
+    """Dangling child keys of every declared relationship."""
     return _union([run() for _, _, run in _relationship_tests(wh)])
 
 
@@ -65,6 +67,7 @@ SALE_SOURCES = ("CRM", "ERP_LEGACY")
 
 
 def accepted_values_failures(wh: Warehouse) -> DataFrame:
+    """Values outside their accepted list, per tested column."""
     frames = [quality.check_accepted_values(wh.accepted(feed), table, col, values)
               for table, feed, col, values in ACCEPTED_VALUES]
     frames.append(quality.check_accepted_values(wh.conformed_sales, "conformed_sales", "source", SALE_SOURCES))
@@ -72,6 +75,7 @@ def accepted_values_failures(wh: Warehouse) -> DataFrame:
 
 
 def invariant_failures(wh: Warehouse) -> DataFrame:
+    """Rows breaking a row rule of migrated lines or accepted events."""
     lines = wh.clean_erp
     events = wh.accepted("event").select("log_id", C.parsed_object(F.col("doc")).alias("_obj"))
     has_message = F.map_contains_key(F.col("_obj"), "message")
@@ -148,18 +152,22 @@ def quality_results(wh: Warehouse) -> DataFrame:
 
 
 def key_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Not-null and uniqueness test failures of the staged keys."""
     return key_failures(Warehouse(spark, data_dir))
 
 
 def relationship_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referential-integrity test failures between facts and dimensions."""
     return relationship_failures(Warehouse(spark, data_dir))
 
 
 def row_invariant_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of migrated lines and events breaking a business invariant."""
     return invariant_failures(Warehouse(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass, fail or error for every data test, with the share passed."""
     return quality_results(Warehouse(spark, data_dir))
 
 
@@ -254,6 +262,7 @@ def execution_accuracy_of(wh: Warehouse, cases=BENCHMARK) -> DataFrame:
 
 
 def execution_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of stock questions whose SQL answer returns the expected result."""
     return execution_accuracy_of(Warehouse(spark, data_dir))
 
 

@@ -27,46 +27,57 @@ def _validated(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def validate_customer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM customers with their contract verdict."""
     return _validated(spark, data_dir, "customer")
 
 
 def validate_product_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM products with their contract verdict."""
     return _validated(spark, data_dir, "product")
 
 
 def validate_sale_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CRM sales with their contract verdict."""
     return _validated(spark, data_dir, "sale")
 
 
 def validate_centre_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost centres, managers hashed, with their contract verdict."""
     return _validated(spark, data_dir, "centre")
 
 
 def validate_account_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """General-ledger accounts with their contract verdict."""
     return _validated(spark, data_dir, "account")
 
 
 def validate_version_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget versions with their contract verdict."""
     return _validated(spark, data_dir, "version")
 
 
 def validate_budget_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget lines with their contract verdict."""
     return _validated(spark, data_dir, "budget")
 
 
 def validate_forecast_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling-forecast lines with their contract verdict."""
     return _validated(spark, data_dir, "forecast")
 
 
 def validate_erp_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legacy ERP lines with their contract verdict."""
     return _validated(spark, data_dir, "erp")
 
 
 def validate_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Application log documents with their contract verdict."""
     return _validated(spark, data_dir, "event").select("log_id", "doc", C.ERRORS, C.REASON)
 
 
 def hash_centre_managers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost centres with each manager's name replaced by its salted hash."""
     return Warehouse(spark, data_dir).prepared("centre")
 
 
@@ -111,6 +122,7 @@ def ingest_feeds(spark: SparkSession, data_dir: str, run_ts: str | None = None,
 
 
 def ingest_feeds_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all ten feeds as a new run and report counts per flow."""
     return ingest_feeds(spark, data_dir)
 
 
@@ -135,26 +147,32 @@ def load_latest_run_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_crm_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted CRM sales typed for the warehouse."""
     return Warehouse(spark, data_dir).crm_sales
 
 
 def stage_crm_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted customers and products as warehouse dimensions."""
     return Warehouse(spark, data_dir).crm_dimensions
 
 
 def stage_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted budget lines typed, exact repeats once."""
     return Warehouse(spark, data_dir).budget
 
 
 def stage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted forecast lines typed, exact repeats once."""
     return Warehouse(spark, data_dir).forecast
 
 
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted events typed, one row per log id."""
     return Warehouse(spark, data_dir).events
 
 
 def dim_cost_centre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted, hashed centres plus the unknown member."""
     return Warehouse(spark, data_dir).centres
 
 

@@ -22,10 +22,12 @@ def clean_erp_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def erp_line_validity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid and invalid migrated lines per company, with the invalid share."""
     return migration.validity_summary(Warehouse(spark, data_dir).clean_erp)
 
 
 def legacy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of empty centres, zero dates, code formats and accounts in the raw export."""
     return migration.legacy_profile(Warehouse(spark, data_dir).raw("erp_export_line"))
 
 
@@ -42,11 +44,13 @@ def erp_record_lookup(spark: SparkSession, data_dir: str, documents: Sequence[st
 
 
 def normalize_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised names of legacy codes and CRM customers."""
     wh = Warehouse(spark, data_dir)
     return matching.normalized_names(wh.raw("legacy_customer"), wh.crm_master)
 
 
 def match_customers_by_siret(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact SIRET pass of the customer reconciliation."""
     wh = Warehouse(spark, data_dir)
     return matching.match_by_siret(wh.raw("legacy_customer"), wh.crm_master)
 
@@ -61,10 +65,12 @@ def match_customers_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crosswalk of legacy codes to CRM customers (SIRET, then names)."""
     return Warehouse(spark, data_dir).crosswalk
 
 
 def siret_match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the SIRET pass against verified labels."""
     wh = Warehouse(spark, data_dir)
     legacy = wh.raw("legacy_customer")
     proposals = matching.match_by_siret(legacy, wh.crm_master).join(
@@ -73,10 +79,12 @@ def siret_match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the whole reconciliation against verified labels."""
     return matching.match_quality(Warehouse(spark, data_dir).crosswalk)
 
 
 def homonym_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names held by several CRM customers."""
     return matching.homonyms(Warehouse(spark, data_dir).raw("crm_customer"))
 
 

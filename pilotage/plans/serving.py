@@ -24,55 +24,66 @@ VARIANCE_SCHEMA = StructType([
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the executive dashboard."""
     wh = Warehouse(spark, data_dir)
     return reports.executive_kpis(wh.conformed_sales, wh.centres, wh.budget, wh.forecast, wh.variance)
 
 
 def revenue_by_centre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per centre and (hashed) manager, largest first."""
     wh = Warehouse(spark, data_dir)
     return reports.revenue_by_centre(wh.conformed_sales, wh.centres)
 
 
 def revenue_by_manager(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per centre manager, centres without one left out."""
     wh = Warehouse(spark, data_dir)
     return reports.revenue_by_centre(wh.conformed_sales, wh.centres, managed_only=True)
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per calendar month."""
     return reports.revenue_by_month(Warehouse(spark, data_dir).conformed_sales)
 
 
 def variance_by_nature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variance rows, actuals and budget per account nature."""
     wh = Warehouse(spark, data_dir)
     return reports.variance_by_nature(wh.variance, wh.accounts)
 
 
 def table_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of every raw feed."""
     wh = Warehouse(spark, data_dir)
     return reports.table_volumes({name: wh.raw(name) for name in RAW_TABLES})
 
 
 def variance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-centre profile of the variance mart."""
     wh = Warehouse(spark, data_dir)
     return reports.variance_profile(wh.variance, wh.centres)
 
 
 def top_variances(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k largest absolute variances with labels."""
     wh = Warehouse(spark, data_dir)
     return reports.top_variances(wh.variance, wh.centres, wh.accounts, k)
 
 
 def top_centre_by_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centre with the highest summed variance."""
     wh = Warehouse(spark, data_dir)
     return reports.top_centre_by_variance(wh.variance, wh.centres)
 
 
 def allocation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pro-rata allocation with centre labels, largest first."""
     wh = Warehouse(spark, data_dir)
     return reports.allocation_report(wh.allocation, wh.centres)
 
 
 def budget_overrun_alerts(spark: SparkSession, data_dir: str, threshold: float = 20.0) -> DataFrame:
+    """Months, centres and accounts departing from budget beyond the threshold."""
     wh = Warehouse(spark, data_dir)
     return controlling.budget_alerts(wh.variance, wh.centres, wh.accounts, threshold)
 
@@ -88,24 +99,29 @@ def monthly_closing_extract(spark: SparkSession, data_dir: str, closing_month: s
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """At most n unchanged rows of the sales feed."""
     return reports.preview(Warehouse(spark, data_dir).raw("crm_sale"), n)
 
 
 def apply_retention(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Variance rows still inside the retention window for ``as_of``."""
     return Warehouse(spark, data_dir).governed_variance(as_of)
 
 
 def governed_variance_read(spark: SparkSession, data_dir: str, profile: str = "finance-viewer",
                            columns: Sequence[str] | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Variance rows and columns a reader profile may see."""
     rows = Warehouse(spark, data_dir).governed_variance(as_of)
     return governance.governed_read(rows, profile, columns or VARIANCE_SCHEMA.fieldNames())
 
 
 def access_audit(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Rows and actual total each profile can see, or its refusal."""
     return governance.access_audit(Warehouse(spark, data_dir).governed_variance(as_of))
 
 
 def serving_path(wh: Warehouse, name: str) -> str:
+    """Folder of a published table."""
     return f"{wh.root}/serving/{name}"
 
 
@@ -125,6 +141,7 @@ def publish(wh: Warehouse, as_of: dt.date = AS_OF) -> DataFrame:
 
 
 def publish_governed_variance(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Publish the governed variance and its dimensions."""
     return publish(Warehouse(spark, data_dir), as_of)
 
 

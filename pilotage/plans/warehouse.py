@@ -24,6 +24,7 @@ def unified_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual sales per month, centre and account."""
     return Warehouse(spark, data_dir).monthly_actuals
 
 
@@ -50,10 +51,12 @@ def cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phase_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual budget bases phased over their year's months."""
     return controlling.phase_budget(Warehouse(spark, data_dir).budget)
 
 
 def rolling_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean monthly budget projected after each revision date."""
     return controlling.rolling_forecast(Warehouse(spark, data_dir).budget)
 
 
@@ -68,12 +71,14 @@ def assert_not_empty(df: DataFrame, message: str) -> DataFrame:
 
 
 def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts carrying both actuals and budget; fails when there is none."""
     wh = Warehouse(spark, data_dir)
     shared = controlling.shared_accounts(wh.conformed_sales, wh.budget)
     return assert_not_empty(shared, "no account carries both actual sales and budget")
 
 
 def golden_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension: CRM customers plus legacy-only ones."""
     return Warehouse(spark, data_dir).golden_customers
 
 
@@ -122,6 +127,7 @@ def build_warehouse(wh: Warehouse) -> DataFrame:
 
 
 def build_finance_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the whole warehouse, returning each table's row count."""
     return build_warehouse(Warehouse(spark, data_dir))
 
 

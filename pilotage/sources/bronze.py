@@ -25,6 +25,7 @@ def run_stamp(at: dt.datetime | None = None) -> str:
 
 
 def run_path(root: str, zone: str, flow: str, run_ts: str) -> str:
+    """Folder of one run of a flow in a zone (bronze or rejects)."""
     return f"{root}/{zone}/{flow}/{run_ts}"
 
 

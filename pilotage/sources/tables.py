@@ -8,6 +8,7 @@ from pilotage.sources.schemas import RAW_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one raw feed's Parquet table."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

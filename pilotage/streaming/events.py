@@ -59,6 +59,7 @@ def validate_event_stream(spark: SparkSession, data_dir: str) -> tuple[str, str]
 
 
 def stream_validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the log as a stream, then return every judged row from both sinks."""
     accepted_dir, rejected_dir = validate_event_stream(spark, data_dir)
     schema = "log_id string, doc string, errors array<string>, motif_rejet string, batch long"
     read = spark.read.schema(schema)
