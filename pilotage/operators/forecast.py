@@ -2,8 +2,9 @@
 
 For fixed smoothing weights (a, c) the one-step forecasts are affine in the initial level and
 trend, so the initial state minimising the squared one-step errors has a closed form (least
-squares). The weights are searched over a fixed grid; ties go to the smaller rounded error,
-then to the smaller a, then the smaller c, so the chosen model is deterministic.
+squares). The weights are searched over a coarse grid, then a finer grid around its best point;
+ties go to the smaller rounded error, then to the smaller a, then the smaller c, so the chosen
+model is deterministic.
 Each series is bounded by its number of months, and series are fitted independently in Arrow
 batches with ``mapInPandas``.
 """
@@ -37,11 +38,11 @@ def build_series(rows: DataFrame, min_points: int = 6) -> DataFrame:
                   .select("centre_cout_id", "compte_id", "nb_points", "eligible", "serie"))
 
 
-def holt_fit(y: np.ndarray, grid: tuple[float, ...] = GRID) -> tuple[float, float, float, float, float]:
-    """Best (a, c, final level, final trend, sse) for the series ``y``, over the whole grid at once."""
+def fit_on_grid(y: np.ndarray, a_values: np.ndarray, c_values: np.ndarray) -> tuple[float, float, float, float, float]:
+    """Best (a, c, final level, final trend, sse) over every pair of the given weights."""
     n = len(y)
-    a = np.repeat(np.array(grid), len(grid))[:, None]
-    c = np.tile(np.array(grid), len(grid))[:, None]
+    a = np.repeat(a_values, len(c_values))[:, None]
+    c = np.tile(c_values, len(a_values))[:, None]
     g = a.shape[0]
     # level and trend as affine maps of (1, l0, b0), one row per grid point
     level = np.tile(np.array([0.0, 1.0, 0.0]), (g, 1))
@@ -69,6 +70,23 @@ def holt_fit(y: np.ndarray, grid: tuple[float, ...] = GRID) -> tuple[float, floa
     return float(a[i, 0]), float(c[i, 0]), float(l_n), float(b_n), float(sse[i])
 
 
+def holt_fit(y: np.ndarray, grid: tuple[float, ...] = GRID, refine: int = 10) -> tuple[float, float, float, float, float]:
+    """Best (a, c, final level, final trend, sse) for the series ``y``.
+
+    A coarse grid over [0, 1] finds the region, then a grid ``refine`` times finer around the best
+    coarse point refines it; the initial state is exact least squares at every point.
+    """
+    coarse = np.array(grid)
+    a0, c0, *rest = fit_on_grid(y, coarse, coarse)
+    if refine <= 1 or len(grid) < 2:
+        return (a0, c0, *rest)
+    step = (coarse[1] - coarse[0]) / refine
+    span = np.arange(-refine, refine + 1) * step
+    fine_a = np.unique(np.clip(a0 + span, 0.0, 1.0))
+    fine_c = np.unique(np.clip(c0 + span, 0.0, 1.0))
+    return fit_on_grid(y, fine_a, fine_c)
+
+
 FORECAST_SCHEMA = ("centre_cout_id long, compte_id long, periode date, prevision double")
 
 

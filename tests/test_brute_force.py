@@ -139,13 +139,15 @@ def plain_holt(y, grid):
     return best[1], best[2]
 
 
-def test_holt_fit_matches_a_plain_loop():
+def test_holt_grid_fit_matches_a_plain_loop():
     rng = np.random.default_rng(3)
+    grid = np.array(forecast.GRID)
     for _ in range(3):
         y = 1000 + np.cumsum(rng.normal(10, 50, size=14))
-        _, _, l_n, b_n, _ = forecast.holt_fit(y)
+        _, _, l_n, b_n, coarse_sse = forecast.fit_on_grid(y, grid, grid)
         level, trend = plain_holt(y, forecast.GRID)
         assert abs(l_n - level) < 1e-6 * max(1, abs(level)) and abs(b_n - trend) < 1e-6 * max(1, abs(trend))
+        assert forecast.holt_fit(y)[4] <= coarse_sse + 1e-9
 
 
 def test_build_series_orders_points(spark):
