@@ -61,10 +61,18 @@ def _code(field: str, keyword: str) -> Column:
 
 
 def _collect(codes: list[Column]) -> Column:
-    """Sorted array of the non-null codes (byte order), each rule at most once."""
+    """Sorted array of the non-null codes (byte order), each rule at most once.
+
+    Most rows break no rule, so a plain conjunction is tested first and the array is only built
+    and sorted for rows that break something.
+    """
+    empty = F.array().cast("array<string>")
     if not codes:
-        return F.array().cast("array<string>")
-    return F.array_sort(F.array_compact(F.array(*codes)))
+        return empty
+    clean = F.lit(True)
+    for code in codes:
+        clean = clean & code.isNull()
+    return F.when(clean, empty).otherwise(F.array_sort(F.array_compact(F.array(*codes))))
 
 
 def _typed_field_codes(rule: Rule, value: Column, is_string_col: bool) -> list[Column]:

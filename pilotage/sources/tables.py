@@ -12,6 +12,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster runs tasks at once.
+
+    A feed stored as one large Parquet row group is read by a single task; a round-robin
+    repartition then lets every core validate it. Feeds stored as many files already yield
+    enough partitions and are left as they are, without a shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw feed with its declared schema; Parquet pushes filters and prunes columns."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name)))
