@@ -93,7 +93,7 @@ def lookup(df: DataFrame, key: str, values: Iterable | DataFrame) -> DataFrame:
     """
     if isinstance(values, DataFrame):
         keys = values.select(F.col(values.columns[0]).alias(key)).distinct()
-        return df.join(keys, key, "left_semi")
+        return df.join(keys, key, "left_semi").select(*df.columns)
     return df.filter(F.col(key).isin(list(values)))
 
 

@@ -33,13 +33,16 @@ def legacy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erp_record_lookup(spark: SparkSession, data_dir: str, documents: Sequence[str] | None = None,
                       customers: Sequence[str] | None = None) -> DataFrame:
-    """Raw lines of the given documents or customer codes.
+    """Raw lines of the given documents or customer codes, exact match, repeats kept.
 
-    Without lists, runs a standing audit request: document V000001 and customer codes 00001 and CLI1.
+    Without lists, runs the standing audit request: every line whose customer code is missing
+    from the legacy customer file, found by a semi join so the codes never reach the driver.
     """
-    lines = Warehouse(spark, data_dir).raw("erp_export_line")
+    wh = Warehouse(spark, data_dir)
+    lines = wh.raw("erp_export_line")
     if documents is None and customers is None:
-        documents, customers = ["V000001"], ["00001", "CLI1"]
+        orphans = lines.select("cdcli").distinct().join(wh.raw("legacy_customer").select("cdcli"), "cdcli", "left_anti")
+        return migration.lookup(lines, "cdcli", orphans)
     return migration.record_lookup(lines, documents or [], customers or [])
 
 
@@ -132,7 +135,7 @@ total AS (SELECT count(*) AS n FROM erp_export_line)
 SELECT measure, value, lignes, {_share_sql("lignes", "n")} AS part
 FROM (SELECT measure, value, count(*) AS lignes FROM m GROUP BY measure, value) CROSS JOIN total"""
 ERP_RECORD_LOOKUP_SQL = """
-SELECT * FROM erp_export_line WHERE numpce IN ('V000001') OR cdcli IN ('00001', 'CLI1')"""
+SELECT * FROM erp_export_line WHERE cdcli NOT IN (SELECT cdcli FROM legacy_customer WHERE cdcli IS NOT NULL)"""
 MATCH_CUSTOMERS_BY_SIRET_SQL = """
 WITH master AS (SELECT siret, max(client_id) AS client_id FROM crm_customer
                 WHERE siret IS NOT NULL AND siret <> '' GROUP BY siret)
