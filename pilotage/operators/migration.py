@@ -20,9 +20,14 @@ CENTRE_CODES = {
 UNKNOWN_CENTRE_REASON = "centre_cout_inconnu"
 
 
+def strip_whitespace(text):
+    """Text without surrounding whitespace (spaces, tabs, line breaks)."""
+    return F.regexp_replace(text, r"\A\s+|\s+\z", "")
+
+
 def map_codes(code, mapping: dict[str, str] = CENTRE_CODES):
-    """Label of a trimmed legacy code; unknown codes give null (case exact)."""
-    trimmed = F.trim(code)
+    """Label of a legacy code stripped of surrounding whitespace; unknown codes give null (case exact)."""
+    trimmed = strip_whitespace(code)
     expr = F.lit(None).cast("string")
     for key, label in mapping.items():
         expr = F.when(trimmed == key, F.lit(label)).otherwise(expr)
@@ -72,7 +77,7 @@ def legacy_profile(lines: DataFrame) -> DataFrame:
                     .when(F.col("cdcli").rlike(r"\ACLI[0-9]+\z"), F.lit("cli"))
                     .otherwise(F.lit("other")))
     measures = F.array(
-        F.when(F.trim(F.col("cdcc")) == "", F.struct(F.lit("cdcc_empty").alias("measure"), F.lit("empty").alias("value"))),
+        F.when(strip_whitespace(F.col("cdcc")) == "", F.struct(F.lit("cdcc_empty").alias("measure"), F.lit("empty").alias("value"))),
         F.when(F.col("dtpce") == "00/00/0000",
                F.struct(F.lit("dtpce_zero").alias("measure"), F.lit("00/00/0000").alias("value"))),
         F.struct(F.lit("cdcli_format").alias("measure"), code_format.alias("value")),

@@ -348,7 +348,7 @@ erp_clean AS (
            TRY_CAST(replace(mtht, ',', '.') AS DECIMAL(18,2)) AS montant_ht,
            TRY_CAST(replace(mttva, ',', '.') AS DECIMAL(18,2)) AS montant_tva,
            TRY_CAST(replace(mtttc, ',', '.') AS DECIMAL(18,2)) AS montant_ttc,
-           CASE trim(cdcc) WHEN 'CC01' THEN 'Ventes' WHEN 'CC1' THEN 'Ventes' WHEN '01' THEN 'Ventes'
+           CASE regexp_replace(cdcc, '^\\s+|\\s+$', '', 'g') WHEN 'CC01' THEN 'Ventes' WHEN 'CC1' THEN 'Ventes' WHEN '01' THEN 'Ventes'
                 WHEN 'CC02' THEN 'Marketing' WHEN 'CC2' THEN 'Marketing'
                 WHEN 'CC03' THEN 'Production' WHEN 'CC3' THEN 'Production' WHEN '03' THEN 'Production'
                 WHEN '' THEN 'Non affecté' END AS centre_cout_libelle

@@ -125,7 +125,8 @@ SELECT libelle, count(DISTINCT client_id) AS nb_clients, min(client_id) AS min_c
 FROM crm_customer WHERE libelle IS NOT NULL GROUP BY libelle HAVING count(DISTINCT client_id) >= 2"""
 LEGACY_PROFILE_SQL = f"""
 WITH m AS (
-    SELECT 'cdcc_empty' AS measure, 'empty' AS value FROM erp_export_line WHERE trim(cdcc) = ''
+    SELECT 'cdcc_empty' AS measure, 'empty' AS value FROM erp_export_line
+                                        WHERE regexp_replace(cdcc, '^\\s+|\\s+$', '', 'g') = ''
     UNION ALL SELECT 'dtpce_zero', '00/00/0000' FROM erp_export_line WHERE dtpce = '00/00/0000'
     UNION ALL SELECT 'cdcli_format', CASE WHEN regexp_full_match(cdcli, '[0-9]{{5}}') THEN 'digits'
                                           WHEN regexp_full_match(cdcli, 'CLI[0-9]+') THEN 'cli'

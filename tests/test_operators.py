@@ -308,3 +308,9 @@ def test_lookup_by_list_and_by_frame(spark):
     assert [r.libelle for r in migration.lookup(centres, "centre_cout_id", [2]).collect()] == ["Marketing"]
     keys = spark.createDataFrame([(1,), (3,), (3,), (9,)], "id long")
     assert sorted(r.libelle for r in migration.lookup(centres, "centre_cout_id", keys).collect()) == ["Production", "Ventes"]
+
+
+def test_centre_code_stripped_of_any_surrounding_whitespace(spark):
+    lines = spark.createDataFrame([erp_line(cdcc="\tCC3 \n"), erp_line(cdcc=" \t ")], ERP_COLUMNS)
+    got = [r.centre_cout_libelle for r in migration.clean_erp_lines(lines).collect()]
+    assert got == ["Production", "Non affecté"]
