@@ -3,29 +3,65 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Write a frame to the cluster's shared checkpoint folder and go on from there.
+    """Write a frame to the cluster's shared checkpoint folder and read it from there.
 
-    A session without `spark.checkpoint.dir` (as on a single machine) gets a temporary folder.
+    The files stay, like those of Spark's own checkpoints. Unlike these, a written table carries no constraints of
+    the plan behind it, which multiply with every round of a loop. A session without `spark.checkpoint.dir` (as on
+    a single machine) gets a temporary folder.
     """
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="checkpoint-"))
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if folder is None:
+        folder = tempfile.mkdtemp(prefix="checkpoint-")
+        spark.sparkContext.setCheckpointDir(folder)
+    path = f"{folder}/{uuid.uuid4()}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a partition's edges by edges from each node to the smallest one that it is connected with there."""
+    batches = list(batches)
+    if not batches:
+        return
+    ends = [np.concatenate([batch.column(k).to_numpy() for batch in batches]) for k in (0, 1)]
+    nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
+    a, b = places[: len(ends[0])], places[len(ends[0]) :]
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        least = np.minimum(root[a], root[b])
+        # Both ends and what they pointed to follow the smaller root.
+        for place in (a, b, root[a], root[b]):
+            np.minimum.at(root, place, least)
+        while (root[root] != root).any():
+            root = root[root]
+    moved = root != np.arange(len(nodes))
+    yield pa.RecordBatch.from_arrays([pa.array(nodes[root[moved]]), pa.array(nodes[moved])], ["a", "b"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component` (one of its nodes) for every node of the edges (a, b: long).
 
-    Each round lets every node follow its smallest neighbour and keeps only the edges between the nodes that were
-    followed. Node ids should be hashes, so that each round leaves a fraction of the nodes, whatever the shape.
+    Each round connects the edges within partitions, lets every node follow the smallest one found, and keeps only
+    edges between nodes that were followed. Node ids should be hashes, so that each round leaves a fraction of the
+    nodes, whatever the shape of the graph.
     """
-    edges = checkpointed(edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+    def shrunk(a: str, b: str, edges: DataFrame) -> DataFrame:
+        ordered = edges.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+        return checkpointed(ordered.distinct().mapInArrow(stars, "a long, b long"))
+
+    edges = shrunk("a", "b", edges)
     rounds = []
     while not edges.isEmpty():
         both = edges.unionAll(edges.select("b", "a"))
@@ -34,9 +70,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = edges.join(follows.select(F.col("node").alias("a"), F.col("next").alias("x")), "a").join(
             follows.select(F.col("node").alias("b"), F.col("next").alias("y")), "b"
         )
-        edges = checkpointed(
-            ends.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        )
+        edges = shrunk("x", "y", ends)
     if not rounds:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     # A node's component is where it ends up after all rounds; a node that left the graph has arrived.
