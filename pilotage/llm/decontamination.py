@@ -8,7 +8,8 @@ document, one benchmark value always stands for the same value.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -109,42 +110,74 @@ def matches(texts: Texts, table: Questions, filter_bits: np.ndarray) -> dict[tup
     return hits
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, slice_windows: int = TABLE_WINDOWS) -> DataFrame:
-    """One row per document and benchmark item found in it: doc_id, item_id, windows found, and literal windows.
+class QuestionFilter(NamedTuple):
+    """A part of the benchmark that fits a task, and the low bits of its window hashes."""
 
-    Documents without a match have no row. Null texts and texts shorter than a window match nothing. Repeated
-    document rows give repeated rows; repeated items count once. Other columns are ignored.
+    table: Questions
+    bits: np.ndarray
+
+
+def question_filters(benchmark: DataFrame, slice_windows: int = TABLE_WINDOWS) -> list[QuestionFilter]:
+    """The benchmark's windows in slices of about `slice_windows`, however large it is.
+
+    Items that repeat count once; those with a null id or text, or shorter than a window, match nothing.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
-    # About one window per six bytes: the slices follow the size of the benchmark, so that each fits a task.
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = 1 + size // (6 * slice_windows)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    found = None
+    # There is about one window per six bytes.
+    slices = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (6 * slice_windows)
+    filters = []
     for k in range(slices):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == k).toArrow()
         table = question_table(part["item_id"].to_numpy(), as_texts(part["text"].combine_chunks()))
+        bits = np.zeros(1 << max(10, len(table.hashes).bit_length() + 5), bool)
+        bits[(table.hashes & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+        filters.append(QuestionFilter(table, bits))
+    return filters
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """One row per document and benchmark item found in it: doc_id, item_id, windows found, and literal windows.
+
+    Documents without a match have no row. Null texts and texts shorter than a window match nothing. Repeated
+    document rows give repeated rows. Other columns are ignored.
+    """
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
 
-        def search(batches: Iterator[pa.RecordBatch], table: Questions = table) -> Iterator[pa.RecordBatch]:
-            filter_bits = np.zeros(1 << max(10, int(len(table.hashes)).bit_length() + 5), bool)
-            filter_bits[(table.hashes & np.uint64(len(filter_bits) - 1)).astype(np.int64)] = True
+    def search(questions: QuestionFilter) -> DataFrame:
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for piece, texts in parts(batch):
-                    hits = matches(texts, table, filter_bits)
+                for part, texts in parts(batch):
+                    hits = matches(texts, *questions)
+                    places = [set(found) for found in hits.values()]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            piece.column("doc_id").take(pa.array([text for text, _ in hits], pa.int64())),
+                            part.column("doc_id").take(pa.array([text for text, _ in hits], pa.int64())),
                             pa.array([item for _, item in hits], pa.int64()),
-                            pa.array([len(set(places)) for places in hits.values()], pa.int64()),
-                            pa.array([sum(same for _, same in set(places)) for places in hits.values()], pa.int64()),
+                            pa.array([len(found) for found in places], pa.int64()),
+                            pa.array([sum(same for _, same in found) for found in places], pa.int64()),
                         ],
                         ["doc_id", "item_id", "windows", "literal_windows"],
                     )
 
-        one = rows.mapInArrow(search, f"doc_id {kind}, item_id long, windows long, literal_windows long")
-        found = one if found is None else found.unionByName(one)
-    return found
+        return rows.mapInArrow(find, f"doc_id {kind}, item_id long, windows long, literal_windows long")
+
+    return reduce(DataFrame.unionAll, map(search, question_filters(benchmark)))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents in which no benchmark item is found, with all their columns and without a shuffle."""
+
+    def keep(questions: QuestionFilter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part, texts in parts(batch):
+                    leaky = [text for text, _ in matches(texts, *questions)]
+                    yield part.filter(pa.array(~np.isin(np.arange(part.num_rows), leaky)))
+
+        return clean
+
+    return reduce(lambda left, questions: left.mapInArrow(keep(questions), left.schema), question_filters(benchmark), docs)
 
 
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,8 @@ from pilotage.llm.words import LOWER, Texts, find_words, hash_runs, hash_words,
 
 # Shingles whose signatures meet in one task, and sets that are compared in one tile.
 BUCKET_SHINGLES, TILE = 2_000_000, 512
-PARTS = 3
+# Parts of a partition, and partitions of the domain that a set signs for at most.
+PARTS, DRAWS = 3, 4
 
 
 class Sets(NamedTuple):
@@ -79,35 +80,45 @@ def signatures(sets: Sets, chosen: np.ndarray, percent: int) -> tuple[np.ndarray
     """Signature hashes of the chosen texts' sets, and the text of each."""
     starts = size_bands(percent)
     own = np.searchsorted(starts, sets.sizes, "right") - 1
-    kept = chosen[sets.text]
-    shingles, text = sets.shingles[kept], sets.text[kept]
-    spread = mix(shingles ^ np.uint64(0xA5A5A5A5))
     signs, owners = [], []
     for band in (own, own + 1):
         largest = starts[band + 1] - 1
         differences = 2 * largest * (100 - percent) // (100 + percent)
         # Half the differences may each spoil a partition; the spare ones make up for parts without elements.
         spare = 1 + differences // 60
-        partitions = np.where(chosen, differences // 2 + spare, 0)
-        begin = np.cumsum(partitions) - partitions
-        cell = begin[text] + ((spread >> np.uint64(32)) % partitions[text].astype(np.uint64)).astype(np.int64)
-        part = ((spread & np.uint64(0xFFFFFFFF)) % np.uint64(PARTS)).astype(np.int64)
-        sums = np.zeros((int(partitions.sum()), PARTS), np.uint64)
-        np.add.at(sums, (cell, part), mix(shingles + np.uint64(2)))
-        owner = np.repeat(np.arange(len(partitions)), partitions)
-        label = (np.arange(len(owner)) - begin[owner]) * PARTS
-        empty = (sums != 0).sum(axis=1) < 2
-        # With more empty choices than spare partitions, a set has to sign for the empty ones as well.
-        thin = np.bincount(owner[empty], minlength=len(partitions)) >= spare
-        for left_out in range(PARTS):
-            rest = sums.sum(axis=1, dtype=np.uint64) - sums[:, left_out]
-            signing = (rest != 0) | thin[owner]
-            place = mix((label[signing] + left_out).astype(np.uint64) | (band[owner[signing]].astype(np.uint64) << np.uint64(48)))
-            signs.append(mix(rest[signing] ^ place))
-            owners.append(owner[signing])
+        # Sets too small to differ at all are similar to equal ones only, and those have one fingerprint.
+        signing = chosen & (differences > 0)
+        for draw in range(DRAWS):
+            found, text, empty = sign_parts(sets, np.where(signing, differences // 2 + spare, 0), band, draw)
+            # Nothing in common says nothing, so empty choices don't sign. Where a set has as many of them as spare
+            # partitions, similar sets might agree on these alone: such sets sign once more, for another partition
+            # of the domain, and with their empty choices only after the last one.
+            signing = signing & (np.bincount(text[empty], minlength=len(signing)) >= spare)
+            kept = ~empty | (signing[text] if draw == DRAWS - 1 else False)
+            signs.append(found[kept])
+            owners.append(text[kept])
+            if not signing.any():
+                break
     return np.concatenate(signs), np.concatenate(owners)
 
 
+def sign_parts(sets: Sets, partitions: np.ndarray, band: np.ndarray, draw: int) -> tuple[np.ndarray, ...]:
+    """A signature for each choice of all but one part of each partition, its text, and whether it has no element."""
+    begin = np.cumsum(partitions) - partitions
+    kept = partitions[sets.text] > 0
+    shingles, text = sets.shingles[kept], sets.text[kept]
+    spread = mix(shingles ^ np.uint64(0xA5A5A5A5 + draw))
+    cell = begin[text] + ((spread >> np.uint64(32)) % partitions[text].astype(np.uint64)).astype(np.int64)
+    part = ((spread & np.uint64(0xFFFFFFFF)) % np.uint64(PARTS)).astype(np.int64)
+    sums = np.zeros((int(partitions.sum()), PARTS), np.uint64)
+    np.add.at(sums, (cell, part), mix(shingles + np.uint64(2)))
+    owner = np.repeat(np.arange(len(partitions)), partitions)
+    choice = (np.arange(len(owner)) - begin[owner])[:, None] * PARTS + np.arange(PARTS)
+    rest = sums.sum(axis=1, dtype=np.uint64)[:, None] - sums
+    label = choice.astype(np.uint64) | ((band[owner] * DRAWS + draw).astype(np.uint64) << np.uint64(48))[:, None]
+    return mix(rest ^ mix(label)).ravel(), np.repeat(owner, PARTS), (rest == 0).ravel()
+
+
 def sign(docs: DataFrame, length: int, percent: int, buckets: int) -> DataFrame:
     """Signatures and fingerprints of all sets, packed by signature bucket."""
 
@@ -115,10 +126,10 @@ def sign(docs: DataFrame, length: int, percent: int, buckets: int) -> DataFrame:
         for batch in batches:
             for _, texts in parts(batch):
                 sets = shingle_sets(texts, length)
-                # Copies sign once. Sets of fewer than two shingles are similar to equal ones only.
+                # Copies sign once.
                 chosen = np.zeros(len(sets.sizes), bool)
                 chosen[np.unique(sets.prints, return_index=True)[1]] = True
-                signs, owner = signatures(sets, chosen & (sets.sizes > 1), percent)
+                signs, owner = signatures(sets, chosen & (sets.sizes > 0), percent)
                 bucket = (signs % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 found, starts = np.unique(bucket[order], return_index=True)
@@ -262,6 +273,15 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     )
 
 
+def without_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of similar ones (see `similar_groups`): the one with the smallest doc_id.
+
+    All rows of a doc_id stay or go together; rows with a null doc_id stay.
+    """
+    groups = similar_groups(docs, length, percent)
+    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+
+
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that share at least 85 % of their four-word shingles, directly or through others."""
     return similar_groups(spark.read.parquet(f"{folder}/documents.parquet"), length=4, percent=85)

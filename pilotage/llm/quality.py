@@ -135,6 +135,11 @@ def score_texts(docs: DataFrame, rate: Callable[[Texts], np.ndarray], name: str)
     return rows.mapInArrow(score, StructType([*rows.schema.fields, StructField(name, DoubleType())]))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The documents that a model fitted on the labels scores `least` or more."""
+    return quality_scores(docs, fit_quality(docs, labels)).where(F.col("quality_score") >= least).select(*docs.columns)
+
+
 def fold(modulus: int) -> Column:
     """A fixed part of the documents by their id, from 0 to modulus - 1; null ids are in none."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus

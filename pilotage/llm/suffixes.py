@@ -21,9 +21,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from pilotage.llm.words import BASE, Texts, as_texts, mix
 
+SPANS = StructField("repeated", ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())])))
 # Text of a block, grams that meet in one task, bytes of a gram, and documents that splitters are taken from.
 BLOCK_BYTES, BUCKET_GRAMS, GRAM, SAMPLE = 8_000_000, 2_000_000, 20, 500
 LAST = np.iinfo(np.int64).max
@@ -192,17 +194,19 @@ def unpack(column: pa.ChunkedArray, kind: type, width: int = 1) -> np.ndarray:
     return values.reshape(-1, width) if width > 1 else values
 
 
-def mark_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def mark_repeats(docs: DataFrame, length: int = 50, whole_characters: bool = False) -> DataFrame:
     """All columns of `docs` with `repeated`: the byte ranges (start, end) of its text that repeat earlier documents.
 
     A byte is in a range if some `length` bytes around it also stand in the text of a document with a smaller
     doc_id. Documents with a null id come last and never count as earlier; those with one id don't count for each
-    other. Null texts are empty. A column named `repeated` is replaced.
+    other. Null texts are empty. A column named `repeated` is replaced. With `whole_characters`, a character of
+    which only some bytes repeat is left out of the ranges, so that what remains is text.
     """
     if length < GRAM + 2:
         raise ValueError(f"repeats of fewer than {GRAM + 2} bytes can't be found")
     before = length - GRAM
     docs = docs.drop("repeated")
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
     plain = docs.select("doc_id", "text")
     size = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks, buckets = 1 + size // BLOCK_BYTES, 1 + size // (BUCKET_GRAMS * before // 2)
@@ -213,7 +217,8 @@ def mark_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
     # The one shuffle of texts; all three steps read it.
-    dealt = docs.select(block, "doc_id", "text", F.struct(*docs.columns).alias("row")).repartition(blocks, "block")
+    columns = docs.columns
+    dealt = docs.select(block, "doc_id", "text", F.struct(F.lit(0).alias("-"), *others).alias("row")).repartition(blocks, "block")
 
     grams_kind = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("grams", pa.binary())])
 
@@ -287,8 +292,7 @@ def mark_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         packed = np.packbits(windows[told], axis=1)
         return table_of([(b, *x) for b, x in by_range(owner[told], grams, keys[told], packed)], repeats_kind)
 
-    spans = "repeated array<struct<start: bigint, end: bigint>>"
-    row_kind = dealt.schema["row"].dataType.simpleString()
+    kept_kind = StructType([field for field in dealt.schema if field.name != "block"] + [SPANS])
 
     def mark(group: pa.Table, repeats: pa.Table) -> pa.Table:
         group, texts, ids = block_texts(group)
@@ -311,9 +315,13 @@ def mark_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             starts = places[anchor] - before + j
             np.add.at(covered, starts, 1)
             np.add.at(covered, starts + length, -1)
-        return group.select(["row"]).append_column("repeated", removed_spans(texts, np.cumsum(covered[:-1]) > 0))
+        removed = np.cumsum(covered[:-1]) > 0
+        if whole_characters and len(removed):
+            starts = np.flatnonzero(texts.data & 0xC0 != 0x80)
+            removed = np.repeat(np.logical_and.reduceat(removed, starts), np.diff(np.append(starts, len(removed))))
+        return group.drop_columns(["block"]).append_column("repeated", removed_spans(texts, removed))
 
-    shared = dealt.select("block", "doc_id", "text", "row").groupBy("block").applyInArrow(name_grams, "bucket long, block long, grams binary")
+    shared = dealt.groupBy("block").applyInArrow(name_grams, "bucket long, block long, grams binary")
     shared = shared.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(keep_shared, "bucket long, block long, grams binary")
     suffixes = (
         dealt.groupBy("block")
@@ -328,9 +336,9 @@ def mark_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     marked = (
         dealt.groupBy("block")
         .cogroup(repeats.repartition(blocks, "block").groupBy("block"))
-        .applyInArrow(mark, f"row {row_kind}, {spans}")
+        .applyInArrow(mark, kept_kind)
     )
-    return marked.select("row.*", "repeated")
+    return marked.select(*[F.col(c) if c in ("doc_id", "text") else F.col("row")[c].alias(c) for c in columns], "repeated")
 
 
 def per_context(keys: np.ndarray, ids: np.ndarray, spread: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -374,6 +382,18 @@ def cut_spans(text: F.Column, spans: F.Column) -> F.Column:
     return F.aggregate(kept, F.lit(b""), lambda all_, one: F.concat(all_, one))
 
 
+def without_repeats(docs: DataFrame, length: int) -> DataFrame:
+    """The documents without passages of `length` bytes or more that an earlier one has; empty ones go.
+
+    `n_chars`, where there is one, follows the text.
+    """
+    marked = mark_repeats(docs, length, whole_characters=True)
+    cut = marked.withColumn("text", F.decode(cut_spans(F.col("text"), F.col("repeated")), "UTF-8")).drop("repeated")
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.where("text != ''")
+
+
 def digest_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once the fifty-byte strings of earlier documents are gone."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
