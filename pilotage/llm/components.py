@@ -29,6 +29,15 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+# Rows of a few numbers each that may be sent to every executor.
+SMALL_ROWS = 200_000
+
+
+def small_side(frame: DataFrame) -> DataFrame:
+    """A written frame as the side of a join: sent to every executor if it is small, else shuffled."""
+    return F.broadcast(frame) if frame.count() <= SMALL_ROWS else frame
+
+
 def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a partition's edges by edges from each node to the smallest one that it is connected with there."""
     batches = list(batches)

@@ -20,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pilotage.llm.components import checkpointed, connected_components
+from pilotage.llm.components import checkpointed, connected_components, small_side
 from pilotage.llm.words import LOWER, Texts, find_words, hash_runs, hash_words, mix, parts
 
 # Shingles whose signatures meet in one task, and sets that are compared in one tile.
 BUCKET_SHINGLES, TILE = 2_000_000, 512
-# Parts of a partition, and partitions of the domain that a set signs for at most.
-PARTS, DRAWS = 3, 4
+# Parts of a partition.
+PARTS = 3
+# Slots in which shingles are counted, and the strips that are summed apart: a fixed size, whatever the input.
+SLOTS, STRIPS = 1 << 18, 16
 
 
 class Sets(NamedTuple):
@@ -76,38 +78,80 @@ def size_bands(percent: int) -> np.ndarray:
     return np.array(starts)
 
 
-def signatures(sets: Sets, chosen: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signature hashes of the chosen texts' sets, and the text of each."""
+def shingle_slots(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles + np.uint64(3)) % np.uint64(SLOTS)).astype(np.int64)
+
+
+def common_slots(docs: DataFrame, length: int) -> np.ndarray:
+    """Which of SLOTS hash slots hold shingles that far more documents have than usual, counted over all documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for _, texts in parts(batch):
+                held += np.bincount(shingle_slots(shingle_sets(texts, length).shingles), minlength=SLOTS)
+        strips = held.reshape(-1, SLOTS // STRIPS).astype(np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(STRIPS)), pa.array([strip.tobytes() for strip in strips], pa.binary())], ["strip", "held"]
+        )
+
+    def add(group: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(held, np.int64) for held in group["held"].to_pylist())
+        return pa.table({"strip": group["strip"][:1], "held": pa.array([total.tobytes()], pa.binary())})
+
+    counted = docs.select("text").mapInArrow(count, "strip long, held binary").groupBy("strip").applyInArrow(add, "strip long, held binary")
+    strips = {row["strip"]: np.frombuffer(row["held"], np.int64) for row in counted.collect()}
+    held = np.concatenate([strips.get(k, np.zeros(SLOTS // STRIPS, np.int64)) for k in range(STRIPS)])
+    return held > 2 * held.mean() + 30
+
+
+def signatures(sets: Sets, chosen: np.ndarray, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Signature hashes of the chosen texts' sets, and the text of each.
+
+    Shingles in `common` slots are left out: similar sets differ in no more elements without them, and passages that
+    many documents share then don't bring strangers together.
+    """
     starts = size_bands(percent)
     own = np.searchsorted(starts, sets.sizes, "right") - 1
+    often = common[shingle_slots(sets.shingles)]
+    rare = sets._replace(shingles=sets.shingles[~often], text=sets.text[~often])
+    first, first_text = leading_shingles(sets, often, percent)
     signs, owners = [], []
     for band in (own, own + 1):
         largest = starts[band + 1] - 1
         differences = 2 * largest * (100 - percent) // (100 + percent)
         # Half the differences may each spoil a partition; the spare ones make up for parts without elements.
-        spare = 1 + differences // 60
+        spare = 1 + differences // 16
         # Sets too small to differ at all are similar to equal ones only, and those have one fingerprint.
-        signing = chosen & (differences > 0)
-        for draw in range(DRAWS):
-            found, text, empty = sign_parts(sets, np.where(signing, differences // 2 + spare, 0), band, draw)
-            # Nothing in common says nothing, so empty choices don't sign. Where a set has as many of them as spare
-            # partitions, similar sets might agree on these alone: such sets sign once more, for another partition
-            # of the domain, and with their empty choices only after the last one.
-            signing = signing & (np.bincount(text[empty], minlength=len(signing)) >= spare)
-            kept = ~empty | (signing[text] if draw == DRAWS - 1 else False)
-            signs.append(found[kept])
-            owners.append(text[kept])
-            if not signing.any():
-                break
+        partitions = np.where(chosen & (differences > 0), differences // 2 + spare, 0)
+        found, text, empty = sign_parts(rare, partitions, band)
+        signs.append(found[~empty])
+        owners.append(text[~empty])
+        # Nothing in common says nothing, so empty choices don't sign. Where a set has as many of them as spare
+        # partitions, similar sets might agree on these alone: such sets also sign by their leading shingles.
+        thin = (partitions > 0) & (np.bincount(text[empty], minlength=len(partitions)) >= spare)
+        led = thin[first_text]
+        signs.append(mix(first[led] ^ mix(band[first_text[led]].astype(np.uint64))))
+        owners.append(first_text[led])
     return np.concatenate(signs), np.concatenate(owners)
 
 
-def sign_parts(sets: Sets, partitions: np.ndarray, band: np.ndarray, draw: int) -> tuple[np.ndarray, ...]:
+def leading_shingles(sets: Sets, often: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """So many of each set's first shingles, in an order common to all sets, that similar sets share one of them."""
+    order = np.lexsort((sets.shingles, often, sets.text))
+    begin = np.cumsum(sets.sizes) - sets.sizes
+    needed = sets.sizes - -(-percent * sets.sizes // 100) + 1
+    rank = np.arange(len(order)) - begin[sets.text]
+    led = order[rank < needed[sets.text]]
+    return sets.shingles[led], sets.text[led]
+
+
+def sign_parts(sets: Sets, partitions: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A signature for each choice of all but one part of each partition, its text, and whether it has no element."""
     begin = np.cumsum(partitions) - partitions
     kept = partitions[sets.text] > 0
     shingles, text = sets.shingles[kept], sets.text[kept]
-    spread = mix(shingles ^ np.uint64(0xA5A5A5A5 + draw))
+    spread = mix(shingles ^ np.uint64(0xA5A5A5A5))
     cell = begin[text] + ((spread >> np.uint64(32)) % partitions[text].astype(np.uint64)).astype(np.int64)
     part = ((spread & np.uint64(0xFFFFFFFF)) % np.uint64(PARTS)).astype(np.int64)
     sums = np.zeros((int(partitions.sum()), PARTS), np.uint64)
@@ -115,12 +159,13 @@ def sign_parts(sets: Sets, partitions: np.ndarray, band: np.ndarray, draw: int)
     owner = np.repeat(np.arange(len(partitions)), partitions)
     choice = (np.arange(len(owner)) - begin[owner])[:, None] * PARTS + np.arange(PARTS)
     rest = sums.sum(axis=1, dtype=np.uint64)[:, None] - sums
-    label = choice.astype(np.uint64) | ((band[owner] * DRAWS + draw).astype(np.uint64) << np.uint64(48))[:, None]
+    label = choice.astype(np.uint64) | (band[owner].astype(np.uint64) << np.uint64(48))[:, None]
     return mix(rest ^ mix(label)).ravel(), np.repeat(owner, PARTS), (rest == 0).ravel()
 
 
 def sign(docs: DataFrame, length: int, percent: int, buckets: int) -> DataFrame:
     """Signatures and fingerprints of all sets, packed by signature bucket."""
+    common = common_slots(docs, length)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +174,7 @@ def sign(docs: DataFrame, length: int, percent: int, buckets: int) -> DataFrame:
                 # Copies sign once.
                 chosen = np.zeros(len(sets.sizes), bool)
                 chosen[np.unique(sets.prints, return_index=True)[1]] = True
-                signs, owner = signatures(sets, chosen & (sets.sizes > 0), percent)
+                signs, owner = signatures(sets, chosen & (sets.sizes > 0), percent, common)
                 bucket = (signs % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 found, starts = np.unique(bucket[order], return_index=True)
@@ -255,7 +300,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
                 ).filter(right)
 
     shared = 1 + clusters.count() // TILE
-    wanted = named.join(tiles(clusters, shared), "doc_id").select("text", "print", "tiles")
+    wanted = named.join(small_side(checkpointed(tiles(clusters, shared))), "doc_id").select("text", "print", "tiles")
     kind = wanted.schema["tiles"].dataType.simpleString()
     compared = wanted.mapInArrow(fetch, f"print long, tiles {kind}, shingles binary")
     links = (
@@ -279,7 +324,8 @@ def without_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80)
     All rows of a doc_id stay or go together; rows with a null doc_id stay.
     """
     groups = similar_groups(docs, length, percent)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    others = checkpointed(groups.where("doc_id != component_id").select("doc_id").distinct())
+    return docs.join(small_side(others), "doc_id", "left_anti")
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
