@@ -22,7 +22,7 @@ from pilotage.llm.words import parts
 MARK = "▁"
 MARKED_WORD = re.compile(" +[^ ]*")
 # The table of a task starts anew beyond so many words.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 150_000
 
 
 def read_model(path: str | None = None) -> bytes:

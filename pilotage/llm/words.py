@@ -18,7 +18,7 @@ PUNCTUATED = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
-PART_BYTES = 4_000_000
+PART_BYTES = 1_000_000
 # Words are hashed in runs of at most RUN bytes; a longer word than LONG is hashed by itself.
 RUN, LONG = 1 << 19, 4096
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)

@@ -1,0 +1,178 @@
+"""The operators against brute force, the library they must agree with, exact round trips and held-out labels."""
+
+from __future__ import annotations
+
+import os
+import random
+import re
+
+import numpy as np
+import pytest
+import sentencepiece
+from pyspark.sql import functions as F
+
+from pilotage.llm import chat, decontamination, jaccard, nearest, pieces, quality, sharding, suffixes, token_counts, toxicity
+
+DATA = os.environ["TEST_DATA_DIR"]
+ODD = [None, "", " ", "a", "a  b ", "▁ x", "日本 語 é", "one two three four five six", "one two three four five six"]
+
+
+def texts(spark, values):
+    """Documents with these texts, ids in order, and columns whose names the operators use themselves."""
+    rows = [(i, t, "x", 1) for i, t in enumerate(values)]
+    return spark.createDataFrame(rows, "doc_id long, text string, `key` string, `print` long")
+
+
+def words(seed, count):
+    rng = random.Random(seed)
+    return ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8))) for _ in range(count)]
+
+
+def test_shards_are_gapless_and_only_the_new_one_gains(spark):
+    docs = texts(spark, [str(i % 50) for i in range(3000)] + ODD)
+    rows = sharding.assign_shards(docs.union(docs.limit(5)), 8).collect()
+    for shard in range(8):
+        slots = sorted(r.slot for r in rows if r.shard == shard)
+        assert slots == list(range(len(slots))) and len(slots) > 200
+    assert {r.grown_shard for r in rows if r.grown_shard != r.shard} == {8}
+    assert sharding.assign_shards(docs.limit(0), 8).count() == 0
+
+
+def test_chats_read_back_as_they_were(spark):
+    # Made-up turns that hold the template's own marks.
+    said = ["<turn user>\\l", "</turn>", "\\", "", None, "plain > text"]
+    rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(said)] + [(2, 0, "assistant", "x"), (None, None, None, None)]
+    chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = chat.format_chats(chats).select(
+        "conv_id", "in_order", chat.read_turns(F.col("formatted")).alias("turns"), chat.learned_text(F.col("segments")).alias("learned")
+    )
+    by_id = {r.conv_id: r for r in got.collect()}
+    assert [(t.role, t.text) for t in by_id[1].turns] == [("assistant" if i % 2 else "user", t or "") for i, t in enumerate(said)]
+    assert by_id[1].learned == "</turn>" + "" + "plain > text"
+    assert (by_id[1].in_order, by_id[2].in_order, by_id[None].in_order) == (True, False, False)
+
+
+def test_pieces_and_counts_equal_the_librarys(spark):
+    model = pieces.read_model()
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    rng = random.Random(3)
+    values = ODD + ["".join(rng.choice("ab  ▁\né日") for _ in range(rng.randint(1, 200))) for _ in range(300)]
+    docs = texts(spark, values)
+    for row in pieces.encode_pieces(docs, model).collect():
+        ids = library.encode(values[row.doc_id] or "", add_eos=True)
+        assert row.piece_ids == ids and row.decoded == library.decode(ids)
+    for row in token_counts.token_counts(docs, model, chunk=24, overlap=4).collect():
+        assert row.n_tokens == len(library.encode(values[row.doc_id] or ""))
+
+
+def shingles(text, length):
+    found = re.findall("[^\x20\x09-\x0d]+", text or "")
+    return {tuple(found[i : i + length]) for i in range(max(1, len(found) - length + 1))} if found else set()
+
+
+@pytest.mark.parametrize("length,percent", [(4, 85), (5, 80)])
+def test_similar_groups_equal_brute_force(spark, length, percent):
+    values = list(ODD)
+    for seed in range(12):
+        base = words(seed, 20 + 12 * seed)
+        for copy in range(8):
+            rng = random.Random(100 * seed + copy)
+            changed = [w if rng.random() > 0.01 * copy else "new" + str(rng.random()) for w in base]
+            values.append(" ".join(changed))
+    sets = [shingles(v, length) for v in values]
+    group = list(range(len(values)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if a and 100 * len(a & sets[j]) >= percent * len(a | sets[j]) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_groups(texts(spark, values), length, percent).collect()}
+    assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+def test_repeats_equal_brute_force(spark):
+    passage = "é".join(words(1, 40))
+    values = ODD + [" ".join(words(s, 30)) + (passage if s % 3 else passage[7:90]) + "a" * s for s in range(20, 40)] + ["b" * 200, "b" * 80]
+    seen, expected = set(), {}
+    for i, value in enumerate(values):
+        data = (value or "").encode()
+        gone = np.zeros(len(data), bool)
+        own = [data[k : k + 50] for k in range(len(data) - 49)]
+        for k, string in enumerate(own):
+            if string in seen:
+                gone[k : k + 50] = True
+        seen.update(own)
+        expected[i] = bytes(b for b, out in zip(data, gone) if not out)
+    marked = suffixes.mark_repeats(texts(spark, values), 50)
+    assert marked.columns == ["doc_id", "text", "key", "print", "repeated"]
+    got = {r.doc_id: bytes(r.kept) for r in marked.select("doc_id", suffixes.cut_spans(F.col("text"), F.col("repeated")).alias("kept")).collect()}
+    assert got == expected
+    for row in suffixes.without_repeats(texts(spark, values), 50).collect():
+        assert "�" not in row.text
+
+
+def test_neighbours_reach_the_wanted_recall(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(1500)] + [(5000 + i, [1.0] * 8) for i in range(30)]
+    odd = [(9001, None), (9002, [0.0] * 8), (9003, [float("nan")] * 8), (9004, [None] * 8), (None, [1.0] * 8), (9005, [1.0])]
+    frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbours(frame, frame.where("vec_id % 10 = 0"), 5).collect()
+    ids = np.array([i for i, _ in rows])
+    units = np.array([v for _, v in rows])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    hits = 0
+    for query in ids[ids % 10 == 0]:
+        near = np.round(units @ units[ids == query][0], 12)
+        near[ids == query] = -2
+        hits += len(set(ids[np.argsort(-near, kind="stable")[:5]]) & {r.vec_id for r in got if r.query_id == query})
+    assert hits >= 0.9 * 5 * (ids % 10 == 0).sum()
+    assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == 5010] == [5000, 5001, 5002, 5003, 5004]
+
+
+def test_questions_are_found_with_other_numbers_and_names(spark):
+    question = "Yesterday the farmer Anna sold 12 apples and 30 pears to her neighbour, then Anna gave away 12 more plums near the old bridge"
+    consistent = question.replace("Anna", "Marie").replace("12", "45")
+    mixed = "so " + question.replace("12 apples", "45 apples").replace("Anna sold", "Marie sold")
+    values = [None, "", "some " + question + " end", consistent, "the farmer sold apples", " ".join(words(4, 300))]
+    benchmark = spark.createDataFrame([(7, question), (7, question), (8, None), (None, "x"), (9, "short")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r for r in decontamination.contaminated(texts(spark, values), benchmark).collect()}
+    assert set(got) == {(2, 7), (3, 7)}
+    assert got[2, 7].literal_windows > 0 and got[3, 7].literal_windows == 0
+    windows = {r.windows for r in decontamination.contaminated(texts(spark, [mixed]), benchmark).collect()}
+    assert max(windows, default=0) < got[2, 7].windows
+    kept = decontamination.without_leaks(texts(spark, values), benchmark)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 4, 5]
+
+
+def test_classifiers_hold_on_unseen_labels(spark):
+    docs = spark.read.parquet(f"{DATA}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{DATA}/sf0.1/labels.parquet").toPandas().set_index("doc_id")
+    for job, column, least in ((quality.score_quality, "quality", 0.97), (toxicity.score_toxicity, "toxic", 0.95)):
+        scores = job(spark, f"{DATA}/sf0.1").where("held_out").select("doc_id", "score", "predicted").toPandas()
+        seen = scores.join(labels, "doc_id", "inner")
+        assert (seen["predicted"] == seen[column]).mean() >= least
+        assert scores["score"].between(0, 1).all()
+    odd = texts(spark, ODD)
+    model = quality.fit_quality(docs, spark.read.parquet(f"{DATA}/sf0.001/labels.parquet").limit(0))
+    assert {r.quality_score for r in quality.quality_scores(odd, model).collect()} == {0.5}
+
+
+def test_offending_sentences_are_located(spark):
+    # Made-up insults, so that the model has something to learn.
+    values = [f"{' '.join(words(i, 9))}. {'you vile fool' if i % 4 == 0 else 'fine day'}. {' '.join(words(i + 999, 9))}." for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    docs = texts(spark, values)
+    rows = toxicity.toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()
+    for row in rows:
+        found = [values[row.doc_id][s.start : s.end] for s in row.offending]
+        assert found == (["you vile fool"] if row.doc_id % 4 == 0 else [])
+
+
+def test_empty_tables_give_empty_results(spark):
+    docs = texts(spark, ["x"]).limit(0)
+    model = pieces.read_model()
+    assert jaccard.similar_groups(docs).count() == 0
+    assert suffixes.mark_repeats(docs).count() == 0
+    assert pieces.encode_pieces(docs, model).count() == token_counts.token_counts(docs, model).count() == 0
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert nearest.nearest_neighbours(vectors, vectors).count() == 0
