@@ -3,9 +3,9 @@
 Order of steps: Unicode NFKD, drop non-ASCII, upper-case, delete '.', delete the legal forms
 below (anywhere, even inside words, in this order), collapse whitespace and trim.
 Spark has no Unicode normaliser, so the fold table is derived once from ``unicodedata``: each
-character whose NFKD form keeps ASCII characters maps to them (one character via ``translate``,
-several via ``replace``, the latter for the Latin, punctuation, number-form and ligature
-blocks). Everything else non-ASCII is then removed.
+character whose NFKD form keeps ASCII characters maps to them: one character via ``translate``,
+several via a map, which only names holding such a character look up. Everything else non-ASCII is
+then removed.
 """
 
 from __future__ import annotations
@@ -19,38 +19,32 @@ from pyspark.sql import functions as F
 # Legal-form suffixes removed from names, in the order they are removed.
 LEGAL_FORMS = (" SARL", " SAS", " SA", " ET FILS", " EURL")
 
-_EXPANSION_BLOCKS = ((0x0080, 0x2500), (0xFB00, 0xFB50))
-
-
 def _ascii_fold(ch: str) -> str:
     return "".join(c for c in unicodedata.normalize("NFKD", ch) if ord(c) < 128)
 
 
 @lru_cache(maxsize=1)
-def fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    """(matching, replacement, expansions) for the accent fold of the Basic Multilingual Plane."""
-    matching, replacement, expansions = [], [], []
-    for cp in range(0x80, 0x10000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
-        ch = chr(cp)
-        folded = _ascii_fold(ch)
+def fold_tables() -> tuple[str, str, dict[str, str]]:
+    """(matching, replacement, expansions): characters folding to one ASCII character, and to several."""
+    matching, replacement, expansions = [], [], {}
+    for code in (*range(0x80, 0xD800), *range(0xE000, 0x110000)):
+        folded = _ascii_fold(chr(code))
         if len(folded) == 1:
-            matching.append(ch)
+            matching.append(chr(code))
             replacement.append(folded)
-        elif len(folded) > 1 and any(lo <= cp < hi for lo, hi in _EXPANSION_BLOCKS):
-            expansions.append((ch, folded))
-    return "".join(matching), "".join(replacement), tuple(expansions)
+        elif folded:
+            expansions[chr(code)] = folded
+    return "".join(matching), "".join(replacement), expansions
 
 
 def ascii_fold(text: Column) -> Column:
     """NFKD decomposition followed by removal of every non-ASCII character."""
     matching, replacement, expansions = fold_tables()
-    expanded = text
-    for src, dst in expansions:
-        expanded = F.replace(expanded, F.lit(src), F.lit(dst))
-    needs_expansion = text.rlike("[" + "".join(src for src, _ in expansions) + "]")
-    text = F.when(needs_expansion, expanded).otherwise(text)
+    table = F.str_to_map(F.lit("\x02".join(f"{c}\x01{folded}" for c, folded in expansions.items())),
+                         F.lit("\x02"), F.lit("\x01"))
+    expanded = F.array_join(F.transform(F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0)),
+                                        lambda c: F.coalesce(table[c], c)), "")
+    text = F.when(text.rlike("[" + "".join(expansions) + "]"), expanded).otherwise(text)
     text = F.translate(text, matching, replacement)
     return F.regexp_replace(text, r"[^\x00-\x7F]", "")
 

@@ -59,13 +59,13 @@ def fixed1(value: Column) -> Column:
     return F.format_string("%.1f", value)
 
 
-# Text of a schema-change notification; a missing or empty field reads "inconnu".
-SCHEMA_CHANGE_TEMPLATE = "📐 Changement de schema dbt detecte — modele: %s, type: %s (%s)"
+# Text of a schema-change notification; a missing or empty field reads "unknown".
+SCHEMA_CHANGE_TEMPLATE = "Schema of %s: column %s (snapshot of %s)"
 
 
 def schema_change_message(model: Column, change_type: Column, at: Column) -> Column:
     """Notification text for a schema change of a model."""
     def known(c: Column) -> Column:
-        return F.when(c.isNotNull() & (c != ""), c).otherwise(F.lit("inconnu"))
+        return F.when(c.isNotNull() & (c != ""), c).otherwise(F.lit("unknown"))
     return F.format_string(SCHEMA_CHANGE_TEMPLATE, known(model), known(change_type),
                            F.date_format(at, "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"))

@@ -12,9 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pilotage.session import output_root
+
 _BUCKET = "_range_bucket"
 
 
+def _fixed(ranged: DataFrame) -> DataFrame:
+    """Checkpoint range-partitioned rows, so that every later use sees the same ranges.
+
+    Range bounds come from a sample of each plan; two uses with different columns would sample, and
+    so cut, differently.
+    """
+    context = ranged.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{output_root(ranged.sparkSession)}/checkpoints")
+    return ranged.checkpoint()
+
+
 def _buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return buckets
@@ -23,7 +37,7 @@ def _buckets(df: DataFrame, buckets: int | None) -> int:
 
 def _ranged(df: DataFrame, order: Sequence[str | Column], buckets: int | None, prefix: Sequence[str] = ()) -> DataFrame:
     cols = [F.col(c) if isinstance(c, str) else c for c in (*prefix, *order)]
-    return df.repartitionByRange(_buckets(df, buckets), *cols).withColumn(_BUCKET, F.spark_partition_id())
+    return _fixed(df.repartitionByRange(_buckets(df, buckets), *cols).withColumn(_BUCKET, F.spark_partition_id()))
 
 
 def global_row_number(df: DataFrame, order: Sequence[str], name: str = "row_number",
@@ -36,9 +50,10 @@ def global_row_number(df: DataFrame, order: Sequence[str], name: str = "row_numb
     the ranges (one row per range) give each range's offset.
     """
     cols = [F.col(c) for c in order]
-    ranged = (df.repartitionByRange(_buckets(df, buckets), *cols).sortWithinPartitions(*cols)
-                .withColumn(_BUCKET, F.spark_partition_id())
-                .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col(_BUCKET).cast("long"), 33) + 1))
+    ranged = _fixed(df.repartitionByRange(_buckets(df, buckets), *cols).sortWithinPartitions(*cols)
+                      .withColumn(_BUCKET, F.spark_partition_id())
+                      .withColumn("_local", F.monotonically_increasing_id()
+                                  - F.shiftleft(F.col(_BUCKET).cast("long"), 33) + 1))
     sizes = ranged.groupBy(_BUCKET).agg(F.max("_local").alias("_size"))
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_BUCKET, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))

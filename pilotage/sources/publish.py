@@ -10,8 +10,13 @@ from pyspark.sql.types import StructType
 
 
 def materialize(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Full refresh of a Parquet table, then the table read back (which also cuts the lineage)."""
-    writer = df.write.mode("overwrite")
+    """Write a new version of a Parquet table and read it back (which also cuts the lineage).
+
+    Every run writes a folder of its own under ``path``, so frames over earlier versions stay valid
+    whatever runs later, and a failed run leaves nothing half replaced.
+    """
+    path = f"{path}/version-{uuid.uuid4().hex}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)

@@ -22,13 +22,13 @@ from pilotage.sources.schemas import RAW_SCHEMAS
 from pilotage.sources.tables import table_path
 
 
-def _source(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
+def _source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log as a file stream: its folder of Parquet files, or the single file of that name."""
     path = table_path(data_dir, "app_log")
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     is_folder = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
-    reader = spark.readStream.schema(RAW_SCHEMAS["app_log"]).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(RAW_SCHEMAS["app_log"])
     if is_folder:
         return reader.parquet(path)
     return reader.option("pathGlobFilter", "app_log.parquet").parquet(data_dir)

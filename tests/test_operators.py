@@ -176,7 +176,7 @@ def test_date_dimension_spans_five_years(spark):
 
 
 @pytest.mark.parametrize("raw,expected", [("Lefèvre S.A.R.L.", "LEFEVRE"), ("Petit et Fils", "PETIT"),
-                                          ("Martin Sanchez", "MARTINNCHEZ"), ("Cœur", "CUR"), ("  Ã‰ric   SAS ", "ARIC"),
+                                          ("Martin Sanchez", "MARTINNCHEZ"), ("Cœur", "CUR"), ("㎏ Nord", "KG NORD"), ("𝐀bc", "ABC"), ("  Ã‰ric   SAS ", "ARIC"),
                                           (None, None)])
 def test_normalize_name(spark, raw, expected):
     df = spark.createDataFrame([(raw,)], "name string")

@@ -7,7 +7,7 @@ import pytest
 from support import sf_dir
 
 from pilotage.plans.context import Warehouse
-from pilotage.plans import analytics
+from pilotage.plans import analytics, legacy, warehouse
 
 
 def plan_text(df) -> str:
@@ -27,7 +27,8 @@ def test_no_cartesian_product_or_python(spark, name):
 def test_drift_split_numbers_rows_by_range(spark):
     df = analytics.drift_split(spark, sf_dir("sf0.01"))
     plan = plan_text(df)
-    assert "rangepartitioning" in plan
+    # The rows are numbered in ranges that were fixed before, so both uses read the same ones.
+    assert "Scan ExistingRDD" in plan and "_range_bucket" in plan
     for w in [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]:
         assert "_range_bucket" in w.split("windowspecdefinition(")[1].split(",")[0], w
 
@@ -47,3 +48,12 @@ def test_python_only_in_the_forecast_fit(spark):
     from pilotage.operators import forecast
     plan = plan_text(forecast.holt_forecast(analytics.series(wh)))
     assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+
+
+def test_results_stay_valid_when_other_jobs_write_the_same_tables(spark):
+    marts = warehouse.build_finance_marts(spark, sf_dir("sf0.001"))
+    sales = warehouse.conformed_sales(spark, sf_dir("sf0.001"))
+    lines = legacy.clean_erp_lines(spark, sf_dir("sf0.001"))
+    counts = {r.table_name: r.nb_lignes for r in marts.collect()}
+    assert counts["dim_date"] == 1826
+    assert counts["fct_ventes_reel"] > 0 and sales.count() > 0 and lines.count() > 0

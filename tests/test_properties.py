@@ -101,3 +101,11 @@ def test_legal_form_after_a_tab_survives_the_first_pass(spark):
     """Legal forms are removed before whitespace is collapsed, so one behind a tab stays."""
     df = spark.createDataFrame([("ÉLÉGANCE\tSARL",)], "name string")
     assert df.select(normalize_name(F.col("name")).alias("n")).first().n == "ELEGANCE SARL"
+
+
+def test_global_row_number_is_gapless_when_columns_are_pruned(spark):
+    df = spark.range(400_000).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 20).alias("extra"))
+    numbered = global_row_number(df.repartition(9), ["k"], buckets=16).select("row_number")
+    got = numbered.agg(F.countDistinct("row_number").alias("n"), F.min("row_number").alias("a"),
+                       F.max("row_number").alias("b")).first()
+    assert (got.n, got.a, got.b) == (400_000, 1, 400_000)
