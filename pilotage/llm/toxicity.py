@@ -19,7 +19,7 @@ from pilotage.llm.words import LOWER, PUNCTUATED, Texts, Words, as_texts, find_w
 
 BUCKETS = 1 << 20
 # Labelled documents that a model is fitted on, at most, with their whole texts.
-SAMPLE = 6000
+SAMPLE = 5000
 # A word counts as itself and as its beginnings of so many bytes, which inflected forms share.
 STEMS = (4, 5, 6)
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
@@ -47,9 +47,11 @@ def sentences(texts: Texts) -> tuple[np.ndarray, np.ndarray, Words]:
 
 def telling(buckets: np.ndarray, document: np.ndarray, labels: np.ndarray, least: float = 2.5) -> np.ndarray:
     """The buckets found in toxic documents more often than chance explains, by `least` standard deviations."""
-    pairs = np.unique(np.repeat(document, buckets.shape[1]) * (BUCKETS + 1) + buckets.ravel())
-    bucket, toxic = pairs % (BUCKETS + 1), labels[pairs // (BUCKETS + 1)]
-    seen, hits = np.bincount(bucket, minlength=BUCKETS), np.bincount(bucket, weights=toxic, minlength=BUCKETS)
+    seen, hits = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for column in buckets.T:
+        pairs = np.unique(document * BUCKETS + column)
+        seen += np.bincount(pairs % BUCKETS, minlength=BUCKETS)
+        hits += np.bincount(pairs % BUCKETS, weights=labels[pairs // BUCKETS], minlength=BUCKETS)
     rate = labels.mean()
     surplus = (hits - seen * rate) / np.sqrt(np.maximum(seen * rate * (1 - rate), 1e-9))
     surplus[BUCKETS - 1] = 0
