@@ -24,7 +24,7 @@ from pilotage.llm.components import checkpointed, connected_components, small_si
 from pilotage.llm.words import LOWER, Texts, find_words, hash_runs, hash_words, mix, parts
 
 # Shingles whose signatures meet in one task, and sets that are compared in one tile.
-BUCKET_SHINGLES, TILE = 2_000_000, 512
+BUCKET_SHINGLES, TILE = 1_000_000, 512
 # Parts of a partition.
 PARTS = 3
 # Slots in which shingles are counted, and the strips that are summed apart: a fixed size, whatever the input.

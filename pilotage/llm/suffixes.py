@@ -27,7 +27,7 @@ from pilotage.llm.words import BASE, Texts, as_texts, mix
 
 SPANS = StructField("repeated", ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())])))
 # Text of a block, grams that meet in one task, bytes of a gram, and documents that splitters are taken from.
-BLOCK_BYTES, BUCKET_GRAMS, GRAM, SAMPLE = 8_000_000, 1_000_000, 20, 500
+BLOCK_BYTES, BUCKET_GRAMS, GRAM, SAMPLE = 4_000_000, 500_000, 20, 500
 LAST = np.iinfo(np.int64).max
 # Bytes that are worked on at a time.
 STRETCH = 1 << 18
