@@ -6,8 +6,7 @@ import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pilotage.functions.money import share_rounded
@@ -23,7 +22,10 @@ log = logging.getLogger(__name__)
 
 
 def _validated(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    return Warehouse(spark, data_dir).validated(feed)
+    """Land the feed as a new run and return all its rows with their verdict."""
+    wh = Warehouse(spark, data_dir)
+    land_feed(wh, feed, bronze.run_stamp())
+    return wh.validated(feed)
 
 
 def validate_customer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,24 +86,18 @@ def hash_centre_managers(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_feed(wh: Warehouse, feed: str, run_ts: str) -> tuple[int, int]:
     """Validate one feed, write its accepted rows to bronze and its rejects to the dead letter.
 
-    The validated rows are persisted for the three passes (count, bronze, rejects); an empty side
-    writes nothing. Returns (accepted, rejected).
+    Rows are counted while they are written, and the counts are stored as the run's record, also
+    when nothing was accepted. Returns (accepted, rejected).
     """
-    spec = FEEDS[feed]
-    validated = wh.validated(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = validated.agg(F.count_if(F.size(C.ERRORS) == 0).alias("a"),
-                               F.count_if(F.size(C.ERRORS) > 0).alias("r")).first()
-        n_acc, n_rej = int(counts["a"]), int(counts["r"])
-        if n_acc:
-            bronze.write_run(C.accepted(validated), wh.root, "bronze", spec.flow, run_ts)
-        if n_rej:
-            bronze.write_run(C.rejected(validated).drop(C.ERRORS), wh.root, "rejects", spec.flow, run_ts)
-        if not n_acc:
-            log.warning("flow %s: no accepted rows in run %s, nothing landed in bronze", spec.flow, run_ts)
-        return n_acc, n_rej
-    finally:
-        validated.unpersist()
+    flow, validated = FEEDS[feed].flow, wh.validated(feed)
+    sides = {"bronze": C.accepted(validated), "rejects": C.rejected(validated).drop(C.ERRORS)}
+    counts = {}
+    for zone, rows in sides.items():
+        seen = Observation()
+        bronze.write_run(rows.observe(seen, F.count(F.lit(1)).alias("rows")), wh.root, zone, flow, run_ts)
+        counts[zone] = int(seen.get.get("rows", 0))
+    bronze.record_run(wh.spark, wh.root, flow, run_ts, counts["bronze"], counts["rejects"])
+    return counts["bronze"], counts["rejects"]
 
 
 def ingest_feeds(spark: SparkSession, data_dir: str, run_ts: str | None = None,

@@ -42,6 +42,13 @@ def write_run(df: DataFrame, root: str, zone: str, flow: str, run_ts: str) -> st
     return path
 
 
+def record_run(spark: SparkSession, root: str, flow: str, run_ts: str, accepted: int, rejected: int) -> None:
+    """Store the row counts of a run under ``<root>/runs/<flow>/<run_ts>/``, empty runs included."""
+    record = spark.createDataFrame([(flow, run_ts, accepted, rejected)],
+                                   "flow string, run_ts string, accepted long, rejected long")
+    record.write.mode("overwrite").json(run_path(root, "runs", flow, run_ts))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -49,7 +56,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def list_runs(spark: SparkSession, root: str, flow: str, zone: str = "bronze") -> list[str]:
-    """Run stamps of a flow that hold data files, oldest first (listing is metadata only)."""
+    """Completed runs of a flow that hold rows, oldest first (listing is metadata only)."""
     fs, base = _fs(spark, f"{root}/{zone}/{flow}")
     if not fs.exists(base):
         return []
@@ -57,9 +64,8 @@ def list_runs(spark: SparkSession, root: str, flow: str, zone: str = "bronze") -
     for status in fs.listStatus(base):
         if not status.isDirectory():
             continue
-        files = [s for s in fs.listStatus(status.getPath()) if s.getPath().getName().startswith("part-")
-                 and s.getLen() > 0]
-        if files:
+        sizes = {s.getPath().getName(): s.getLen() for s in fs.listStatus(status.getPath())}
+        if "_SUCCESS" in sizes and any(size for name, size in sizes.items() if name.startswith("part-")):
             runs.append(status.getPath().getName())
     return sorted(runs)
 
