@@ -110,7 +110,9 @@ def holt_forecast(series: DataFrame, horizon: int = 3, generated_at: dt.datetime
     """Forecast ``horizon`` months after each eligible series' last month, rounded to cents, not clamped."""
     stamp = generated_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     eligible = series.filter(F.col("eligible")).select("centre_cout_id", "compte_id", "serie")
-    fitted = eligible.mapInPandas(_forecast_batches(horizon), FORECAST_SCHEMA)
+    # A series is small in bytes but long in work: an explicit number keeps the fits from being merged into one task.
+    tasks = series.sparkSession.sparkContext.defaultParallelism
+    fitted = eligible.repartition(tasks, "centre_cout_id", "compte_id").mapInPandas(_forecast_batches(horizon), FORECAST_SCHEMA)
     return fitted.select(
         "periode", "centre_cout_id", "compte_id",
         F.round(F.col("prevision").cast("decimal(38,10)"), 2).cast(MONEY).alias("montant_reel_prevu"),
