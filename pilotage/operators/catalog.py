@@ -7,11 +7,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from pilotage.functions.parsing import schema_change_message
+from pilotage.sources.publish import materialize
 
 CATALOG_SCHEMA = StructType([
     StructField("system", StringType(), False), StructField("table", StringType(), False),
@@ -48,34 +49,34 @@ def infer_foreign_keys(columns: DataFrame) -> DataFrame:
     return best.select("src_table", "src_column", "dst_table", F.lit("id").alias("dst_column"))
 
 
-def lineage_closure(edges: DataFrame, table: str, column: str | None = None, direction: str = "upstream") -> DataFrame:
+def lineage_closure(edges: DataFrame, path: str, table: str, column: str | None = None,
+                    direction: str = "upstream") -> DataFrame:
     """Every node reachable from (table[, column]) upstream (its sources) or downstream (its impact).
 
-    Runs as a recursive query bounded at depth 64, so cycles terminate; each node is reported once
-    with its shortest depth.
+    The search goes one step at a time from the nodes found last, so cycles end it and each node is
+    reported once, with its shortest depth. Steps are written under ``path``. A start on a cycle
+    reaches itself.
     """
-    spark = edges.sparkSession
-    col_level = column is not None
-    src, dst = ("dst", "src") if direction == "upstream" else ("src", "dst")
-    view = f"_lineage_edges_{abs(hash((table, column, direction)))}"
-    nodes = edges.select(
-        F.col(f"{src}_table").alias("from_table"),
-        (F.col(f"{src}_column") if col_level else F.lit("")).alias("from_column"),
-        F.col(f"{dst}_table").alias("to_table"),
-        (F.col(f"{dst}_column") if col_level else F.lit("")).alias("to_column")).distinct()
-    nodes.createOrReplaceTempView(view)
-    start_col = column if col_level else ""
-    result = spark.sql(f"""
-        WITH RECURSIVE reach(table_name, column_name, depth) AS (
-            SELECT to_table, to_column, 1 FROM {view}
-            WHERE from_table = :t AND from_column = :c
-            UNION ALL
-            SELECT e.to_table, e.to_column, r.depth + 1
-            FROM reach r JOIN {view} e ON e.from_table = r.table_name AND e.from_column = r.column_name
-            WHERE r.depth < 64)
-        SELECT table_name, NULLIF(column_name, '') AS column_name, MIN(depth) AS depth
-        FROM reach GROUP BY table_name, column_name""", args={"t": table, "c": start_col})
-    return result.withColumn("direction", F.lit(direction))
+    near, far = ("dst", "src") if direction == "upstream" else ("src", "dst")
+    node = ["table_name", "column_name"]
+
+    def end(side: str) -> list[Column]:
+        return [F.col(f"{side}_table"), F.lit("") if column is None else F.col(f"{side}_column")]
+
+    steps = edges.select(*[c.alias(f"from_{n}") for c, n in zip(end(near), node)],
+                         *[c.alias(n) for c, n in zip(end(far), node)]).distinct()
+    steps = materialize(steps, path)
+    start = (F.col("from_table_name") == table) & (F.col("from_column_name") == (column or ""))
+    found = reached = materialize(steps.where(start).select(*node, F.lit(1).alias("depth")), path)
+    depth = 1
+    while not found.isEmpty():
+        depth += 1
+        last = found.select(*[F.col(n).alias(f"from_{n}") for n in node])
+        following = steps.join(last, last.columns).select(*node).distinct()
+        found = materialize(following.join(reached, node, "left_anti").withColumn("depth", F.lit(depth)), path)
+        reached = reached.unionByName(found)
+    return reached.select("table_name", F.nullif("column_name", F.lit("")).alias("column_name"), "depth",
+                          F.lit(direction).alias("direction"))
 
 
 SNAPSHOT_SCHEMA = StructType([StructField("snapshot_ts", TimestampType(), False), *CATALOG_SCHEMA.fields])

@@ -6,11 +6,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pilotage.functions.money import MONEY, ratio_to_decimal, ratio_to_double, unscaled
 from pilotage.functions.parsing import iso_date, month_start
+from pilotage.sources.publish import materialize
 
 KEYS = ("periode", "centre_cout_id", "compte_id")
 VARIANCE_COLUMNS = ("periode", "centre_cout_id", "compte_id", "montant_reel", "montant_budget", "ecart", "ecart_pct")
@@ -49,10 +50,39 @@ def budget_variance(actuals: DataFrame, budget: DataFrame, version: int | None =
 
 
 def latest_budget(budget: DataFrame) -> DataFrame:
-    """One budget row per (month, centre, account): the one of the highest version."""
-    latest = F.max_by(F.struct("budget_id", "montant_budget", "version_id"), "version_id")
-    return (budget.groupBy(*KEYS).agg(latest.alias("b"))
-                  .select(*KEYS, "b.budget_id", "b.version_id", "b.montant_budget"))
+    """One budget row per (month, centre, account): the total of its highest version."""
+    totals = budget.groupBy(*KEYS, "version_id").agg(F.sum("montant_budget").cast(MONEY).alias("montant_budget"))
+    latest = F.max_by(F.struct("version_id", "montant_budget"), "version_id")
+    return totals.groupBy(*KEYS).agg(latest.alias("b")).select(*KEYS, "b.version_id", "b.montant_budget")
+
+
+def _month_keys(month: str) -> list[Column]:
+    return [F.trunc(month, "month").alias("periode"), F.col("centre_cout_id"), F.col("compte_id")]
+
+
+def _latest_total(lines: DataFrame, month: str, revision: list[str], amount: str) -> DataFrame:
+    """Total of ``amount`` per month, centre and account over its latest revision; null revisions rank lowest."""
+    totals = lines.groupBy(*_month_keys(month), *revision).agg(F.sum(amount).cast(MONEY).alias(amount))
+    return totals.groupBy(*KEYS).agg(F.max_by(amount, F.struct(*revision)).alias(amount))
+
+
+def actual_budget_forecast(actuals: DataFrame, budget: DataFrame, versions: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Actual, latest budget and latest forecast of each month, centre and account that any of them has.
+
+    A side without rows is null, and so is a variance with a null part. Null keys equal each other.
+    The latest budget version is the one validated last.
+    """
+    dated = budget.join(versions.select("version_id", "date_validation"), "version_id", "left")
+    amounts = ["montant_reel", "montant_budget", "montant_forecast"]
+    sides = [actuals.select(*KEYS, "montant_reel"),
+             _latest_total(dated, "periode", ["date_validation", "version_id"], "montant_budget"),
+             _latest_total(forecast, "periode_cible", ["date_revision"], "montant_forecast")]
+    # Each side has one row a key, so a union and one grouping join them, null keys included.
+    rows = sides[0].unionByName(sides[1], allowMissingColumns=True).unionByName(sides[2], allowMissingColumns=True)
+    joined = rows.groupBy(*KEYS).agg(*[F.max(a).alias(a) for a in amounts])
+    gaps = [(F.col("montant_reel") - F.col(f"montant_{side}")).cast(MONEY).alias(f"ecart_{side}")
+            for side in ("budget", "forecast")]
+    return joined.select(*KEYS, *amounts, *gaps)
 
 
 def cost_allocation(sales: DataFrame, pool_centre: int = 0) -> DataFrame:
@@ -133,3 +163,34 @@ def budget_alerts(variance: DataFrame, centres: DataFrame, accounts: DataFrame,
     return (labelled.select("periode", "centre", "compte", "montant_reel", "montant_budget", "ecart", "ecart_pct",
                             message.alias("message"))
                     .orderBy(F.abs(F.col("ecart_pct")).desc(), F.col("periode").asc_nulls_last(), "centre", "compte"))
+
+
+def covered_centres(centres: DataFrame, path: str) -> DataFrame:
+    """Pairs (centre, covered): each centre with itself and all centres below it, once each.
+
+    Every round goes up one level from the pairs found last, so cycles end it. Rounds are written
+    under ``path``. Parents that are no centre are ignored.
+    """
+    known = centres.select("centre_cout_id").distinct()
+    parents = (centres.select(F.col("centre_cout_id").alias("centre"), F.col("centre_parent_id").alias("parent"))
+                      .join(known, F.col("parent") == F.col("centre_cout_id"), "left_semi").distinct())
+    found = covered = known.select(F.col("centre_cout_id").alias("centre"), F.col("centre_cout_id").alias("covered"))
+    while not found.isEmpty():
+        above = found.join(parents, "centre").select(F.col("parent").alias("centre"), "covered").distinct()
+        found = materialize(above.join(covered, ["centre", "covered"], "left_anti"), path)
+        covered = covered.unionByName(found)
+    return covered
+
+
+def variance_by_hierarchy(figures: DataFrame, centres: DataFrame, covered: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Actual, budget and forecast of each centre with all below it, per month and account nature."""
+    amounts = ["montant_reel", "montant_budget", "montant_forecast"]
+    totals = [F.sum(a).cast(MONEY).alias(a) for a in amounts]
+    # One row per centre, month and nature before the tree repeats them for every centre above.
+    own = (figures.join(accounts.select("compte_id", "nature"), "compte_id", "left")
+                  .groupBy(F.col("centre_cout_id").alias("covered"), "periode", "nature").agg(*totals))
+    rolled = (own.join(covered, "covered").groupBy(F.col("centre").alias("centre_cout_id"), "periode", "nature")
+                 .agg(F.count(F.lit(1)).alias("nb_centres"), *totals))
+    gap = (F.col("montant_reel") - F.col("montant_budget")).cast(MONEY).alias("ecart")
+    return rolled.join(centres.select("centre_cout_id", "libelle"), "centre_cout_id").select(
+        "centre_cout_id", "libelle", "periode", "nature", "nb_centres", *amounts, gap)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pilotage.functions.parsing import month_start
-from pilotage.operators import drift, forecast
-from pilotage.plans.context import AS_OF, Warehouse, with_warehouse
+from pilotage.operators import behaviour, drift, forecast
+from pilotage.plans.context import AS_OF, PRODUCT_ERRORS_SQL, Warehouse, with_warehouse
+from pilotage.plans.ingest import STAGE_EVENTS_SQL
 from pilotage.sources.publish import materialize
 
 log = logging.getLogger(__name__)
@@ -90,6 +91,12 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
         tagged.unpersist()
 
 
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many viewed products went on to cart, purchase attempt and purchase, per month and family."""
+    wh = Warehouse(spark, data_dir)
+    return behaviour.purchase_funnel(wh.events, wh.accepted("product"))
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct buying customers per month (HyperLogLog++), exact sale counts."""
     sales = Warehouse(spark, data_dir).crm_sales
@@ -104,3 +111,19 @@ DRIFT_SPLIT_SQL = with_warehouse("""
 SELECT vente_id, CASE WHEN row_number() OVER (ORDER BY date_vente, vente_id) <= (count(*) OVER ()) // 2
                       THEN 'reference' ELSE 'courant' END AS moitie
 FROM stg_sale""")
+
+PURCHASE_FUNNEL_SQL = f"""WITH e AS ({STAGE_EVENTS_SQL}),
+v AS (SELECT client_id, produit_id, min(event_ts) AS t FROM e
+      WHERE event_type = 'view_product' AND produit_id IS NOT NULL GROUP BY ALL HAVING t IS NOT NULL),
+c AS (SELECT client_id, produit_id, min(event_ts) AS t FROM e JOIN v USING (client_id, produit_id)
+      WHERE event_type = 'add_to_cart' AND event_ts > v.t GROUP BY ALL),
+a AS (SELECT client_id, produit_id, min(event_ts) AS t FROM e JOIN c USING (client_id, produit_id)
+      WHERE event_type = 'purchase_attempt' AND event_ts > c.t GROUP BY ALL),
+s AS (SELECT client_id, produit_id, min(event_ts) AS t FROM e JOIN a USING (client_id, produit_id)
+      WHERE event_type = 'purchase_success' AND event_ts > a.t GROUP BY ALL)
+SELECT date_trunc('month', v.t)::DATE AS mois, famille, count(*) AS nb_vues, count(c.t) AS nb_paniers,
+       count(a.t) AS nb_tentatives, count(s.t) AS nb_achats,
+       CAST(((20000 * count(s.t) + count(*)) // (2 * count(*))) / 10000 AS DECIMAL(10,4)) AS taux_achat
+FROM v LEFT JOIN c USING (client_id, produit_id) LEFT JOIN a USING (client_id, produit_id)
+LEFT JOIN s USING (client_id, produit_id)
+LEFT JOIN (SELECT * FROM crm_product WHERE len({PRODUCT_ERRORS_SQL}) = 0) p USING (produit_id) GROUP BY ALL"""

@@ -9,78 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pilotage.operators import catalog
 from pilotage.plans.context import Warehouse
 from pilotage.sources.schemas import RAW_TABLES
+from pilotage.sources.tables import table_path
 
-# Column lineage of the warehouse tables built by this library: (source table, source column,
-# target table, target column). Staging tables read the raw feeds; marts read staging.
-WAREHOUSE_EDGES = (
-    ("crm_sale", "vente_id", "stg_crm__fact_ventes_reel", "vente_id"),
-    ("crm_sale", "date", "stg_crm__fact_ventes_reel", "date_vente"),
-    ("crm_sale", "centre_cout_id", "stg_crm__fact_ventes_reel", "centre_cout_id"),
-    ("crm_sale", "compte_id", "stg_crm__fact_ventes_reel", "compte_id"),
-    ("crm_sale", "montant_reel", "stg_crm__fact_ventes_reel", "montant_reel"),
-    ("erp_export_line", "numpce", "fact_ventes_erp_migre", "numpce"),
-    ("erp_export_line", "dtpce", "fact_ventes_erp_migre", "date_piece"),
-    ("erp_export_line", "cdcc", "fact_ventes_erp_migre", "centre_cout_libelle"),
-    ("erp_export_line", "mtht", "fact_ventes_erp_migre", "montant_ht"),
-    ("erp_export_line", "cdcli", "fact_ventes_erp_migre", "client_crm_id_propose"),
-    ("legacy_customer", "siret", "client_reconciliation", "client_crm_id_propose"),
-    ("legacy_customer", "rscli", "client_reconciliation", "client_crm_id_propose"),
-    ("crm_customer", "siret", "client_reconciliation", "client_crm_id_propose"),
-    ("crm_customer", "libelle", "client_reconciliation", "client_crm_id_propose"),
-    ("client_reconciliation", "client_crm_id_propose", "fact_ventes_erp_migre", "client_crm_id_propose"),
-    ("cost_centre", "centre_cout_id", "dim_centre_cout", "centre_cout_id"),
-    ("cost_centre", "libelle", "dim_centre_cout", "libelle"),
-    ("cost_centre", "responsable", "dim_centre_cout", "responsable"),
-    ("gl_account", "compte_id", "dim_compte", "compte_id"),
-    ("stg_crm__fact_ventes_reel", "date_vente", "fct_ventes_reel", "date_vente"),
-    ("stg_crm__fact_ventes_reel", "centre_cout_id", "fct_ventes_reel", "centre_cout_id"),
-    ("stg_crm__fact_ventes_reel", "compte_id", "fct_ventes_reel", "compte_id"),
-    ("stg_crm__fact_ventes_reel", "montant_reel", "fct_ventes_reel", "montant_reel"),
-    ("fact_ventes_erp_migre", "date_piece", "fct_ventes_reel", "date_vente"),
-    ("fact_ventes_erp_migre", "centre_cout_libelle", "fct_ventes_reel", "centre_cout_id"),
-    ("fact_ventes_erp_migre", "montant_ht", "fct_ventes_reel", "montant_reel"),
-    ("dim_centre_cout", "libelle", "fct_ventes_reel", "centre_cout_id"),
-    ("dim_compte", "libelle", "fct_ventes_reel", "compte_id"),
-    ("budget_line", "periode", "stg_finance__fact_budget", "periode"),
-    ("budget_line", "centre_cout_id", "stg_finance__fact_budget", "centre_cout_id"),
-    ("budget_line", "compte_id", "stg_finance__fact_budget", "compte_id"),
-    ("budget_line", "montant_budget", "stg_finance__fact_budget", "montant_budget"),
-    ("fct_ventes_reel", "date_vente", "fct_ecarts_reel_budget", "periode"),
-    ("fct_ventes_reel", "centre_cout_id", "fct_ecarts_reel_budget", "centre_cout_id"),
-    ("fct_ventes_reel", "compte_id", "fct_ecarts_reel_budget", "compte_id"),
-    ("fct_ventes_reel", "montant_reel", "fct_ecarts_reel_budget", "montant_reel"),
-    ("stg_finance__fact_budget", "periode", "fct_ecarts_reel_budget", "periode"),
-    ("stg_finance__fact_budget", "centre_cout_id", "fct_ecarts_reel_budget", "centre_cout_id"),
-    ("stg_finance__fact_budget", "compte_id", "fct_ecarts_reel_budget", "compte_id"),
-    ("stg_finance__fact_budget", "montant_budget", "fct_ecarts_reel_budget", "montant_budget"),
-    ("fct_ecarts_reel_budget", "montant_reel", "fct_ecarts_reel_budget", "ecart"),
-    ("fct_ecarts_reel_budget", "montant_budget", "fct_ecarts_reel_budget", "ecart"),
-    ("fct_ecarts_reel_budget", "ecart", "fct_ecarts_reel_budget", "ecart_pct"),
-    ("fct_ventes_reel", "centre_cout_id", "fct_allocation_couts", "centre_cout_id"),
-    ("fct_ventes_reel", "montant_reel", "fct_allocation_couts", "ca_propre"),
-    ("fct_allocation_couts", "ca_propre", "fct_allocation_couts", "montant_alloue"),
-    ("fct_ecarts_reel_budget", "montant_reel", "ml_forecast_reel", "montant_reel_prevu"),
-)
 
+def stored(wh: Warehouse, name: str) -> DataFrame:
+    """A raw feed under the schema of its own files."""
+    return wh.spark.read.parquet(table_path(wh.data_dir, name))
 
-def raw_catalog(wh: Warehouse) -> DataFrame:
-    """Catalog of the raw feeds (system ``raw``), one row per column."""
-    return catalog.catalog_of(wh.spark, {name: wh.raw(name) for name in RAW_TABLES})
-
-
-def warehouse_catalog(wh: Warehouse) -> DataFrame:
-    """Catalog of the warehouse frames (system ``warehouse``)."""
-    tables = {"stg_crm__fact_ventes_reel": wh.crm_sales, "stg_finance__fact_budget": wh.budget,
-              "stg_finance__fact_forecast": wh.forecast, "stg_logs__app_events": wh.events,
-              "dim_centre_cout": wh.centres, "fct_ventes_reel": wh.conformed_sales,
-              "fact_ventes_erp_migre": wh.migrated_lines, "fct_ecarts_reel_budget": wh.variance,
-              "fct_allocation_couts": wh.allocation}
-    return catalog.catalog_of(wh.spark, tables, system="warehouse")
 
-
-def lineage_edges(spark: SparkSession) -> DataFrame:
-    """Column lineage edges of the warehouse as a frame."""
-    return spark.createDataFrame(list(WAREHOUSE_EDGES), "src_table string, src_column string, dst_table string, dst_column string")
+def raw_catalog(wh: Warehouse) -> DataFrame:
+    """Catalog of the raw feeds (system ``raw``), one row per column that their files have."""
+    return catalog.catalog_of(wh.spark, {name: stored(wh, name) for name in RAW_TABLES})
 
 
 def tag_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +32,12 @@ def infer_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.infer_foreign_keys(raw_catalog(Warehouse(spark, data_dir)))
 
 
-def lineage_closure(spark: SparkSession, data_dir: str, table: str = "fct_ecarts_reel_budget",
-                    column: str | None = "ecart", direction: str = "upstream") -> DataFrame:
-    """Upstream sources (or downstream impact) of a warehouse table or column."""
-    return catalog.lineage_closure(lineage_edges(spark), table, column, direction)
+def lineage_closure(spark: SparkSession, data_dir: str, table: str = "commun.calendrier",
+                    column: str | None = "jour", direction: str = "downstream") -> DataFrame:
+    """All that a table or column feeds (or, upstream, comes from); by default what the shared calendar's day touches."""
+    edges = spark.read.parquet(table_path(data_dir, "lineage_edge"))
+    path = Warehouse(spark, data_dir).mart_path("lineage_closure")
+    return catalog.lineage_closure(edges, path, table, column, direction)
 
 
 STAGED_AS = {"crm_sale": "stg_crm__fact_ventes_reel", "budget_line": "stg_finance__fact_budget",
@@ -112,7 +53,7 @@ def schema_snapshot_diff(spark: SparkSession, data_dir: str,
     the same feeds once staged as the ``after`` snapshot (each stored once per stamp), then diffed.
     """
     wh = Warehouse(spark, data_dir)
-    received = catalog.catalog_of(spark, {name: wh.raw(name) for name in STAGED_AS})
+    received = catalog.catalog_of(spark, {name: stored(wh, name) for name in STAGED_AS})
     staged_frames = {"crm_sale": wh.crm_sales, "budget_line": wh.budget, "forecast_line": wh.forecast,
                      "app_log": wh.events}
     staged = catalog.catalog_of(spark, staged_frames)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from pilotage.operators import contracts as C
 from pilotage.operators import quality
 from pilotage.plans.context import Warehouse, with_warehouse
 
+log = logging.getLogger(__name__)
+
 KEY_TESTS = (
     ("crm_customer", "customer", "client_id"),
     ("crm_product", "product", "produit_id"),
@@ -95,60 +100,48 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _result(test: str, target: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """(test_name, target, failures, ran) of one test; a test whose inputs cannot be planned did not run."""
-    spark = SparkSession.getActiveSession()
-    try:
-        failures = build()
-        return failures.agg(F.coalesce(F.sum("nb"), F.lit(0)).cast("long").alias("failures")).select(
-            F.lit(test).alias("test_name"), F.lit(target).alias("target"), "failures", F.lit(True).alias("ran"))
-    except AnalysisException:
-        return spark.createDataFrame([(test, target, None, False)],
-                                     "test_name string, target string, failures long, ran boolean")
+Test = tuple[str, str]
 
 
-INVARIANT_RULES = ("invalid_without_reason", "negative_net_amount", "message_mismatch")
+def _run_tests(tests: dict[str, Test], failures: Callable[[], DataFrame]) -> list[tuple[str, str, int | None, bool]]:
+    """(test_name, target, failures, ran) of tests that share one pass, which yields (key, nb) rows.
 
-
-def _invariant_results(wh: Warehouse) -> DataFrame:
-    """(test_name, target, failures, ran) per row rule, counted from one pass over the failures."""
-    rules = SparkSession.getActiveSession().createDataFrame([(r,) for r in INVARIANT_RULES], "rule string")
-    try:
-        failures = invariant_failures(wh).groupBy("rule").agg(F.count(F.lit(1)).alias("n"))
-    except AnalysisException:
-        return rules.select(F.lit("row_invariant").alias("test_name"), F.col("rule").alias("target"),
-                            F.lit(None).cast("long").alias("failures"), F.lit(False).alias("ran"))
-    return rules.join(F.broadcast(failures), "rule", "left").select(
-        F.lit("row_invariant").alias("test_name"), F.col("rule").alias("target"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("failures"), F.lit(True).alias("ran"))
-
-
-def _key_results(wh: Warehouse, table: str, feed: str, column: str) -> DataFrame:
-    """(test_name, target, failures, ran) of the not-null and unique tests of one key, from one pass."""
-    target = f"{table}.{column}"
-    tests = SparkSession.getActiveSession().createDataFrame([("not_null",), ("unique",)], "test string")
+    Whatever stops the pass, in planning or at run time, is reported as these tests not having run.
+    """
     try:
-        failures = quality.check_key(wh.accepted(feed), table, column).groupBy("test").agg(F.sum("nb").alias("n"))
-    except AnalysisException:
-        return tests.select(F.col("test").alias("test_name"), F.lit(target).alias("target"),
-                            F.lit(None).cast("long").alias("failures"), F.lit(False).alias("ran"))
-    return tests.join(F.broadcast(failures), "test", "left").select(
-        F.col("test").alias("test_name"), F.lit(target).alias("target"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("failures"), F.lit(True).alias("ran"))
+        rows = failures().groupBy("key").agg(F.sum("nb").alias("nb")).collect()
+    except (PySparkException, Py4JJavaError) as error:
+        log.warning("data tests %s did not run: %s", sorted(tests.values()), error)
+        return [(*test, None, False) for test in tests.values()]
+    found = {row["key"]: int(row["nb"] or 0) for row in rows}
+    return [(*test, found.get(key, 0), True) for key, test in tests.items()]
 
 
-def quality_results(wh: Warehouse) -> DataFrame:
+INVARIANT_RULES = ("invalid_without_reason", "negative_net_amount", "message_mismatch")
+
+
+def quality_results(wh: Warehouse, parallel_tests: int = 4) -> DataFrame:
     """Report of every declared test (keys, relationships, accepted values, row invariants)."""
-    results = [_key_results(wh, table, feed, column) for table, feed, column in KEY_TESTS]
+    one = F.lit("").alias("key")
+    passes: list[tuple[dict[str, Test], Callable[[], DataFrame]]] = []
+    for table, feed, column in KEY_TESTS:
+        target = f"{table}.{column}"
+        passes.append(({"not_null": ("not_null", target), "unique": ("unique", target)},
+                       lambda f=feed, t=table, c=column: quality.check_key(wh.accepted(f), t, c).select(
+                           F.col("test").alias("key"), "nb")))
     for child, _parent, run in _relationship_tests(wh):
-        results.append(_result("relationships", child, run))
-    for table, feed, col, values in ACCEPTED_VALUES:
-        results.append(_result("accepted_values", f"{table}.{col}", lambda f=feed, t=table, c=col, v=values:
-                               quality.check_accepted_values(wh.accepted(f), t, c, v)))
-    results.append(_result("accepted_values", "conformed_sales.source", lambda: quality.check_accepted_values(
-        wh.conformed_sales, "conformed_sales", "source", SALE_SOURCES)))
-    results.append(_invariant_results(wh))
-    return quality.quality_report(_union(results))
+        passes.append(({"": ("relationships", child)}, lambda run=run: run().select(one, "nb")))
+    for table, feed, column, values in ACCEPTED_VALUES:
+        passes.append(({"": ("accepted_values", f"{table}.{column}")}, lambda f=feed, t=table, c=column, v=values:
+                       quality.check_accepted_values(wh.accepted(f), t, c, v).select(one, "nb")))
+    passes.append(({"": ("accepted_values", "conformed_sales.source")}, lambda: quality.check_accepted_values(
+        wh.conformed_sales, "conformed_sales", "source", SALE_SOURCES).select(one, "nb")))
+    passes.append(({rule: ("row_invariant", rule) for rule in INVARIANT_RULES},
+                   lambda: invariant_failures(wh).select(F.col("rule").alias("key"), F.lit(1).alias("nb"))))
+    with ThreadPoolExecutor(max_workers=parallel_tests) as pool:
+        results = [row for rows in pool.map(lambda tests: _run_tests(*tests), passes) for row in rows]
+    return quality.quality_report(wh.spark.createDataFrame(
+        results, "test_name string, target string, failures long, ran boolean"))
 
 
 def key_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +245,7 @@ def execution_accuracy_of(wh: Warehouse, cases=BENCHMARK) -> DataFrame:
     for case_id, question, sql, kind in cases:
         try:
             verdict = quality.compare_results(spark.sql(sql), _expected(wh, kind)).select("equal")
-        except AnalysisException:
+        except (PySparkException, Py4JJavaError):
             verdict = spark.createDataFrame([(False,)], "equal boolean")
         frames.append(verdict.select(F.lit(case_id).alias("case_id"), F.lit(question).alias("question"),
                                      F.lit(sql).alias("requete"), F.col("equal").alias("correct")))

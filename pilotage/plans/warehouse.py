@@ -44,6 +44,21 @@ def latest_budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return controlling.budget_variance(wh.monthly_actuals, controlling.latest_budget(wh.budget))
 
 
+def actual_budget_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual beside the latest budget and the latest forecast, with both variances; replaces the comparison mart."""
+    wh = Warehouse(spark, data_dir)
+    compared = controlling.actual_budget_forecast(wh.monthly_actuals, wh.budget, wh.raw("budget_version"), wh.forecast)
+    return materialize(compared, wh.mart_path("fct_reel_budget_forecast"))
+
+
+def variance_by_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual, budget and forecast rolled up the cost-centre tree: each region shows everything below it."""
+    wh = Warehouse(spark, data_dir)
+    covered = controlling.covered_centres(wh.centres, wh.mart_path("centres_couverts"))
+    figures = actual_budget_forecast(spark, data_dir)
+    return controlling.variance_by_hierarchy(figures, wh.centres, covered, wh.accepted("account"))
+
+
 def cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pro-rata spread of unassigned sales; replaces the allocation mart."""
     wh = Warehouse(spark, data_dir)
@@ -161,7 +176,8 @@ allocation AS (
 """
 LATEST_BUDGET_VARIANCE_SQL = with_warehouse("""
 , latest AS (SELECT periode, centre_cout_id, compte_id, arg_max(montant_budget, version_id) AS montant_budget
-             FROM stg_budget GROUP BY ALL),
+             FROM (SELECT periode, centre_cout_id, compte_id, version_id, sum(montant_budget)::DECIMAL(18,2) AS montant_budget
+                   FROM stg_budget GROUP BY ALL) GROUP BY ALL),
 j AS (SELECT coalesce(a.periode, b.periode) AS periode, coalesce(a.centre_cout_id, b.centre_cout_id) AS centre_cout_id,
              coalesce(a.compte_id, b.compte_id) AS compte_id, a.montant_reel, b.montant_budget
       FROM actuals a FULL OUTER JOIN latest b
@@ -174,6 +190,46 @@ SELECT periode, centre_cout_id, compte_id, montant_reel, montant_budget,
                   + abs(CAST(montant_budget * 100 AS HUGEINT)))
                  // (2 * abs(CAST(montant_budget * 100 AS HUGEINT)))) AS DOUBLE) / 10 END AS ecart_pct
 FROM j""")
+COMPARISON_CTES_SQL = """
+, budget_side AS (
+  SELECT * FROM (SELECT date_trunc('month', periode)::DATE AS periode, centre_cout_id, compte_id, version_id,
+                        date_validation, sum(montant_budget)::DECIMAL(18,2) AS montant_budget
+                 FROM stg_budget LEFT JOIN budget_version USING (version_id) GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY periode, centre_cout_id, compte_id
+                             ORDER BY date_validation DESC NULLS LAST, version_id DESC NULLS LAST) = 1),
+forecast_side AS (
+  SELECT * FROM (SELECT date_trunc('month', periode_cible)::DATE AS periode, centre_cout_id, compte_id, date_revision,
+                        sum(montant_forecast)::DECIMAL(18,2) AS montant_forecast
+                 FROM stg_forecast GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY periode, centre_cout_id, compte_id ORDER BY date_revision DESC NULLS LAST) = 1),
+all_keys AS (SELECT periode, centre_cout_id, compte_id FROM actuals
+             UNION SELECT periode, centre_cout_id, compte_id FROM budget_side
+             UNION SELECT periode, centre_cout_id, compte_id FROM forecast_side),
+comparison AS (
+  SELECT k.*, a.montant_reel, b.montant_budget, f.montant_forecast,
+         (a.montant_reel - b.montant_budget)::DECIMAL(18,2) AS ecart_budget,
+         (a.montant_reel - f.montant_forecast)::DECIMAL(18,2) AS ecart_forecast
+  FROM all_keys k
+  LEFT JOIN actuals a ON a.periode IS NOT DISTINCT FROM k.periode
+    AND a.centre_cout_id IS NOT DISTINCT FROM k.centre_cout_id AND a.compte_id IS NOT DISTINCT FROM k.compte_id
+  LEFT JOIN budget_side b ON b.periode IS NOT DISTINCT FROM k.periode
+    AND b.centre_cout_id IS NOT DISTINCT FROM k.centre_cout_id AND b.compte_id IS NOT DISTINCT FROM k.compte_id
+  LEFT JOIN forecast_side f ON f.periode IS NOT DISTINCT FROM k.periode
+    AND f.centre_cout_id IS NOT DISTINCT FROM k.centre_cout_id AND f.compte_id IS NOT DISTINCT FROM k.compte_id)
+"""
+ACTUAL_BUDGET_FORECAST_SQL = with_warehouse(COMPARISON_CTES_SQL + "SELECT * FROM comparison")
+VARIANCE_BY_HIERARCHY_SQL = with_warehouse(COMPARISON_CTES_SQL + """
+SELECT t.centre_cout_id, t.libelle, c.periode, g.nature, count(DISTINCT c.centre_cout_id) AS nb_centres,
+       sum(c.montant_reel)::DECIMAL(18,2) AS montant_reel, sum(c.montant_budget)::DECIMAL(18,2) AS montant_budget,
+       sum(c.montant_forecast)::DECIMAL(18,2) AS montant_forecast,
+       (sum(c.montant_reel) - sum(c.montant_budget))::DECIMAL(18,2) AS ecart
+FROM (WITH RECURSIVE below(top, centre) AS (
+        SELECT centre_cout_id, centre_cout_id FROM dim_centre
+        UNION SELECT top, d.centre_cout_id FROM below JOIN dim_centre d ON d.centre_parent_id = centre)
+      SELECT * FROM below) p
+JOIN dim_centre t ON t.centre_cout_id = p.top JOIN comparison c ON c.centre_cout_id = p.centre
+LEFT JOIN acc_account g ON g.compte_id = c.compte_id
+GROUP BY t.centre_cout_id, t.libelle, c.periode, g.nature""")
 COST_ALLOCATION_SQL = with_warehouse(ALLOCATION_CTES_SQL + "SELECT * FROM allocation")
 PHASE_BUDGET_SQL = with_warehouse(f""",
 bases AS (SELECT centre_cout_id, compte_id, version_id, {_cents("sum(montant_budget)")} AS s,

@@ -27,6 +27,9 @@ CASES = [
     (warehouse.monthly_actuals, warehouse.MONTHLY_ACTUALS_SQL),
     (warehouse.budget_variance, warehouse.BUDGET_VARIANCE_SQL),
     (warehouse.latest_budget_variance, warehouse.LATEST_BUDGET_VARIANCE_SQL),
+    (warehouse.actual_budget_forecast, warehouse.ACTUAL_BUDGET_FORECAST_SQL),
+    (warehouse.variance_by_hierarchy, warehouse.VARIANCE_BY_HIERARCHY_SQL),
+    (analytics.purchase_funnel, analytics.PURCHASE_FUNNEL_SQL),
     (warehouse.cost_allocation, warehouse.COST_ALLOCATION_SQL),
     (warehouse.phase_budget, warehouse.PHASE_BUDGET_SQL),
     (warehouse.rolling_forecast, warehouse.ROLLING_FORECAST_SQL),
