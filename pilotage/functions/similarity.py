@@ -4,16 +4,10 @@ score(a, b) = max(sim(a, b), sim(token_sort(a), token_sort(b))), where
 sim(x, y) = 100 * (1 - levenshtein(x, y) / max(len x, len y)) and token_sort orders the
 space-separated words. It is symmetric, 100 exactly for equal strings (and for permuted words),
 and rounded to one decimal.
-
-Because a score of at least ``t`` bounds the edit distance by (1 - t/100) * max length, it also
-bounds how many positional bigrams two passing strings must share; ``bigram_prefix_length``
-turns that into the prefix-filter length that makes candidate blocking lossless.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,24 +28,3 @@ def name_similarity(a: Column, b: Column) -> Column:
     """Similarity score of two normalised names, one decimal."""
     score = F.greatest(edit_similarity(a, b), edit_similarity(token_sort(a), token_sort(b)))
     return F.round(score, 1)
-
-
-def max_edits(length: int, threshold: float) -> int:
-    """Largest edit distance a string of ``length`` (the longer one) may have and still reach ``threshold``."""
-    return int(math.floor((1.0 - threshold / 100.0) * length + 1e-9))
-
-
-def bigram_prefix_length(length_col: Column, threshold: float) -> Column:
-    """Number of rarest positional bigrams a name of this length must index (length >= 2).
-
-    A pair reaching the threshold t, with L the longer length, has k <= (1 - t/100) L edits and
-    shares at least (L - 1) - 2k >= (2t/100 - 1) L - 1 >= (2t/100 - 1) m - 1 = tau positional
-    bigrams, m being the own length. Prefix filtering then needs the (m - 1) - ceil(tau) + 1
-    rarest bigrams of each side to be indexed for the pair to share one of them.
-    """
-    factor = 2.0 * threshold / 100.0 - 1.0
-    bigrams = length_col - 1
-    if factor <= 0:
-        return bigrams.cast("int")
-    tau = F.ceil(F.lit(factor) * length_col - 1.0 - F.lit(1e-9))
-    return F.least(bigrams, F.greatest(F.lit(1), bigrams - tau + 1)).cast("int")

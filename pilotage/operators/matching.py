@@ -1,20 +1,17 @@
 """Reconciliation of legacy customers with the CRM master: SIRET first, then fuzzy names.
 
 The name pass is a similarity join. Instead of scoring every legacy name against every master
-name, names are deduplicated and each indexes only its rarest positional bigrams (prefix
-filtering, with rarity counted over both sides), plus an exact-equality key. For the similarity
-score used here this blocking is lossless at the acceptance threshold: any pair that would
-reach it shares an indexed bigram (see ``pilotage.functions.similarity``). Hot bigrams are
-the most frequent ones and so are the last to be indexed, which keeps candidate lists short.
+name, names are deduplicated and joined on segments that similar names must share. No pair that
+reaches the acceptance threshold is lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pilotage.functions.names import normalize_name
-from pilotage.functions.similarity import bigram_prefix_length, name_similarity, token_sort
+from pilotage.functions.similarity import name_similarity, token_sort
 
 THRESHOLD = 85.0
 SIRET_SCORE = 100.0
@@ -54,42 +51,46 @@ def _master_names(master: DataFrame) -> DataFrame:
                   .groupBy("nom").agg(F.max("client_id").alias("client_id"), F.min("client_id").alias("first_id")))
 
 
-def _bigram_elements(names: DataFrame, side: str, threshold: float) -> DataFrame:
-    """Positional bigrams (bigram, occurrence) of the plain and word-sorted forms of each name."""
-    forms = names.select(
-        "nom", F.explode(F.array(
-            F.struct(F.lit("plain").alias("form"), F.col("nom").alias("text")),
-            F.struct(F.lit("sorted").alias("form"), token_sort(F.col("nom")).alias("text")))).alias("f"))
-    forms = forms.select("nom", "f.form", "f.text").filter(F.char_length("text") >= 2).distinct()
-    grams = forms.select(
-        "nom", "form", F.char_length("text").alias("len"),
-        F.posexplode(F.transform(F.sequence(F.lit(1), F.char_length("text") - 1),
-                                 lambda i: F.substring(F.col("text"), i, 2))).alias("pos", "gram"))
-    occurrence = Window.partitionBy("nom", "form", "gram").orderBy("pos")
-    return (grams.withColumn("occ", F.row_number().over(occurrence))
-                 .withColumn("side", F.lit(side))
-                 .withColumn("prefix", bigram_prefix_length(F.col("len"), threshold))
-                 .select("side", "nom", "form", "gram", "occ", "prefix"))
+def _forms(names: DataFrame) -> DataFrame:
+    """Both texts that names are compared by: as written, and with their words sorted."""
+    texts = F.array(F.struct(F.lit("plain").alias("form"), F.col("nom").alias("text")),
+                    F.struct(F.lit("sorted").alias("form"), token_sort(F.col("nom")).alias("text")))
+    forms = names.select("nom", F.explode(texts).alias("f"))
+    return forms.select("nom", "f.form", "f.text", F.char_length("f.text").alias("own"))
 
 
 def name_candidates(legacy_names: DataFrame, master_names: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Distinct (legacy name, master name) pairs sharing an indexed bigram or equal outright."""
-    block_threshold = threshold - 0.05  # scores are rounded to one decimal before the comparison
-    elements = (_bigram_elements(legacy_names, "legacy", block_threshold)
-                .unionByName(_bigram_elements(master_names, "master", block_threshold)))
-    rarity = elements.groupBy("form", "gram", "occ").agg(F.count(F.lit(1)).alias("freq"))
-    ranked = elements.join(rarity, ["form", "gram", "occ"])
-    order = Window.partitionBy("side", "nom", "form").orderBy("freq", "gram", "occ")
-    prefixes = (ranked.withColumn("rank", F.row_number().over(order))
-                      .filter(F.col("rank") <= F.col("prefix"))
-                      .select("side", "nom", "form", "gram", "occ"))
-    left = prefixes.filter(F.col("side") == "legacy").select(F.col("nom").alias("nom_legacy"), "form", "gram", "occ")
-    right = prefixes.filter(F.col("side") == "master").select(F.col("nom").alias("nom_master"), "form", "gram", "occ")
-    by_gram = left.join(right, ["form", "gram", "occ"]).select("nom_legacy", "nom_master")
-    equal = (legacy_names.select(F.col("nom").alias("nom_legacy"))
-             .join(master_names.select(F.col("nom").alias("nom_master")),
-                   F.col("nom_legacy") == F.col("nom_master")))
-    return by_gram.unionByName(equal).distinct()
+    """Distinct (legacy name, master name) pairs, among them every pair that reaches ``threshold``.
+
+    A master name that may differ in k edits is cut into k + 1 segments, so a similar name holds one
+    of them unchanged. The edits before and after that segment bound how far it can have moved, which
+    leaves a legacy name few places to look at. Lengths are part of the key.
+    """
+    share = (threshold - 0.05) / 100.0  # scores are rounded to one decimal before the comparison
+    edits = F.floor((1.0 - share) / share * F.col("length") + 1e-9).cast("int")
+
+    def cut(i: Column) -> Column:
+        return F.floor(i * F.col("length") / (F.col("edits") + 1)).cast("int")
+
+    segment = F.explode(F.sequence(F.lit(0), F.col("edits"))).alias("segment")
+    bounds = [cut(F.col("segment")).alias("begin"), (cut(F.col("segment") + 1) - cut(F.col("segment"))).alias("width")]
+    key = ["form", "length", "segment", "piece"]
+
+    master = (_forms(master_names).withColumnRenamed("own", "length").withColumn("edits", edits)
+              .select("*", segment).select("*", *bounds)
+              .select(F.col("nom").alias("nom_master"), "form", "length", "segment",
+                      F.substring("text", F.col("begin") + 1, F.col("width")).alias("piece")))
+    lengths = F.sequence(F.ceil(share * F.col("own") - 1e-9).cast("int"), F.floor(F.col("own") / share + 1e-9).cast("int"))
+    before, after = F.col("segment"), F.col("edits") - F.col("segment")
+    moved = F.col("begin") + F.col("own") - F.col("length")
+    first = F.greatest(F.col("begin") - before, moved - after, F.lit(0))
+    last = F.least(F.col("begin") + before, moved + after, F.col("own") - F.col("width"))
+    legacy = (_forms(legacy_names).select("*", F.explode(lengths).alias("length")).withColumn("edits", edits)
+              .select("*", segment).select("*", *bounds).where(first <= last)
+              .select("*", F.explode(F.when(first <= last, F.sequence(first, last))).alias("start"))
+              .select(F.col("nom").alias("nom_legacy"), "form", "length", "segment",
+                      F.substring("text", F.col("start") + 1, F.col("width")).alias("piece")).distinct())
+    return legacy.join(master, key).select("nom_legacy", "nom_master").distinct()
 
 
 def best_candidates(pairs: DataFrame, master_names: DataFrame) -> DataFrame:
@@ -105,13 +106,12 @@ def best_candidates(pairs: DataFrame, master_names: DataFrame) -> DataFrame:
 def match_by_name(legacy: DataFrame, master: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Best normalised CRM name per legacy code, accepted at ``threshold`` or more (method ``nom``).
 
-    A best score below the threshold is still reported, with a null id; a code with no candidate
-    gets a null score.
+    A code without such a name has a null id, candidate and score.
     """
     legacy_keyed = legacy.select("cdcli", "rscli", normalize_name(F.col("rscli")).alias("nom"))
     legacy_names = legacy_keyed.select("nom").filter(F.col("nom").isNotNull()).distinct()
     masters = _master_names(master)
-    best = best_candidates(name_candidates(legacy_names, masters, threshold), masters)
+    best = best_candidates(name_candidates(legacy_names, masters, threshold), masters).where(F.col("score") >= threshold)
     joined = legacy_keyed.join(best, legacy_keyed["nom"] == best["nom_legacy"], "left")
     accepted = F.col("score") >= threshold
     return joined.select(
