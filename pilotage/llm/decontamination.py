@@ -1,8 +1,8 @@
 """Find benchmark questions in documents, also when their numbers, names or units were changed.
 
-Texts are turned into templates: numbers, names and units become typed placeholders. Windows of template words are
-joined with those of the benchmark by hash. A match counts when the placeholders are filled consistently: within a
-document, one benchmark value always stands for the same value.
+Windows of words are joined with those of the benchmark by hash, in two forms. The first is literal, without
+differences of case. The second is a template: numbers, names and units become typed placeholders, and a match counts
+when they are filled consistently: within a document, one benchmark value always stands for the same value.
 """
 
 from __future__ import annotations
@@ -36,26 +36,40 @@ UNIT_HASHES = hash_words(UNIT_BYTES, UNIT_ENDS - [len(u) for u in UNITS], UNIT_E
 
 
 class Template(NamedTuple):
-    """Per word: its hash, the hash of its template form, and its text; per window: first word, hash."""
+    """Per word: the text it stands in, and its forms: its hash without case, and the same or a placeholder."""
 
-    literal: np.ndarray
-    shape: np.ndarray
     text: np.ndarray
-    windows: np.ndarray
-    hashes: np.ndarray
+    forms: tuple[np.ndarray, ...]
+
+
+def fold_case(texts: Texts) -> Texts:
+    """Texts without differences of case, in all of Unicode; the words stay the same in number and order."""
+    whole = texts.data.tobytes()
+    if whole.isascii():
+        return Texts(LOWER[texts.data], texts.offsets)
+    ends = texts.offsets.tolist()
+    # Bytes that are not UTF-8 stay as they are.
+    folded = [
+        whole[a:b].decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape")
+        for a, b in zip(ends, ends[1:])
+    ]
+    offsets = np.cumsum([0, *map(len, folded)], dtype=np.int64)
+    return Texts(np.frombuffer(b"".join(folded), np.uint8), offsets)
 
 
 def template(texts: Texts) -> Template:
-    """Template words of texts, and their windows. A text shorter than a window has none."""
-    data = LOWER[texts.data]
+    """The words of texts in their forms."""
+    data = texts.data
     words = find_words(texts, PUNCTUATED)
-    literal = hash_words(data, words.starts, words.ends)
+    folded = fold_case(texts)
+    places = find_words(folded, PUNCTUATED)
+    literal = hash_words(folded.data, places.starts, places.ends)
     shape = literal.copy()
     has_digit = np.concatenate([[0], np.cumsum(DIGITS[data])])
     number = has_digit[words.ends] > has_digit[words.starts]
     # Capitals A-Z, and the two-byte capitals of Latin letters with accents, other than at the start of a sentence.
-    lead = texts.data[words.starts]
-    second = texts.data[np.minimum(words.starts + 1, len(data) - 1)] if len(data) else lead
+    lead = data[words.starts]
+    second = data[np.minimum(words.starts + 1, len(data) - 1)] if len(data) else lead
     capital = ((lead >= 65) & (lead <= 90)) | ((lead == 0xC3) & (second >= 0x80) & (second <= 0x9E))
     ended = np.concatenate([[0], np.cumsum(SENTENCE_ENDS[data])])
     starts_sentence = np.ones(len(literal), bool)
@@ -66,47 +80,67 @@ def template(texts: Texts) -> Template:
     shape[unit] = UNIT
     shape[capital & ~starts_sentence] = NAME
     shape[number] = NUMBER
-    whole = words.text[: max(0, len(literal) - WINDOW + 1)] == words.text[WINDOW - 1 :]
-    plain = np.concatenate([[0], np.cumsum(shape > UNIT)])
-    told = plain[WINDOW:] - plain[:-WINDOW] >= LITERALS
-    windows = np.flatnonzero(whole & told[: len(whole)])
-    return Template(literal, shape, words.text, windows, hash_runs(shape, WINDOW)[windows])
+    return Template(words.text, (literal, shape))
+
+
+def within(marks: np.ndarray, length: int) -> np.ndarray:
+    """How many of the marked words each run of `length` words holds."""
+    count = np.concatenate([[0], np.cumsum(marks)])
+    return count[length:] - count[:-length]
+
+
+def windows(found: Template, form: int, length: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each window in a form, and its hash. Windows that look the same in the form before are left out."""
+    if len(found.text) < length:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    used = found.text[: len(found.text) - length + 1] == found.text[length - 1 :]
+    if form:
+        used &= within(found.forms[form] != found.forms[form - 1], length) > 0
+    starts = np.flatnonzero(used)
+    return starts, hash_runs(found.forms[form], length)[starts]
 
 
 class Questions(NamedTuple):
-    """Benchmark windows in hash order: hash, item, and the literal hashes of the window's words."""
+    """Benchmark windows in hash order: hash, item, and first word; and the literal hashes of all words."""
 
     hashes: np.ndarray
     items: np.ndarray
+    starts: np.ndarray
     words: np.ndarray
 
 
 def question_table(items: np.ndarray, texts: Texts) -> Questions:
     found = template(texts)
-    order = np.argsort(found.hashes, kind="stable")
-    rows = found.windows[order]
-    words = found.literal[rows[:, None] + np.arange(WINDOW)]
-    return Questions(found.hashes[order], items[found.text[rows]], words)
+    starts, hashes = windows(found, 0)
+    # With placeholders, a window needs enough literal words.
+    shaped, shapes = windows(found, 1)
+    told = within(found.forms[1] > UNIT, WINDOW)[shaped] >= LITERALS if len(shaped) else np.zeros(0, bool)
+    starts, hashes = np.concatenate([starts, shaped[told]]), np.concatenate([hashes, shapes[told]])
+    order = np.argsort(hashes, kind="stable")
+    return Questions(hashes[order], items[found.text[starts[order]]], starts[order], found.forms[0])
 
 
-def matches(texts: Texts, table: Questions, filter_bits: np.ndarray) -> dict[tuple[int, int], list[tuple[int, bool]]]:
-    """Per (text, item): the first word of each consistent window, and whether it is literally the same."""
+def matches(texts: Texts, table: Questions, filter_bits: np.ndarray) -> dict[tuple[int, int], dict[int, bool]]:
+    """Per (text, item): the first word of each window found in any form, and whether it is literally the same."""
     found = template(texts)
-    likely = np.flatnonzero(filter_bits[(found.hashes & np.uint64(len(filter_bits) - 1)).astype(np.int64)])
-    first = np.searchsorted(table.hashes, found.hashes[likely], "left")
-    last = np.searchsorted(table.hashes, found.hashes[likely], "right")
+    literal = found.forms[0]
     bindings: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
-    hits: dict[tuple[int, int], list[tuple[int, bool]]] = defaultdict(list)
-    for k in np.flatnonzero(last > first).tolist():
-        at = int(found.windows[likely[k]])
-        slots = np.flatnonzero(found.shape[at : at + WINDOW] <= UNIT)
-        here = found.literal[at : at + WINDOW]
-        for row in range(first[k], last[k]):
-            pair = (int(found.text[at]), int(table.items[row]))
-            there = table.words[row]
-            bound = bindings[pair]
-            if all(bound.setdefault(int(there[s]), int(here[s])) == int(here[s]) for s in slots):
-                hits[pair].append((at, bool((there == here).all())))
+    hits: dict[tuple[int, int], dict[int, bool]] = defaultdict(dict)
+    for form, words in enumerate(found.forms):
+        starts, hashes = windows(found, form)
+        likely = np.flatnonzero(filter_bits[(hashes & np.uint64(len(filter_bits) - 1)).astype(np.int64)])
+        first = np.searchsorted(table.hashes, hashes[likely], "left")
+        last = np.searchsorted(table.hashes, hashes[likely], "right")
+        for k in np.flatnonzero(last > first).tolist():
+            at = int(starts[likely[k]])
+            slots = np.flatnonzero(words[at : at + WINDOW] <= UNIT)
+            here = literal[at : at + WINDOW]
+            for row in range(first[k], last[k]):
+                pair = (int(found.text[at]), int(table.items[row]))
+                there = table.words[table.starts[row] : table.starts[row] + WINDOW]
+                bound = bindings[pair]
+                if all(bound.setdefault(int(there[s]), int(here[s])) == int(here[s]) for s in slots):
+                    hits[pair][at] = hits[pair].get(at, False) or bool((there == here).all())
     return hits
 
 
@@ -123,8 +157,8 @@ def question_filters(benchmark: DataFrame, slice_windows: int = TABLE_WINDOWS) -
     Items that repeat count once; those with a null id or text, or shorter than a window, match nothing.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
-    # There is about one window per six bytes.
-    slices = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (6 * slice_windows)
+    # There is about one window per six bytes, in two forms.
+    slices = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (3 * slice_windows)
     filters = []
     for k in range(slices):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == k).toArrow()
@@ -149,13 +183,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 for part, texts in parts(batch):
                     hits = matches(texts, *questions)
-                    places = [set(found) for found in hits.values()]
                     yield pa.RecordBatch.from_arrays(
                         [
                             part.column("doc_id").take(pa.array([text for text, _ in hits], pa.int64())),
                             pa.array([item for _, item in hits], pa.int64()),
-                            pa.array([len(found) for found in places], pa.int64()),
-                            pa.array([sum(same for _, same in found) for found in places], pa.int64()),
+                            pa.array([len(found) for found in hits.values()], pa.int64()),
+                            pa.array([sum(found.values()) for found in hits.values()], pa.int64()),
                         ],
                         ["doc_id", "item_id", "windows", "literal_windows"],
                     )

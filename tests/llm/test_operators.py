@@ -144,6 +144,15 @@ def test_questions_are_found_with_other_numbers_and_names(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 4, 5]
 
 
+def test_questions_are_found_in_any_case(spark):
+    question = "Gestern verkaufte der Bauer Jörg in der Straße am Fluß 12 Äpfel an Anna, und Οδυσσέας gab ihr später noch drei Birnen dazu"
+    benchmark = spark.createDataFrame([(7, question)], "item_id long, text string")
+    docs = texts(spark, [question, question.upper(), "so " + question.lower(), "ganz andere Worte"])
+    got = {r.doc_id: (r.windows, r.literal_windows) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert set(got) == {0, 1, 2} and len(set(got.values())) == 1
+    assert [r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()] == [3]
+
+
 def test_classifiers_hold_on_unseen_labels(spark):
     docs = spark.read.parquet(f"{DATA}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{DATA}/sf0.1/labels.parquet").toPandas().set_index("doc_id")
