@@ -2,7 +2,8 @@
 
 The tree is fitted on a bounded sample and small enough to send to every task. Every vector is filed under a leaf.
 A query visits leaves in the order of a priority queue over the tree; how many is calibrated against exact results
-of a sample of queries, widening the search until the wanted recall is reached.
+of a sample of queries, widening the search until the wanted recall is reached. A query whose leaves hold too few
+vectors goes on to further ones.
 """
 
 from __future__ import annotations
@@ -70,17 +71,21 @@ def file_vectors(vectors: np.ndarray, tree: Tree) -> np.ndarray:
             node[rows] = tree.first[parent] + (vectors[rows] @ means.T - (means**2).sum(axis=1) / 2).argmax(axis=1)
 
 
-def visit_leaves(query: np.ndarray, tree: Tree, visits: int) -> list[int]:
-    """The first `visits` leaves for a query, from a queue that always opens the nearest node met so far."""
+def visit_leaves(query: np.ndarray, tree: Tree, visits: int, held: np.ndarray | None = None, least: int = 0) -> list[int]:
+    """The first `visits` leaves for a query, from a queue that always opens the nearest node met so far.
+
+    With `held`, the vectors under each node, more leaves follow until they hold `least` vectors or all are open.
+    """
     distance = (tree.centres**2).sum(axis=1) - 2 * tree.centres @ query
     queue, leaves = [(0.0, 0)], []
-    while queue and len(leaves) < visits:
+    while queue and (len(leaves) < visits or least > 0):
         _, node = heapq.heappop(queue)
         if tree.last[node]:
             for child in range(tree.first[node], tree.last[node]):
                 heapq.heappush(queue, (distance[child], child))
         else:
             leaves.append(node)
+            least -= held[node] if held is not None else 0
     return leaves
 
 
@@ -176,6 +181,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     filed = vectors.mapInPandas(file, "vec_id long, embedding array<double>, leaf long")
     # Leaves are packed into parts of about PART vectors; a leaf beyond that is split over several parts.
     sizes = filed.groupBy("leaf").count().toPandas().set_index("leaf")["count"].sort_index()
+    held = sizes.reindex(range(len(tree.first)), fill_value=0).to_numpy()
     begin = np.concatenate([[0], np.cumsum(sizes.to_numpy())])
     first = {leaf: int(a // PART) for leaf, a in zip(sizes.index, begin)}
     last = {leaf: int((b - 1) // PART) for leaf, b in zip(sizes.index, begin[1:])}
@@ -190,9 +196,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for query, embedding in zip(frame["query_id"], frame["embedding"]):
+            for query, embedding, own in zip(frame["query_id"], frame["embedding"], frame["own"]):
                 by_part: dict[int, list[int]] = {}
-                for leaf in visit_leaves(unit(pd.Series([embedding]))[0], tree, visits):
+                for leaf in visit_leaves(unit(pd.Series([embedding]))[0], tree, visits, held, k + own):
                     for part in range(first[leaf], last[leaf] + 1) if leaf in first else ():
                         by_part.setdefault(part, []).append(leaf)
                 rows += [(query, embedding, part, leaves) for part, leaves in by_part.items()]
@@ -204,7 +210,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
         found = pd.concat(found or [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})])
         return found.sort_values(["score", "vec_id"], ascending=[False, True]).groupby("query_id").head(k)
 
-    asked = queries.mapInPandas(visit, "query_id long, embedding array<double>, part long, leaves array<long>")
+    # Vectors with the query's own id are not its neighbours, so they don't count among those it has to meet.
+    own = vectors.groupBy(F.col("vec_id").alias("query_id")).agg(F.count("*").alias("own"))
+    asked = queries.join(own, "query_id", "left").fillna(0, "own")
+    asked = asked.mapInPandas(visit, "query_id long, embedding array<double>, part long, leaves array<long>")
     asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
     placed = filed.mapInPandas(place, "vec_id long, embedding array<double>, leaf long, part long")
     placed = placed.withColumn("block", F.explode(F.array(*map(F.lit, range(blocks)))))

@@ -129,6 +129,15 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == 5010] == [5000, 5001, 5002, 5003, 5004]
 
 
+def test_every_query_gets_its_neighbours_among_tight_groups(spark):
+    rng = np.random.default_rng(3)
+    groups = np.repeat(rng.normal(size=(300, 16)), 20, axis=0)
+    vectors = np.concatenate([groups + rng.normal(size=groups.shape) / 1000, rng.normal(size=(60, 16))])
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbours(frame, frame, 5).groupBy("query_id").count().toPandas()
+    assert len(got) == len(vectors) and (got["count"] == 5).all()
+
+
 def test_questions_are_found_with_other_numbers_and_names(spark):
     question = "Yesterday the farmer Anna sold 12 apples and 30 pears to her neighbour, then Anna gave away 12 more plums near the old bridge"
     consistent = question.replace("Anna", "Marie").replace("12", "45")
