@@ -2,7 +2,8 @@
 
 Windows of words are joined with those of the benchmark by hash, in two forms. The first is literal, without
 differences of case. The second is a template: numbers, names and units become typed placeholders, and a match counts
-when they are filled consistently: within a document, one benchmark value always stands for the same value.
+when they are filled consistently: within a document, one benchmark value always stands for the same value. An item
+shorter than a window is found where all its words stand in a row.
 """
 
 from __future__ import annotations
@@ -101,12 +102,15 @@ def windows(found: Template, form: int, length: int = WINDOW) -> tuple[np.ndarra
 
 
 class Questions(NamedTuple):
-    """Benchmark windows in hash order: hash, item, and first word; and the literal hashes of all words."""
+    """Benchmark windows in hash order: hash, item, and first word; the literal hashes of all words; and the lengths
+    of items that are shorter than a window.
+    """
 
     hashes: np.ndarray
     items: np.ndarray
     starts: np.ndarray
     words: np.ndarray
+    short: list[int]
 
 
 def question_table(items: np.ndarray, texts: Texts) -> Questions:
@@ -115,9 +119,17 @@ def question_table(items: np.ndarray, texts: Texts) -> Questions:
     # With placeholders, a window needs enough literal words.
     shaped, shapes = windows(found, 1)
     told = within(found.forms[1] > UNIT, WINDOW)[shaped] >= LITERALS if len(shaped) else np.zeros(0, bool)
-    starts, hashes = np.concatenate([starts, shaped[told]]), np.concatenate([hashes, shapes[told]])
+    starts, hashes = [starts, shaped[told]], [hashes, shapes[told]]
+    sizes = np.bincount(found.text, minlength=len(items))
+    short = np.unique(sizes[(sizes > 0) & (sizes < WINDOW)]).tolist()
+    for length in short:
+        whole, runs = windows(found, 0, length)
+        own = sizes[found.text[whole]] == length
+        starts.append(whole[own])
+        hashes.append(runs[own])
+    starts, hashes = np.concatenate(starts), np.concatenate(hashes)
     order = np.argsort(hashes, kind="stable")
-    return Questions(hashes[order], items[found.text[starts[order]]], starts[order], found.forms[0])
+    return Questions(hashes[order], items[found.text[starts[order]]], starts[order], found.forms[0], short)
 
 
 def matches(texts: Texts, table: Questions, filter_bits: np.ndarray) -> dict[tuple[int, int], dict[int, bool]]:
@@ -126,18 +138,19 @@ def matches(texts: Texts, table: Questions, filter_bits: np.ndarray) -> dict[tup
     literal = found.forms[0]
     bindings: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
     hits: dict[tuple[int, int], dict[int, bool]] = defaultdict(dict)
-    for form, words in enumerate(found.forms):
-        starts, hashes = windows(found, form)
+    for form, length in [*((form, WINDOW) for form in range(len(found.forms))), *((0, length) for length in table.short)]:
+        words = found.forms[form]
+        starts, hashes = windows(found, form, length)
         likely = np.flatnonzero(filter_bits[(hashes & np.uint64(len(filter_bits) - 1)).astype(np.int64)])
         first = np.searchsorted(table.hashes, hashes[likely], "left")
         last = np.searchsorted(table.hashes, hashes[likely], "right")
         for k in np.flatnonzero(last > first).tolist():
             at = int(starts[likely[k]])
-            slots = np.flatnonzero(words[at : at + WINDOW] <= UNIT)
-            here = literal[at : at + WINDOW]
+            slots = np.flatnonzero(words[at : at + length] <= UNIT)
+            here = literal[at : at + length]
             for row in range(first[k], last[k]):
                 pair = (int(found.text[at]), int(table.items[row]))
-                there = table.words[table.starts[row] : table.starts[row] + WINDOW]
+                there = table.words[table.starts[row] : table.starts[row] + length]
                 bound = bindings[pair]
                 if all(bound.setdefault(int(there[s]), int(here[s])) == int(here[s]) for s in slots):
                     hits[pair][at] = hits[pair].get(at, False) or bool((there == here).all())
@@ -154,7 +167,7 @@ class QuestionFilter(NamedTuple):
 def question_filters(benchmark: DataFrame, slice_windows: int = TABLE_WINDOWS) -> list[QuestionFilter]:
     """The benchmark's windows in slices of about `slice_windows`, however large it is.
 
-    Items that repeat count once; those with a null id or text, or shorter than a window, match nothing.
+    Items that repeat count once; those with a null id or text, or without a word, match nothing.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     # There is about one window per six bytes, in two forms.
@@ -172,8 +185,7 @@ def question_filters(benchmark: DataFrame, slice_windows: int = TABLE_WINDOWS) -
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, windows found, and literal windows.
 
-    Documents without a match have no row. Null texts and texts shorter than a window match nothing. Repeated
-    document rows give repeated rows. Other columns are ignored.
+    Documents without a match have no row. Null texts match nothing. Repeated document rows give repeated rows. Other columns are ignored.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()

@@ -162,6 +162,15 @@ def test_questions_are_found_in_any_case(spark):
     assert [r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()] == [3]
 
 
+def test_short_and_dense_questions_are_found(spark):
+    short, dense = "What is 17 times 23?", "12 + 30 = 42, 7 * 8 = 56, 90 - 1 = 89, 5 + 6 = 11"
+    benchmark = spark.createDataFrame([(7, short), (8, dense), (9, "?")], "item_id long, text string")
+    docs = texts(spark, [f"He asked: {short} Nobody knew.", f"Sums: {dense}.", "What is 17 times 24?", "What is 17", "?"])
+    got = {(r.doc_id, r.item_id, r.literal_windows) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert got == {(0, 7, 1), (1, 8, 3)}
+    assert sorted(r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()) == [2, 3, 4]
+
+
 def test_classifiers_hold_on_unseen_labels(spark):
     docs = spark.read.parquet(f"{DATA}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{DATA}/sf0.1/labels.parquet").toPandas().set_index("doc_id")
