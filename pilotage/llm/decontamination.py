@@ -1,9 +1,10 @@
 """Find benchmark questions in documents, also when their numbers, names or units were changed.
 
-Windows of words are joined with those of the benchmark by hash, in two forms. The first is literal, without
+Windows of words are joined with those of the benchmark by hash, in three forms. The first is literal, without
 differences of case. The second is a template: numbers, names and units become typed placeholders, and a match counts
-when they are filled consistently: within a document, one benchmark value always stands for the same value. An item
-shorter than a window is found where all its words stand in a row.
+when they are filled consistently: within a document, one benchmark value always stands for the same value. The
+third is a template too, in which capitalised words at the start of a sentence are placeholders as well, for they may
+be names. An item shorter than a window is found where all its words stand in a row.
 """
 
 from __future__ import annotations
@@ -81,7 +82,9 @@ def template(texts: Texts) -> Template:
     shape[unit] = UNIT
     shape[capital & ~starts_sentence] = NAME
     shape[number] = NUMBER
-    return Template(words.text, (literal, shape))
+    named = shape.copy()
+    named[capital & (shape > UNIT)] = NAME
+    return Template(words.text, (literal, shape, named))
 
 
 def within(marks: np.ndarray, length: int) -> np.ndarray:
@@ -116,10 +119,13 @@ class Questions(NamedTuple):
 def question_table(items: np.ndarray, texts: Texts) -> Questions:
     found = template(texts)
     starts, hashes = windows(found, 0)
-    # With placeholders, a window needs enough literal words.
-    shaped, shapes = windows(found, 1)
-    told = within(found.forms[1] > UNIT, WINDOW)[shaped] >= LITERALS if len(shaped) else np.zeros(0, bool)
-    starts, hashes = [starts, shaped[told]], [hashes, shapes[told]]
+    starts, hashes = [starts], [hashes]
+    # With placeholders, a window needs enough literal words; one of them may be the first of a sentence.
+    for form, least in ((1, LITERALS), (2, LITERALS - 1)):
+        shaped, shapes = windows(found, form)
+        told = within(found.forms[form] > UNIT, WINDOW)[shaped] >= least if len(shaped) else np.zeros(0, bool)
+        starts.append(shaped[told])
+        hashes.append(shapes[told])
     sizes = np.bincount(found.text, minlength=len(items))
     short = np.unique(sizes[(sizes > 0) & (sizes < WINDOW)]).tolist()
     for length in short:
@@ -170,8 +176,8 @@ def question_filters(benchmark: DataFrame, slice_windows: int = TABLE_WINDOWS) -
     Items that repeat count once; those with a null id or text, or without a word, match nothing.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
-    # There is about one window per six bytes, in two forms.
-    slices = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (3 * slice_windows)
+    # There is about one window per six bytes, in three forms.
+    slices = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (2 * slice_windows)
     filters = []
     for k in range(slices):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == k).toArrow()

@@ -171,6 +171,14 @@ def test_short_and_dense_questions_are_found(spark):
     assert sorted(r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()) == [2, 3, 4]
 
 
+def test_names_at_the_start_of_sentences_may_change(spark):
+    question = "Tom sees 3 birds. Tom feeds 4 birds. Tom counts 5 birds."
+    benchmark = spark.createDataFrame([(7, question)], "item_id long, text string")
+    docs = texts(spark, [question.replace("Tom", "Eva"), "so " + question.replace("Tom", "Eva"), "Eva sees 3 birds. Tom feeds 4 birds. Ida counts 5 birds."])
+    got = {r.doc_id: (r.windows, r.literal_windows) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert got == {0: (3, 0), 1: (3, 0)}
+
+
 def test_classifiers_hold_on_unseen_labels(spark):
     docs = spark.read.parquet(f"{DATA}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{DATA}/sf0.1/labels.parquet").toPandas().set_index("doc_id")
