@@ -157,9 +157,15 @@ def matches(texts: Texts, table: Questions, filter_bits: np.ndarray) -> dict[tup
             for row in range(first[k], last[k]):
                 pair = (int(found.text[at]), int(table.items[row]))
                 there = table.words[table.starts[row] : table.starts[row] + length]
-                bound = bindings[pair]
-                if all(bound.setdefault(int(there[s]), int(here[s])) == int(here[s]) for s in slots):
-                    hits[pair][at] = hits[pair].get(at, False) or bool((there == here).all())
+                if (there == here).all():
+                    hits[pair][at] = True
+                    continue
+                # Only a window that passes as a whole says what the values stand for.
+                bound, new = bindings[pair], {}
+                filled = zip(there[slots].tolist(), here[slots].tolist())
+                if all(bound.get(old, new.setdefault(old, value)) == value for old, value in filled):
+                    bound.update(new)
+                    hits[pair].setdefault(at, False)
     return hits
 
 

@@ -179,6 +179,15 @@ def test_names_at_the_start_of_sentences_may_change(spark):
     assert got == {0: (3, 0), 1: (3, 0)}
 
 
+def test_a_refused_window_binds_no_value(spark):
+    question = "Near the old mill 12 workers and 12 farmers were carrying heavy stones all day while 30 children watched them"
+    benchmark = spark.createDataFrame([(7, question)], "item_id long, text string")
+    mixed, changed = question.replace("12", "45", 1), question.replace("12", "60")
+    got = decontamination.contaminated(texts(spark, [changed, f"{mixed.split(' day')[0]}. {changed}"]), benchmark).collect()
+    alone, after = sorted(got, key=lambda r: r.doc_id)
+    assert after.windows >= alone.windows
+
+
 def test_classifiers_hold_on_unseen_labels(spark):
     docs = spark.read.parquet(f"{DATA}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{DATA}/sf0.1/labels.parquet").toPandas().set_index("doc_id")
