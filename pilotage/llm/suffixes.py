@@ -383,15 +383,16 @@ def cut_spans(text: F.Column, spans: F.Column) -> F.Column:
 
 
 def without_repeats(docs: DataFrame, length: int) -> DataFrame:
-    """The documents without passages of `length` bytes or more that an earlier one has; empty ones go.
+    """The documents without passages of `length` bytes or more that an earlier one has.
 
-    `n_chars`, where there is one, follows the text.
+    Documents of which nothing is left go. Those that were empty before stay; null texts become empty. `n_chars`,
+    where there is one, follows the text.
     """
     marked = mark_repeats(docs, length, whole_characters=True)
-    cut = marked.withColumn("text", F.decode(cut_spans(F.col("text"), F.col("repeated")), "UTF-8")).drop("repeated")
+    cut = marked.withColumn("text", F.decode(cut_spans(F.col("text"), F.col("repeated")), "UTF-8"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.where("text != ''")
+    return cut.where("text != '' or size(repeated) = 0").drop("repeated")
 
 
 def digest_repeats(spark: SparkSession, folder: str) -> DataFrame:

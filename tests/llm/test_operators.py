@@ -111,6 +111,13 @@ def test_repeats_equal_brute_force(spark):
         assert "�" not in row.text
 
 
+def test_only_documents_emptied_by_the_removal_go(spark):
+    passage = " ".join(words(6, 40))
+    kept = suffixes.without_repeats(texts(spark, [None, "", passage, passage, "a"]), 50)
+    assert kept.columns == ["doc_id", "text", "key", "print"]
+    assert {r.doc_id: r.text for r in kept.collect()} == {0: "", 1: "", 2: passage, 4: "a"}
+
+
 def test_neighbours_reach_the_wanted_recall(spark):
     rng = np.random.default_rng(5)
     rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(1500)] + [(5000 + i, [1.0] * 8) for i in range(30)]
