@@ -19,7 +19,7 @@ from pilotage.llm.words import LOWER, PUNCTUATED, Texts, Words, as_texts, find_w
 
 BUCKETS = 1 << 20
 # Labelled documents that a model is fitted on, at most, with their whole texts.
-SAMPLE = 5000
+SAMPLE = 6000
 # A word counts as itself and as its beginnings of so many bytes, which inflected forms share.
 STEMS = (4, 5, 6)
 SENTENCE_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
