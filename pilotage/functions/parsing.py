@@ -42,23 +42,6 @@ def iso_date(d: Column) -> Column:
     return F.date_format(d, "yyyy-MM-dd")
 
 
-def date_parts(d: Column) -> Column:
-    """Calendar parts of a date: year, month, quarter, month start, ``YYYY-MM`` and ISO text."""
-    return F.struct(F.year(d).alias("annee"), F.month(d).alias("mois"), F.quarter(d).alias("trimestre"),
-                    month_start(d).alias("premier_jour_mois"), year_month(d).alias("annee_mois"),
-                    iso_date(d).alias("iso"))
-
-
-def fixed2(amount: Column) -> Column:
-    """Amount as text with exactly two decimals and '.' as decimal point."""
-    return amount.cast("decimal(38,2)").cast("string")
-
-
-def fixed1(value: Column) -> Column:
-    """Number as text with one decimal."""
-    return F.format_string("%.1f", value)
-
-
 # Text of a schema-change notification; a missing or empty field reads "unknown".
 SCHEMA_CHANGE_TEMPLATE = "Schema of %s: column %s (snapshot of %s)"
 

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 ERRORS = "errors"
 REASON = "motif_rejet"
+# Map from columns to the cell texts that could not be read as the column's type.
+UNREADABLE = "cellules_illisibles"
 
 
 @dataclass(frozen=True)
@@ -119,14 +121,23 @@ def _with_errors(df: DataFrame, columns: list[str], errors: Column) -> DataFrame
     return judged.withColumn(REASON, F.try_element_at(F.col(ERRORS), F.lit(1)))
 
 
-def validate(df: DataFrame, contract: Contract, text_columns: dict[str, Column] | None = None) -> DataFrame:
-    """Every input row, unchanged, plus ``errors`` and ``motif_rejet``."""
-    return _with_errors(df, df.columns, contract_errors(df, contract, text_columns))
+def validate(df: DataFrame, contract: Contract, text_columns: dict[str, Column] | None = None,
+             unreadable: str | None = None) -> DataFrame:
+    """Every input row, unchanged, plus ``errors`` and ``motif_rejet``.
+
+    ``unreadable`` names a map column from columns to cell texts that have no value of the column's type;
+    each breaks the type rule, also where the column may be null.
+    """
+    errors = contract_errors(df, contract, text_columns)
+    if unreadable:
+        codes = F.transform(F.map_keys(unreadable), lambda name: F.concat(name, F.lit(":type")))
+        errors = F.array_sort(F.array_union(errors, codes))
+    return _with_errors(df, df.columns, errors)
 
 
 def accepted(validated: DataFrame) -> DataFrame:
     """Rows without any broken rule, without the verdict columns."""
-    return validated.filter(F.size(ERRORS) == 0).drop(ERRORS, REASON)
+    return validated.filter(F.size(ERRORS) == 0).drop(ERRORS, REASON, UNREADABLE)
 
 
 def rejected(validated: DataFrame) -> DataFrame:
@@ -148,7 +159,10 @@ def _json_type_checks(kind: Column, num: Column) -> dict[str, Column]:
 
 def parsed_object(doc: Column) -> Column:
     """The document as a map of its top-level keys to variant values; null unless it is one JSON object."""
-    return F.try_variant_get(F.try_parse_json(doc), "$", "map<string,variant>")
+    # The parser stops after the first value, so text that follows it shows only inside brackets.
+    inside = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]")))
+    objects = F.try_variant_get(inside, "$", "array<map<string,variant>>")
+    return F.when(F.size(objects) == 1, objects[0])
 
 
 def _field_facts(obj: Column, rule: Rule) -> dict[str, Column]:
@@ -195,8 +209,10 @@ def validate_documents(df: DataFrame, contract: Contract, doc_col: str = "doc")
 
     Each document is parsed once into a key-to-variant map; the per-field facts (JSON type, text,
     number) are computed in their own projection, so every rule reads them instead of re-parsing.
-    Text that is not one JSON object gives the single code ``doc:parse``.
+    Text that is not one JSON object gives the single code ``doc:parse``. Of a repeated key the last value
+    counts.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     cols = df.columns
     with_obj = df.select(*cols, parsed_object(F.col(doc_col)).alias("_obj"))
     facts = []

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pilotage.functions.money import MONEY, ratio_to_decimal, ratio_to_double, unscaled
 from pilotage.functions.parsing import iso_date, month_start
-from pilotage.sources.publish import materialize
+from pilotage.sources.publish import stage
 
 KEYS = ("periode", "centre_cout_id", "compte_id")
 VARIANCE_COLUMNS = ("periode", "centre_cout_id", "compte_id", "montant_reel", "montant_budget", "ecart", "ecart_pct")
@@ -177,7 +177,7 @@ def covered_centres(centres: DataFrame, path: str) -> DataFrame:
     found = covered = known.select(F.col("centre_cout_id").alias("centre"), F.col("centre_cout_id").alias("covered"))
     while not found.isEmpty():
         above = found.join(parents, "centre").select(F.col("parent").alias("centre"), "covered").distinct()
-        found = materialize(above.join(covered, ["centre", "covered"], "left_anti"), path)
+        found = stage(above.join(covered, ["centre", "covered"], "left_anti"), path)
         covered = covered.unionByName(found)
     return covered
 

@@ -54,7 +54,7 @@ def _ecdf_steps(halves: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = value_counts(halves, columns, as_text=False)
     steps = running_totals(counts, ["column_name"], "value", ["n_ref_v", "n_cur_v"])
     totals = counts.groupBy("column_name").agg(F.sum("n_ref_v").alias("n_ref"), F.sum("n_cur_v").alias("n_cur"))
-    return (steps.join(totals, "column_name")
+    return (steps.join(F.broadcast(totals), "column_name")
                  .withColumn("gap", F.abs(F.col("cum_n_ref_v") / F.col("n_ref") - F.col("cum_n_cur_v") / F.col("n_cur"))))
 
 
@@ -102,49 +102,53 @@ def chi2_survival(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series([_chi2_sf(float(x), int(k)) for x, k in zip(statistic, dof)])
 
 
+# Degrees of freedom from which the uniform expansion is exact to more than nine places.
+LARGE_DOF = 20_000
+
+
 def _chi2_sf(x: float, k: int) -> float:
-    if k <= 0:
-        return 1.0
-    if x <= 0:
+    if k <= 0 or x <= 0:
         return 1.0
     a, z = k / 2.0, x / 2.0
-    gln = math.lgamma(a)
+    if k > LARGE_DOF:
+        return _large_gamma_tail(a, z)
+    weight = math.exp(a * math.log(z) - z - math.lgamma(a))
     if z < a + 1.0:
+        # The lower tail as a power series.
         term = total = 1.0 / a
-        ap = a
-        for _ in range(10000):
-            ap += 1.0
-            term *= z / ap
+        while term > total * 1e-16:
+            a += 1.0
+            term *= z / a
             total += term
-            if abs(term) < abs(total) * 1e-15:
-                break
-        lower = total * math.exp(-z + a * math.log(z) - gln)
-        return min(1.0, max(0.0, 1.0 - lower))
-    tiny = 1e-300
-    b = z + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return min(1.0, max(0.0, math.exp(-z + a * math.log(z) - gln) * h))
+        return min(1.0, max(0.0, 1.0 - total * weight))
+    # The upper tail as a continued fraction, through its numerators and denominators.
+    before, now = (0.0, 1.0), (1.0, z + 1.0 - a)
+    fraction, step = now[0] / now[1], 0
+    while True:
+        step += 1
+        factor, shift = step * (a - step), z + 1.0 - a + 2.0 * step
+        before, now = now, tuple(shift * y + factor * w for w, y in zip(before, now))
+        scale = abs(now[1]) or 1.0
+        before, now = tuple(w / scale for w in before), tuple(y / scale for y in now)
+        if abs(now[0] / now[1] - fraction) <= 1e-15 * abs(fraction):
+            return min(1.0, max(0.0, weight * now[0] / now[1]))
+        fraction = now[0] / now[1]
+
+
+def _large_gamma_tail(a: float, z: float) -> float:
+    """Upper tail of the gamma distribution for a large shape: a normal tail and its first correction (Temme 1979)."""
+    excess = z / a - 1.0
+    eta = math.copysign(math.sqrt(2.0 * max(0.0, excess - math.log1p(excess))), excess)
+    correction = 1.0 / excess - 1.0 / eta if abs(excess) > 1e-3 else -1.0 / 3.0 + eta / 12.0
+    tail = math.erfc(eta * math.sqrt(a / 2.0)) / 2.0
+    return min(1.0, max(0.0, tail + math.exp(-a * eta * eta / 2.0) / math.sqrt(2.0 * math.pi * a) * correction))
 
 
 def _category_shares(halves: DataFrame, columns: Sequence[str]) -> DataFrame:
     counts = value_counts(halves, columns, as_text=True)
     totals = counts.groupBy("column_name").agg(F.sum("n_ref_v").alias("n_ref"), F.sum("n_cur_v").alias("n_cur"),
                                                F.count(F.lit(1)).alias("k"))
-    return counts.join(totals, "column_name")
+    return counts.join(F.broadcast(totals), "column_name")
 
 
 def drift_chi_square(halves: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -11,10 +11,11 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pilotage.functions.money import MONEY
+from pilotage.sources.publish import read_commit, read_table
 
 GRANTED_PROFILES = ("finance-viewer", "direction-viewer", "pdg-viewer")
 ALL_PROFILES = (*GRANTED_PROFILES, "rh-viewer")
@@ -51,14 +52,28 @@ def row_policy(df: DataFrame, profile: str, policy: AccessPolicy = DEFAULT_POLIC
 
 def column_policy(df: DataFrame, profile: str, columns: Sequence[str] | None = None,
                   policy: AccessPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Project the requested columns, refusing tagged ones; the alias leaves dropped columns unresolvable."""
-    columns = list(columns or df.columns)
+    """Project the requested columns, refusing tagged ones; the alias leaves dropped columns unresolvable.
+
+    An empty list asks for a row count alone, which every profile may have.
+    """
+    columns = list(df.columns if columns is None else columns)
     refused = [c for c in columns if not policy.may_read(profile, c)]
     if refused:
         raise AccessRefused(f"profile {profile!r} may not read {', '.join(refused)}")
     return df.select(*columns).alias("governed")
 
 
+def policy_of(properties: dict) -> AccessPolicy:
+    """The policy stored with a published table."""
+    stored = properties["policy"]
+    return AccessPolicy(stored["row_grants"], tuple(stored["tagged"]), tuple(stored["tag_readers"]))
+
+
+def read_published(spark: SparkSession, path: str, profile: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """What a reader profile gets from a published table, under the policy stored with it."""
+    return governed_read(read_table(spark, path), profile, columns, policy_of(read_commit(spark, path).properties))
+
+
 def governed_read(df: DataFrame, profile: str, columns: Sequence[str] | None = None,
                   policy: AccessPolicy = DEFAULT_POLICY) -> DataFrame:
     """Row rules, then column rules, for one reader profile."""
@@ -66,7 +81,7 @@ def governed_read(df: DataFrame, profile: str, columns: Sequence[str] | None = N
 
 
 def access_audit(df: DataFrame, profiles: Sequence[str] = ALL_PROFILES, amount: str = "montant_reel",
-                 policy: AccessPolicy = DEFAULT_POLICY) -> DataFrame:
+                 policy: AccessPolicy = DEFAULT_POLICY, total: str = "total_reel") -> DataFrame:
     """Visible rows and visible total per profile, from one scan with conditional aggregates."""
     aggs = []
     for i, p in enumerate(profiles):
@@ -76,7 +91,7 @@ def access_audit(df: DataFrame, profiles: Sequence[str] = ALL_PROFILES, amount:
     one = df.agg(*aggs)
     rows = [F.struct(F.lit(p).alias("profile"), F.col(f"n{i}").alias("nb_lignes"),
                      F.lit(policy.may_read(p, amount)).alias("montants_lisibles"),
-                     (F.col(f"s{i}") if policy.may_read(p, amount) else F.lit(None).cast(MONEY)).alias("total_reel"))
+                     (F.col(f"s{i}") if policy.may_read(p, amount) else F.lit(None).cast(MONEY)).alias(total))
             for i, p in enumerate(profiles)]
     return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 

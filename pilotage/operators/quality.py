@@ -13,22 +13,6 @@ from pilotage.functions.money import share_rounded
 FAILURE_COLUMNS = ("table_name", "column_name", "test", "valeur", "nb")
 
 
-def check_not_null(df: DataFrame, table: str, column: str) -> DataFrame:
-    """One row (valeur null, nb = null rows) when the column holds nulls."""
-    counted = df.agg(F.count_if(F.col(column).isNull()).alias("nb"))
-    return counted.filter(F.col("nb") > 0).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit("not_null").alias("test"),
-        F.lit(None).cast("string").alias("valeur"), "nb")
-
-
-def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
-    """One row per non-null value held by two or more rows; nulls never fail."""
-    dupes = (df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("nb"))
-               .filter(F.col("nb") > 1))
-    return dupes.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                        F.lit("unique").alias("test"), F.col(column).cast("string").alias("valeur"), "nb")
-
-
 def check_relationship(child: DataFrame, child_name: str, column: str, parent: DataFrame, parent_name: str,
                        field: str) -> DataFrame:
     """One row per distinct non-null child key without a parent, with its child row count."""
@@ -119,3 +103,20 @@ def compare_results(got: DataFrame, expected: DataFrame, places: int = 2) -> Dat
     same_width = len(got.columns) == len(expected.columns)
     return stats.select((F.lit(same_width) & (F.col("rows_only_left") == 0) & (F.col("rows_only_right") == 0))
                         .alias("equal"), "rows_left", "rows_right", "rows_only_left", "rows_only_right")
+
+
+def execution_accuracy(cases: DataFrame, got: DataFrame, expected: DataFrame) -> DataFrame:
+    """Whether each case's answer holds the expected rows, and the share of cases that do.
+
+    ``got`` and ``expected`` hold the canonical rows of all cases (case_id, width, cells), compared at once
+    through order-free sums of two hashes per case. ``cases`` says which answers ran: one that failed is
+    wrong, even where no rows were expected.
+    """
+    def prints(rows: DataFrame, side: str) -> DataFrame:
+        sums = [F.sum(F.xxhash64(F.lit(seed), "width", "cells").cast("decimal(38,0)")) for seed in (1, 2)]
+        return rows.groupBy("case_id").agg(F.struct(F.count(F.lit(1)).alias("n"), *sums).alias(side))
+
+    joined = cases.join(prints(got, "got"), "case_id", "left").join(prints(expected, "expected"), "case_id", "left")
+    judged = joined.withColumn("correct", F.col("ran") & F.col("got").eqNullSafe(F.col("expected"))).drop("got", "expected")
+    share = judged.agg(F.avg(F.col("correct").cast("double")).alias("execution_accuracy"))
+    return judged.crossJoin(F.broadcast(share))

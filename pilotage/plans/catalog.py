@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pilotage.operators import catalog
 from pilotage.plans.context import Warehouse
+from pilotage.sources.publish import commits, materialize, read_table
 from pilotage.sources.schemas import RAW_TABLES
 from pilotage.sources.tables import table_path
 
@@ -44,20 +46,30 @@ STAGED_AS = {"crm_sale": "stg_crm__fact_ventes_reel", "budget_line": "stg_financ
              "forecast_line": "stg_finance__fact_forecast", "app_log": "stg_logs__app_events"}
 
 
+def take_snapshot(wh: Warehouse, tables: dict[str, DataFrame], taken_at: dt.datetime) -> DataFrame:
+    """Add the catalog of some tables to the stored history, once per time stamp, and return the history."""
+    path = wh.mart_path("schema_snapshots")
+    history = read_table(wh.spark, path) if commits(wh.spark, path) else None
+    if history is not None and not history.where(F.col("snapshot_ts") == F.lit(taken_at).cast("timestamp")).isEmpty():
+        return history
+    return materialize(catalog.add_snapshot(history, catalog.profiled(tables), taken_at), path)
+
+
 def schema_snapshot_diff(spark: SparkSession, data_dir: str,
                          before: dt.datetime = dt.datetime(2026, 1, 1),
                          after: dt.datetime = dt.datetime(2026, 2, 1)) -> DataFrame:
-    """Columns added, removed or retyped when feeds become staging tables.
+    """Columns added, removed, retyped or emptied when feeds become staging tables.
 
-    The catalog of the feeds as received is stored as the ``before`` snapshot and the catalog of
-    the same feeds once staged as the ``after`` snapshot (each stored once per stamp), then diffed.
+    The feeds as received are stored as the ``before`` snapshot and the same feeds once staged as the
+    ``after`` snapshot. A stamp that the stored history has already is not taken again.
     """
     wh = Warehouse(spark, data_dir)
-    received = catalog.catalog_of(spark, {name: stored(wh, name) for name in STAGED_AS})
-    staged_frames = {"crm_sale": wh.crm_sales, "budget_line": wh.budget, "forecast_line": wh.forecast,
-                     "app_log": wh.events}
-    staged = catalog.catalog_of(spark, staged_frames)
-    history = catalog.add_snapshot(None, received, before)
-    history = catalog.add_snapshot(history, staged, after)
-    history = catalog.add_snapshot(history, received, before)
-    return catalog.snapshot_diff(history, before, after)
+    take_snapshot(wh, {name: stored(wh, name) for name in STAGED_AS}, before)
+    staged = {"crm_sale": wh.crm_sales, "budget_line": wh.budget, "forecast_line": wh.forecast, "app_log": wh.events}
+    return catalog.snapshot_diff(take_snapshot(wh, staged, after), before, after)
+
+
+def discover_foreign_keys(spark: SparkSession, data_dir: str, percent: int = 95) -> DataFrame:
+    """Foreign keys that the feeds' own values show, with coverage and orphans."""
+    wh = Warehouse(spark, data_dir)
+    return catalog.discover_foreign_keys({name: wh.raw(name) for name in RAW_TABLES}, wh.mart_path("column_values"), percent)

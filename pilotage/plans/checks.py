@@ -8,12 +8,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pilotage.functions.money import MONEY
 from pilotage.operators import contracts as C
 from pilotage.operators import quality
 from pilotage.plans.context import Warehouse, with_warehouse
+from pilotage.sources.publish import materialize, stage
 
 log = logging.getLogger(__name__)
 
@@ -164,6 +166,60 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_results(Warehouse(spark, data_dir))
 
 
+# Control of rows and amounts --------------------------------------------------------------------
+
+CONTROL = ("flow string, nb_source long, nb_rejetees long, nb_ecartees long, nb_fait long, "
+           "montant_attendu decimal(18,2), montant_fait decimal(18,2), equilibre boolean")
+
+
+def _total(amount: Column) -> Column:
+    return F.coalesce(F.sum(amount.cast(MONEY)), F.lit(0)).cast(MONEY).alias("total")
+
+
+def reconcile(wh: Warehouse) -> DataFrame:
+    """Whether every row and amount of the sales, budget and forecast feeds is found again in its stored fact.
+
+    Facts are read as stored. A row that isn't in its fact has to be a reject, an ERP line of an unknown
+    centre, or a repeat of a budget or forecast line.
+    """
+    one = F.count(F.lit(1)).alias("rows")
+    valid = F.col("ligne_valide")
+    sale, erp = wh.accepted("sale"), wh.clean_erp
+    budget, forecast = wh.accepted("budget").distinct(), wh.accepted("forecast").distinct()
+    expected = {
+        "crm_sale": ("sale", sale.agg(one, _total(F.col("montant_reel")))),
+        "erp_export_line": ("erp", erp.where(valid).agg(one, _total(F.col("montant_ht")))),
+        "budget_line": ("budget", budget.agg(one, _total(F.col("montant_budget")))),
+        "forecast_line": ("forecast", forecast.agg(one, _total(F.col("montant_forecast")))),
+    }
+    sales = wh.mart("fct_ventes_reel")
+    facts = {
+        "crm_sale": sales.where("source = 'CRM'").agg(one, _total(F.col("montant_reel"))),
+        "erp_export_line": sales.where("source = 'ERP_LEGACY'").agg(one, _total(F.col("montant_reel"))),
+        "budget_line": wh.mart("fct_budget").agg(one, _total(F.col("montant_budget"))),
+        "forecast_line": wh.mart("fct_forecast").agg(one, _total(F.col("montant_forecast"))),
+    }
+
+    def control(flow: str) -> tuple:
+        feed, wanted = expected[flow]
+        judged = wh.validated(feed).agg(one, F.count_if(F.size(C.ERRORS) > 0).alias("rejected")).first()
+        kept, stored = wanted.first(), facts[flow].first()
+        left_out = judged["rows"] - judged.rejected - kept["rows"]
+        found = judged["rows"] == judged.rejected + left_out + stored["rows"] and kept.total == stored.total
+        return flow, judged["rows"], judged.rejected, left_out, stored["rows"], kept.total, stored.total, found
+
+    with ThreadPoolExecutor(max_workers=len(expected)) as pool:
+        return wh.spark.createDataFrame(list(pool.map(control, expected)), CONTROL)
+
+
+def reconcile_source_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sales, budget and forecast facts, then check them row for row and cent for cent against their feeds."""
+    wh = Warehouse(spark, data_dir)
+    for name, facts in (("fct_ventes_reel", wh.conformed_sales), ("fct_budget", wh.budget), ("fct_forecast", wh.forecast)):
+        materialize(facts, wh.mart_path(name))
+    return reconcile(wh)
+
+
 # Result comparison ---------------------------------------------------------------------------
 
 MONTHLY_REVENUE_ANSWER = """
@@ -212,6 +268,10 @@ BENCHMARK = (
      "JOIN dim_centre_cout c ON a.centre_cout_id = c.centre_cout_id", "allocation"),
     ("q08", "Écart total sur les lignes renseignées des deux côtés ?",
      "SELECT SUM(ecart) FROM fct_ecarts_reel_budget WHERE ecart IS NOT NULL", "ecart_total"),
+    # Answers as a tool also gives them: one counts sales instead of customers, one divides by zero.
+    ("q09", "Combien de clients ont acheté ?", "SELECT COUNT(client_id) FROM fct_ventes_reel WHERE source = 'CRM'", "n_customers"),
+    ("q10", "Chiffre d'affaires moyen par vente ?",
+     "SELECT SUM(montant_reel) / (COUNT(*) - COUNT(1)) FROM fct_ventes_reel", "mean_sale"),
 )
 
 
@@ -234,24 +294,43 @@ def _expected(wh: Warehouse, kind: str) -> DataFrame:
         return reports.allocation_report(wh.allocation, wh.centres)
     if kind == "ecart_total":
         return reports.executive_kpis(wh.conformed_sales, wh.centres, wh.budget, wh.forecast, wh.variance).select("ecart_total")
+    if kind == "n_customers":
+        return reports.executive_kpis(wh.conformed_sales, wh.centres, wh.budget, wh.forecast, wh.variance).select("clients_actifs")
+    if kind == "mean_sale":
+        return wh.conformed_sales.agg(F.avg("montant_reel"))
     raise ValueError(kind)
 
 
-def execution_accuracy_of(wh: Warehouse, cases=BENCHMARK) -> DataFrame:
+def stored_result(result: Callable[[], DataFrame], case_id: str, path: str) -> DataFrame | None:
+    """A result's canonical rows under its case, run and stored; None when it fails, in planning or at run time."""
+    try:
+        df = result()
+        rows = quality.canonical_rows(df).select(F.lit(case_id).alias("case_id"), F.lit(len(df.columns)).alias("width"), "cells")
+        return stage(rows, path)
+    except (PySparkException, Py4JJavaError) as error:
+        log.warning("case %s did not run: %s", case_id, error)
+        return None
+
+
+def execution_accuracy_of(wh: Warehouse, cases=BENCHMARK, parallel_cases: int = 4) -> DataFrame:
     """Per case whether the SQL answer returns the expected result (a failing query is wrong), and the share."""
-    spark = wh.spark
+    spark, path = wh.spark, wh.mart_path("benchmark_results")
     register_views(wh)
-    frames = []
-    for case_id, question, sql, kind in cases:
-        try:
-            verdict = quality.compare_results(spark.sql(sql), _expected(wh, kind)).select("equal")
-        except (PySparkException, Py4JJavaError):
-            verdict = spark.createDataFrame([(False,)], "equal boolean")
-        frames.append(verdict.select(F.lit(case_id).alias("case_id"), F.lit(question).alias("question"),
-                                     F.lit(sql).alias("requete"), F.col("equal").alias("correct")))
-    per_case = _union(frames)
-    share = per_case.agg(F.avg(F.col("correct").cast("double")).alias("execution_accuracy"))
-    return per_case.crossJoin(F.broadcast(share))
+
+    def run(case: tuple[str, str, str, str]) -> tuple[DataFrame | None, DataFrame]:
+        case_id, _, sql, kind = case
+        wanted = stored_result(lambda: _expected(wh, kind), case_id, path)
+        if wanted is None:
+            raise RuntimeError(f"the expected result of case {case_id} did not run")
+        return stored_result(lambda: spark.sql(sql), case_id, path), wanted
+
+    with ThreadPoolExecutor(max_workers=parallel_cases) as pool:
+        results = list(pool.map(run, cases))
+    rows = [(case_id, question, sql, got is not None) for (case_id, question, sql, _), (got, _) in zip(cases, results)]
+    asked = spark.createDataFrame(rows, "case_id string, question string, requete string, ran boolean")
+    none = results[0][1].limit(0)
+    got, wanted = _union([none] + [g for g, _ in results if g is not None]), _union([w for _, w in results])
+    return quality.execution_accuracy(asked, got, wanted).drop("ran")
 
 
 def execution_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

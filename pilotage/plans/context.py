@@ -14,11 +14,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pilotage.functions.parsing import iso_date
+from pilotage.functions.parsing import iso_date, parse_iso_date
 from pilotage.operators import contracts as C
 from pilotage.operators import controlling, dimensional, governance, matching, migration, staging
 from pilotage.session import anonymisation_salt, output_root
-from pilotage.sources.publish import materialize
+from pilotage.sources.publish import materialize, read_table
 from pilotage.sources.tables import read_raw
 
 AS_OF = dt.date(2026, 8, 21)
@@ -61,6 +61,7 @@ class Warehouse:
         self.salt = anonymisation_salt(spark) if salt is None else salt
         self.budget_version = budget_version
         self._cache: dict[str, DataFrame] = {}
+        self._loaded: dict[str, DataFrame] = {}
 
     @property
     def root(self) -> str:
@@ -95,7 +96,16 @@ class Warehouse:
         return self._cache[key]
 
     def accepted(self, feed: str) -> DataFrame:
-        return C.accepted(self.validated(feed))
+        """Rows that passed the feed's contract: of the feed itself or, once set, of its loaded raw table."""
+        return self._loaded[feed] if feed in self._loaded else C.accepted(self.validated(feed))
+
+    def use_verdicts(self, feed: str, rows: DataFrame) -> None:
+        """Read a feed's rows with their verdicts from storage from now on."""
+        self._cache[f"validated:{feed}"] = rows
+
+    def use_loaded(self, feed: str, rows: DataFrame) -> None:
+        """Build frames from already accepted rows of a feed from now on."""
+        self._loaded[feed] = rows
 
     # staging ------------------------------------------------------------------------------
     @cached_property
@@ -127,6 +137,11 @@ class Warehouse:
     def accounts(self) -> DataFrame:
         return self.accepted("account")
 
+    @cached_property
+    def versions(self) -> DataFrame:
+        """Budget versions with their validation date."""
+        return self.accepted("version").withColumn("date_validation", parse_iso_date(F.col("date_validation")))
+
     @cached_property
     def clean_erp(self) -> DataFrame:
         return migration.clean_erp_lines(self.accepted("erp"), keep=("cdsoc",))
@@ -192,6 +207,10 @@ class Warehouse:
     def mart_path(self, name: str) -> str:
         return f"{self.root}/marts/{name}"
 
+    def mart(self, name: str) -> DataFrame:
+        """A stored mart by name, as last written by any session."""
+        return read_table(self.spark, self.mart_path(name))
+
 
 # Reference SQL (DuckDB, over the raw feeds registered as views under their table names) ---------
 # The same rules written independently of the Spark code, for tests.

@@ -5,17 +5,22 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pilotage.functions.money import share_rounded
 from pilotage.operators import contracts as C
+from pilotage.operators import staging
 from pilotage.plans.context import (ACCOUNT_ERRORS_SQL, BUDGET_ERRORS_SQL, CENTRE_ERRORS_SQL, CENTRE_HASHED_SQL,
                                     CUSTOMER_ERRORS_SQL, ERP_ERRORS_SQL, FEEDS, FORECAST_ERRORS_SQL,
                                     PRODUCT_ERRORS_SQL, SALE_ERRORS_SQL, VERSION_ERRORS_SQL, Warehouse,
                                     with_warehouse)
-from pilotage.sources import bronze
+from pilotage.sources import bronze, files
+from pilotage.sources.publish import commits, materialize, read_table
 from pilotage.sources.schemas import RAW_SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -84,18 +89,23 @@ def hash_centre_managers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_feed(wh: Warehouse, feed: str, run_ts: str) -> tuple[int, int]:
-    """Validate one feed, write its accepted rows to bronze and its rejects to the dead letter.
+    """Validate one feed and land it as a run; returns (accepted, rejected).
 
-    Rows are counted while they are written, and the counts are stored as the run's record, also
-    when nothing was accepted. Returns (accepted, rejected).
+    Rows are judged once: the stored verdicts serve both sides of the run and every later use of the warehouse.
     """
-    flow, validated = FEEDS[feed].flow, wh.validated(feed)
+    verdicts = materialize(wh.validated(feed), wh.mart_path(f"verdicts_{FEEDS[feed].table}"))
+    wh.use_verdicts(feed, verdicts)
+    return land_rows(wh, feed, verdicts, run_ts)
+
+
+def land_rows(wh: Warehouse, feed: str, validated: DataFrame, run_ts: str) -> tuple[int, int]:
+    """Write a feed's accepted rows to bronze and its rejects to the dead letter.
+
+    The row counts are stored as the run's record, also when nothing was accepted.
+    """
+    flow = FEEDS[feed].flow
     sides = {"bronze": C.accepted(validated), "rejects": C.rejected(validated).drop(C.ERRORS)}
-    counts = {}
-    for zone, rows in sides.items():
-        seen = Observation()
-        bronze.write_run(rows.observe(seen, F.count(F.lit(1)).alias("rows")), wh.root, zone, flow, run_ts)
-        counts[zone] = int(seen.get.get("rows", 0))
+    counts = {zone: bronze.write_run(rows, wh.root, zone, flow, run_ts) for zone, rows in sides.items()}
     bronze.record_run(wh.spark, wh.root, flow, run_ts, counts["bronze"], counts["rejects"])
     return counts["bronze"], counts["rejects"]
 
@@ -123,16 +133,18 @@ def ingest_feeds_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_latest_run(spark: SparkSession, root: str, feed: str, loaded_at: dt.datetime) -> DataFrame:
-    """Replace a flow's raw table with its newest non-empty bronze run, in one overwrite."""
+    """Replace a flow's raw table with its newest non-empty bronze run, in one step."""
     spec = FEEDS[feed]
     schema = bronze.json_schema_of(RAW_SCHEMAS[spec.table])
     run_ts, rows = bronze.read_latest_run(spark, root, spec.flow, schema)
     if run_ts is None:
         log.warning("flow %s: no bronze run with rows; the raw table is replaced by an empty one", spec.flow)
-    raw = bronze.load_raw(rows, loaded_at)
-    path = f"{root}/raw/{spec.flow}"
-    raw.write.mode("overwrite").parquet(path)
-    return spark.read.schema(raw.schema).parquet(path)
+    return materialize(bronze.load_raw(rows, loaded_at), raw_path(root, spec.flow))
+
+
+def raw_path(root: str, flow: str) -> str:
+    """Folder of a flow's raw table."""
+    return f"{root}/raw/{flow.replace('/', '_')}"
 
 
 def load_latest_run_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +154,68 @@ def load_latest_run_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_latest_run(spark, wh.root, "sale", dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
 
 
+def load_newest_run(wh: Warehouse, feed: str) -> tuple[str, str, str | None, int, str]:
+    """Load a flow's newest run into its raw table; one that accepted nothing leaves the table as it is."""
+    flow = FEEDS[feed].flow
+    run_ts, accepted = bronze.newest_record(wh.spark, wh.root, flow) or (None, 0)
+    if accepted:
+        load_latest_run(wh.spark, wh.root, feed, bronze.stamp_time(run_ts))
+    return flow, flow.replace("/", "_"), run_ts, accepted, "charge" if accepted else "vide"
+
+
+# Staging tables built from the loaded raw tables, by the warehouse frame behind each.
+STAGING = {
+    "stg_crm__dimensions": "crm_dimensions", "stg_crm__fact_ventes_reel": "crm_sales",
+    "stg_finance__dim_centre_cout": "centres", "stg_finance__dim_compte": "accounts",
+    "stg_finance__dim_version_budget": "versions", "stg_finance__fact_budget": "budget",
+    "stg_finance__fact_forecast": "forecast", "stg_logs__app_events": "events", "stg_erp__ventes": "clean_erp",
+}
+
+
+def load_all_flows_to_raw(spark: SparkSession, data_dir: str, run_ts: str | None = None,
+                          parallel_flows: int = 4) -> DataFrame:
+    """Land all feeds as a run, load every flow's newest run into its raw table, and stage from these tables."""
+    ingest_feeds(spark, data_dir, run_ts)
+    wh = Warehouse(spark, data_dir)
+    with ThreadPoolExecutor(max_workers=parallel_flows) as pool:
+        loaded = list(pool.map(lambda feed: load_newest_run(wh, feed), FEEDS))
+        for feed, spec in FEEDS.items():
+            path = raw_path(wh.root, spec.flow)
+            if commits(spark, path):
+                wh.use_loaded(feed, bronze.records_of(read_table(spark, path), RAW_SCHEMAS[spec.table]))
+        list(pool.map(lambda item: materialize(getattr(wh, item[1]), wh.mart_path(item[0])), STAGING.items()))
+    return spark.createDataFrame(loaded, "flow string, raw_table string, run_ts string, nb_lignes long, statut string")
+
+
+# Feeds that reach the platform as files: the folder of each, its delimiter and its encoding.
+EXPORT_FILES = {
+    "centre": ("cost_centre", ",", "UTF-8"), "account": ("gl_account", ",", "UTF-8"),
+    "version": ("budget_version", ",", "UTF-8"), "budget": ("budget_line", ",", "UTF-8"),
+    "forecast": ("forecast_line", ",", "UTF-8"), "erp": ("erp_export_line", ";", "windows-1252"),
+}
+
+
+def ingest_exports(wh: Warehouse, folder: str, run_ts: str | None = None) -> DataFrame:
+    """Land the feeds that arrive as CSV files in ``folder`` and report rows and text volume per flow.
+
+    A cell that holds no readable number breaks its column's type rule; the dead letter keeps its text.
+    """
+    run_ts, landed = run_ts or bronze.run_stamp(), []
+    for feed, (name, separator, encoding) in EXPORT_FILES.items():
+        spec = FEEDS[feed]
+        rows = files.scan_export(wh.spark, f"{folder}/{name}", RAW_SCHEMAS[spec.table], separator, encoding, C.UNREADABLE)
+        if feed == "centre":
+            rows = staging.hash_managers(rows, wh.salt)
+        judged = C.validate(rows, spec.contract, spec.text_columns(), unreadable=C.UNREADABLE)
+        counts = land_rows(wh, feed, judged, run_ts)
+        texts = [F.char_length(c.name) for c in RAW_SCHEMAS[spec.table].fields if c.dataType == StringType()]
+        schema = bronze.json_schema_of(RAW_SCHEMAS[spec.table])
+        held = bronze.read_run(wh.spark, wh.root, spec.flow, run_ts, schema)
+        length = held.agg(F.coalesce(F.sum(reduce(add, [F.coalesce(t, F.lit(0)) for t in texts])), F.lit(0))).first()[0]
+        landed.append((spec.flow, *counts, length))
+    return wh.spark.createDataFrame(landed, "flow string, accepted long, rejected long, nb_caracteres long")
+
+
 def stage_crm_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted CRM sales typed for the warehouse."""
     return Warehouse(spark, data_dir).crm_sales

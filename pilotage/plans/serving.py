@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 from collections.abc import Sequence
+from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, DoubleType, LongType, StructField, StructType
 
+from pilotage.functions.money import MONEY
 from pilotage.operators import controlling, governance, reports
 from pilotage.plans.context import AS_OF, Warehouse, with_warehouse
 from pilotage.plans.warehouse import ALLOCATION_CTES_SQL
-from pilotage.sources.publish import materialize, publish_partitioned, write_single_csv
+from pilotage.sources.publish import materialize, publish_partitioned, read_commit, read_table, write_single_csv
 from pilotage.sources.schemas import RAW_TABLES
 
+VARIANCE = "fct_ecarts_reel_budget"
 VARIANCE_SCHEMA = StructType([
     StructField("periode", DateType()), StructField("centre_cout_id", LongType()),
     StructField("compte_id", LongType()), StructField("montant_reel", DecimalType(18, 2)),
@@ -110,14 +113,18 @@ def apply_retention(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
 
 def governed_variance_read(spark: SparkSession, data_dir: str, profile: str = "finance-viewer",
                            columns: Sequence[str] | None = None, as_of: dt.date = AS_OF) -> DataFrame:
-    """Variance rows and columns a reader profile may see."""
-    rows = Warehouse(spark, data_dir).governed_variance(as_of)
-    return governance.governed_read(rows, profile, columns or VARIANCE_SCHEMA.fieldNames())
+    """Publish the variance, then give the rows and columns a reader profile may see of it."""
+    wh = Warehouse(spark, data_dir)
+    publish_variance(wh, as_of)
+    wanted = VARIANCE_SCHEMA.fieldNames() if columns is None else columns
+    return governance.read_published(spark, serving_path(wh, VARIANCE), profile, wanted)
 
 
 def access_audit(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Rows and actual total each profile can see, or its refusal."""
-    return governance.access_audit(Warehouse(spark, data_dir).governed_variance(as_of))
+    """Publish the variance, then report the rows and actual total each profile can see of it, or its refusal."""
+    wh = Warehouse(spark, data_dir)
+    publish_variance(wh, as_of)
+    return governance.access_audit(read_table(spark, serving_path(wh, VARIANCE)))
 
 
 def serving_path(wh: Warehouse, name: str) -> str:
@@ -125,19 +132,23 @@ def serving_path(wh: Warehouse, name: str) -> str:
     return f"{wh.root}/serving/{name}"
 
 
+def publish_variance(wh: Warehouse, as_of: dt.date = AS_OF, rows: DataFrame | None = None) -> DataFrame:
+    """Publish the variance by month with its access rules; returns what became of each month.
+
+    ``rows`` are published instead of the warehouse's own variance; retention for ``as_of`` applies to both.
+    """
+    kept = governance.retention(wh.variance if rows is None else rows, as_of)
+    return publish_partitioned(kept, serving_path(wh, VARIANCE), VARIANCE_SCHEMA, properties={
+        "policy": asdict(governance.DEFAULT_POLICY), "retention_days": governance.RETENTION_DAYS,
+        "as_of": as_of.isoformat()})
+
+
 def publish(wh: Warehouse, as_of: dt.date = AS_OF) -> DataFrame:
-    """Publish the governed variance partitioned by month, its access rules and both dimensions."""
-    published = publish_partitioned(wh.governed_variance(as_of), serving_path(wh, "fct_ecarts_reel_budget"),
-                                    VARIANCE_SCHEMA)
+    """Publish the governed variance and both dimensions; returns the published variance."""
+    publish_variance(wh, as_of)
     materialize(wh.centres, serving_path(wh, "dim_centre_cout"))
     materialize(wh.accounts, serving_path(wh, "dim_compte"))
-    policy = governance.DEFAULT_POLICY
-    rules = {"table": "fct_ecarts_reel_budget", "row_access": policy.row_grants,
-             "confidential_columns": list(policy.tagged), "tag_readers": list(policy.tag_readers),
-             "retention_days": governance.RETENTION_DAYS, "as_of": as_of.isoformat()}
-    wh.spark.createDataFrame([(json.dumps(rules),)], "policy string").coalesce(1).write.mode("overwrite").text(
-        serving_path(wh, "_access_policy"))
-    return published
+    return read_table(wh.spark, serving_path(wh, VARIANCE)).select(*VARIANCE_SCHEMA.fieldNames())
 
 
 def publish_governed_variance(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -145,17 +156,71 @@ def publish_governed_variance(spark: SparkSession, data_dir: str, as_of: dt.date
     return publish(Warehouse(spark, data_dir), as_of)
 
 
+def republish_changed_months(spark: SparkSession, data_dir: str, before: dt.date = dt.date(2026, 7, 21),
+                             as_of: dt.date = AS_OF) -> DataFrame:
+    """Publish the variance without the newest budget version, then with it, and report what each month needed.
+
+    Only months whose rows changed are written again; expired ones are dropped.
+    """
+    wh = Warehouse(spark, data_dir)
+    versions = wh.raw("budget_version")
+    newest = versions.orderBy(F.col("date_validation").desc_nulls_last(), F.col("version_id").desc()).limit(1)
+    unrevised = wh.budget.join(F.broadcast(newest.select("version_id")), "version_id", "left_anti")
+    publish_variance(wh, before, controlling.budget_variance(wh.monthly_actuals, unrevised))
+    statuses = {"created": "cree", "removed": "supprime", "unchanged": "inchange", "changed": "modifie"}
+    named = F.create_map(*[F.lit(x) for pair in statuses.items() for x in pair])
+    return publish_variance(wh, as_of).select(
+        F.to_date(F.concat("partition", F.lit("-01"))).alias("mois"), F.col("rows_before").alias("nb_avant"),
+        F.col("rows_after").alias("nb_apres"), named[F.col("status")].alias("statut"))
+
+
+def money_columns(df: DataFrame) -> tuple[str, ...]:
+    """Columns that hold amounts: confidential wherever they are published."""
+    return tuple(name for name, kind in df.dtypes if kind == MONEY)
+
+
+# Published marts: the warehouse frame behind each, the amount that its audit totals, and its schema.
+GOVERNED_MARTS = {
+    "fct_ventes_reel": ("conformed_sales", "montant_reel",
+                        "id_ligne string, date_vente date, centre_cout_id long, compte_id long, produit_id long, "
+                        "client_id long, montant_reel decimal(18,2), source string"),
+    "fct_budget": ("budget", "montant_budget",
+                   "budget_id long, periode date, centre_cout_id long, compte_id long, version_id long, "
+                   "montant_budget decimal(18,2)"),
+    "fct_forecast": ("forecast", "montant_forecast",
+                     "forecast_id long, periode_cible date, date_revision date, centre_cout_id long, compte_id long, "
+                     "montant_forecast decimal(18,2)"),
+    "fct_allocation_couts": ("allocation", "montant_alloue",
+                             "centre_cout_id long, ca_propre decimal(18,2), cle_repartition decimal(10,4), "
+                             "montant_alloue decimal(18,2)"),
+}
+
+
+def publish_governed_marts(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Publish every finance mart with its access rules, then report what each profile sees in the published copies."""
+    wh = Warehouse(spark, data_dir)
+    for name, (frame, _, schema) in GOVERNED_MARTS.items():
+        df = getattr(wh, frame).to(StructType.fromDDL(schema))
+        policy = governance.AccessPolicy(tagged=money_columns(df))
+        wh.use_table(frame, materialize(df, serving_path(wh, name), properties={"policy": asdict(policy)}))
+    publish_variance(wh, as_of)
+    audits = []
+    for name, amount in {VARIANCE: "montant_reel", **{n: a for n, (_, a, _) in GOVERNED_MARTS.items()}}.items():
+        path = serving_path(wh, name)
+        policy = governance.policy_of(read_commit(spark, path).properties)
+        audit = governance.access_audit(read_table(spark, path), amount=amount, policy=policy, total="total")
+        audits.append(audit.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, audits)
+
+
 def storage_report(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Publish, then report rows, size, partitioning and retention of each published table."""
     wh = Warehouse(spark, data_dir)
     publish(wh, as_of)
-    read = spark.read
+    names = (VARIANCE, "dim_centre_cout", "dim_compte")
+    stored = {name: (read_table(spark, serving_path(wh, name)), read_commit(spark, serving_path(wh, name))) for name in names}
     return governance.storage_report({
-        "fct_ecarts_reel_budget": (read.schema(VARIANCE_SCHEMA).parquet(serving_path(wh, "fct_ecarts_reel_budget")),
-                                   "mois", governance.RETENTION_DAYS),
-        "dim_centre_cout": (read.parquet(serving_path(wh, "dim_centre_cout")), None, None),
-        "dim_compte": (read.parquet(serving_path(wh, "dim_compte")), None, None),
-    })
+        name: (df, commit.partition_by, commit.properties.get("retention_days")) for name, (df, commit) in stored.items()})
 
 
 # Reference SQL (DuckDB) -------------------------------------------------------------------------

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pilotage.functions.parsing import parse_iso_date
 from pilotage.operators import controlling
 from pilotage.plans.context import Warehouse, with_warehouse
 from pilotage.sources.publish import materialize
@@ -123,8 +122,7 @@ def build_warehouse(wh: Warehouse) -> DataFrame:
         written[name] = table
     extra = {
         "dim_produit": wh.accepted("product"),
-        "dim_version_budget": wh.accepted("version").withColumn(
-            "date_validation", parse_iso_date(F.col("date_validation"))),
+        "dim_version_budget": wh.versions,
         "dim_date": date_dimension(wh.spark),
         "fct_budget": wh.budget,
         "fct_forecast": wh.forecast,

@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.legacy.javaCharsets": "true",
+    # An object that repeats a key is still one JSON object; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

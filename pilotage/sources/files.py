@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -53,15 +53,46 @@ def scan_csv_legacy(spark: SparkSession, path: str, columns: Sequence[str], enco
     """
     text = StructType([StructField(c, StringType(), True) for c in columns])
     raw = (spark.read.schema(text).option("header", str(header).lower()).option("sep", separator)
-                .option("encoding", encoding).option("ignoreLeadingWhiteSpace", "false")
-                .option("ignoreTrailingWhiteSpace", "false").csv(path))
+                .option("encoding", encoding).option("escape", '"').option("multiLine", "true")
+                .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     return raw.fillna("", subset=list(columns))
 
 
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def scan_export(spark: SparkSession, path: str, schema: StructType, separator: str, encoding: str,
+                unreadable: str) -> DataFrame:
+    """Exported CSV files under a declared schema of text and number columns.
+
+    An empty cell is empty text, or null in a number column. A cell of a number column that holds
+    anything else is null too, and the map column ``unreadable`` keeps its text under the column's name.
+    Cells may hold line breaks, so a file is read by one task: large exports should be several files.
+    """
+    allow_java_charsets(spark)
+    raw = scan_csv_legacy(spark, path, schema.fieldNames(), encoding, separator)
+    numbers = [f for f in schema.fields if not isinstance(f.dataType, StringType)]
+
+    def value(f: StructField) -> Column:
+        return F.when(F.col(f.name).rlike(NUMBER), F.col(f.name).try_cast(f.dataType))
+
+    failed = [F.when((F.col(f.name) != "") & value(f).isNull(), F.struct(F.lit(f.name).alias("k"), F.col(f.name).alias("v")))
+              for f in numbers]
+    texts = F.map_from_entries(F.array_compact(F.array(*failed))) if failed else F.create_map().cast("map<string,string>")
+    return raw.select(*[value(f).alias(f.name) if f in numbers else F.col(f.name) for f in schema.fields],
+                      texts.alias(unreadable))
+
+
+def allow_java_charsets(spark: SparkSession) -> None:
+    """Let the session read and write encodings such as windows-1252, which Spark refuses by default."""
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+
+
 def write_csv_legacy(df: DataFrame, path: str, encoding: str = "windows-1252", separator: str = ";") -> None:
     """Write text columns in the legacy export layout (used to hand data back to the legacy system)."""
+    allow_java_charsets(df.sparkSession)
     (df.write.mode("overwrite").option("header", "true").option("sep", separator).option("encoding", encoding)
-       .option("emptyValue", "").option("ignoreLeadingWhiteSpace", "false")
+       .option("emptyValue", "").option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
        .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
