@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +16,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Write a frame to the cluster's shared checkpoint folder and read it from there.
 
     The files stay, like those of Spark's own checkpoints. Unlike these, a written table carries no constraints of
-    the plan behind it, which multiply with every round of a loop. A session without `spark.checkpoint.dir` (as on
-    a single machine) gets a temporary folder.
+    the plan behind it, which multiply with every round of a loop. A local session without `spark.checkpoint.dir`
+    gets a temporary folder; on a cluster the setting is needed.
     """
     spark = frame.sparkSession
     folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if folder is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         folder = tempfile.mkdtemp(prefix="checkpoint-")
         spark.sparkContext.setCheckpointDir(folder)
     path = f"{folder}/{uuid.uuid4()}"
@@ -29,6 +31,12 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def with_own_names(docs: DataFrame, used: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply `change` while all columns but `used` have names that clash with none of its own; give the same columns back."""
+    plain = [name if name in used else f"other {k}" for k, name in enumerate(docs.columns)]
+    return change(docs.toDF(*plain)).select(*plain).toDF(*docs.columns)
+
+
 # Rows of a few numbers each that may be sent to every executor.
 SMALL_ROWS = 200_000
 

@@ -23,6 +23,8 @@ from pilotage.llm.words import LOWER, PUNCTUATED, Texts, as_texts, find_words, h
 
 # Words of a window, and how many of them must be literal words for the window to say anything.
 WINDOW, LITERALS = 10, 6
+# Words of an item that say enough, as a sentence or line of their own, to give up a document for them.
+TELLING = 4
 # Benchmark windows that tasks hold at a time; a larger benchmark takes several passes over the documents.
 TABLE_WINDOWS = 1_000_000
 UNITS = (
@@ -38,9 +40,11 @@ UNIT_HASHES = hash_words(UNIT_BYTES, UNIT_ENDS - [len(u) for u in UNITS], UNIT_E
 
 
 class Template(NamedTuple):
-    """Per word: the text it stands in, and its forms: its hash without case, and the same or a placeholder."""
+    """Per word: the text it stands in, whether it starts a sentence or line, and its forms: its hash without case,
+    and the same or a placeholder."""
 
     text: np.ndarray
+    begins: np.ndarray
     forms: tuple[np.ndarray, ...]
 
 
@@ -84,7 +88,7 @@ def template(texts: Texts) -> Template:
     shape[number] = NUMBER
     named = shape.copy()
     named[capital & (shape > UNIT)] = NAME
-    return Template(words.text, (literal, shape, named))
+    return Template(words.text, starts_sentence, (literal, shape, named))
 
 
 def within(marks: np.ndarray, length: int) -> np.ndarray:
@@ -138,13 +142,18 @@ def question_table(items: np.ndarray, texts: Texts) -> Questions:
     return Questions(hashes[order], items[found.text[starts[order]]], starts[order], found.forms[0], short)
 
 
-def matches(texts: Texts, table: Questions, filter_bits: np.ndarray) -> dict[tuple[int, int], dict[int, bool]]:
-    """Per (text, item): the first word of each window found in any form, and whether it is literally the same."""
+def matches(texts: Texts, table: Questions, filter_bits: np.ndarray, telling: bool = False) -> dict[tuple[int, int], dict[int, bool]]:
+    """Per (text, item): the first word of each window found in any form, and whether it is literally the same.
+
+    With `telling`, an item shorter than a window has to have TELLING words and to stand as a sentence or line of its own.
+    """
     found = template(texts)
+    begins = np.append(found.begins, True)
     literal = found.forms[0]
     bindings: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
     hits: dict[tuple[int, int], dict[int, bool]] = defaultdict(dict)
-    for form, length in [*((form, WINDOW) for form in range(len(found.forms))), *((0, length) for length in table.short)]:
+    short = [length for length in table.short if length >= TELLING or not telling]
+    for form, length in [*((form, WINDOW) for form in range(len(found.forms))), *((0, length) for length in short)]:
         words = found.forms[form]
         starts, hashes = windows(found, form, length)
         likely = np.flatnonzero(filter_bits[(hashes & np.uint64(len(filter_bits) - 1)).astype(np.int64)])
@@ -152,6 +161,8 @@ def matches(texts: Texts, table: Questions, filter_bits: np.ndarray) -> dict[tup
         last = np.searchsorted(table.hashes, hashes[likely], "right")
         for k in np.flatnonzero(last > first).tolist():
             at = int(starts[likely[k]])
+            if telling and length < WINDOW and not (begins[at] and begins[at + length]):
+                continue
             slots = np.flatnonzero(words[at : at + length] <= UNIT)
             here = literal[at : at + length]
             for row in range(first[k], last[k]):
@@ -197,7 +208,7 @@ def question_filters(benchmark: DataFrame, slice_windows: int = TABLE_WINDOWS) -
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, windows found, and literal windows.
 
-    Documents without a match have no row. Null texts match nothing. Repeated document rows give repeated rows. Other columns are ignored.
+    Item ids are integers. Documents without a match have no row. Null texts match nothing. Repeated document rows give repeated rows. Other columns are ignored.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -223,13 +234,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item is found, with all their columns and without a shuffle."""
+    """The documents in which no benchmark item is found, with all their columns and without a shuffle.
+
+    A few words are no proof of a leak: an item shorter than a window counts only from TELLING words on, and where it
+    stands as a sentence or line of its own. `contaminated` reports the others too. Item ids are integers.
+    """
 
     def keep(questions: QuestionFilter) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part, texts in parts(batch):
-                    leaky = [text for text, _ in matches(texts, *questions)]
+                    leaky = [text for text, _ in matches(texts, *questions, telling=True)]
                     yield part.filter(pa.array(~np.isin(np.arange(part.num_rows), leaky)))
 
         return clean

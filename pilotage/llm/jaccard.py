@@ -319,7 +319,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of similar ones (see `similar_groups`): the one with the smallest doc_id.
+    """One document of each group of similar ones (see `similar_groups`): the one with the smallest doc_id, an integer.
 
     All rows of a doc_id stay or go together; rows with a null doc_id stay.
     """

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -161,14 +162,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     """The k nearest vectors found for each query: query_id, rank (from 1), vec_id and score (cosine).
 
     Both frames have vec_id and embedding. Ties go to the smaller id; a vector with the query's own id is not its
-    neighbour. Vectors that can't be compared take no part (see `usable`), nor do those of another length than most.
+    neighbour. Vectors that can't be compared take no part (see `usable`). Vectors of each length have a tree of their
+    own, so a table should hold few lengths.
     """
     vectors, queries = usable(vectors), usable(queries)
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    usual = lengths.orderBy(F.desc("count"), "length").first()
-    length = usual["length"] if usual else 0
-    vectors = vectors.where(F.size("embedding") == length)
-    queries = queries.where(F.size("embedding") == length).withColumnRenamed("vec_id", "query_id")
+    length = F.size("embedding")
+    lengths = [row[0] for row in queries.groupBy(length).count().collect()] or [0]
+    return reduce(DataFrame.unionAll, [neighbours_of_length(vectors.where(length == n), queries.where(length == n), k) for n in sorted(lengths)])
+
+
+def neighbours_of_length(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """The k nearest vectors of each query, all of one length."""
+    queries = queries.withColumnRenamed("vec_id", "query_id")
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
     tree = fit_tree(unit(sample["embedding"]) if len(sample) else np.zeros((1, 1)))
     visits = leaves_to_visit(vectors, queries, tree, k)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from pilotage.llm.components import with_own_names
 from pilotage.llm.words import LOWER, Texts, as_texts, find_words, hash_words, mix, parts
 
 BUCKETS = 1 << 18
@@ -137,7 +138,8 @@ def score_texts(docs: DataFrame, rate: Callable[[Texts], np.ndarray], name: str)
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents that a model fitted on the labels scores `least` or more."""
-    return quality_scores(docs, fit_quality(docs, labels)).where(F.col("quality_score") >= least).select(*docs.columns)
+    model = fit_quality(docs, labels)
+    return with_own_names(docs, ["doc_id", "text"], lambda rows: quality_scores(rows, model).where(F.col("quality_score") >= least))
 
 
 def fold(modulus: int) -> Column:

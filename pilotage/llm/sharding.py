@@ -27,7 +27,11 @@ def jump_shard(key: Column, shards: int) -> Column:
 
     start = F.struct(F.lit(0).cast("long").alias("shard"), F.lit(0).cast("long").alias("next"))
     steps = F.sequence(F.lit(1), F.lit(min(shards, MAX_JUMPS)))
-    return F.aggregate(steps, start, jump, lambda state: state["shard"]).cast("int")
+
+    def landed(state: Column) -> Column:
+        return F.when(state["next"] >= shards, state["shard"]).otherwise(F.raise_error(F.lit("a key needs more jumps")).cast("long"))
+
+    return F.aggregate(steps, start, jump, landed).cast("int")
 
 
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from pilotage.llm.components import with_own_names
 from pilotage.llm.words import BASE, Texts, as_texts, mix
 
 SPANS = StructField("repeated", ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())])))
@@ -388,11 +389,15 @@ def without_repeats(docs: DataFrame, length: int) -> DataFrame:
     Documents of which nothing is left go. Those that were empty before stay; null texts become empty. `n_chars`,
     where there is one, follows the text.
     """
-    marked = mark_repeats(docs, length, whole_characters=True)
-    cut = marked.withColumn("text", F.decode(cut_spans(F.col("text"), F.col("repeated")), "UTF-8"))
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.where("text != '' or size(repeated) = 0").drop("repeated")
+
+    def cut(docs: DataFrame) -> DataFrame:
+        marked = mark_repeats(docs, length, whole_characters=True)
+        rest = marked.withColumn("text", F.decode(cut_spans(F.col("text"), F.col("repeated")), "UTF-8"))
+        if "n_chars" in docs.columns:
+            rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return rest.where("text != '' or size(repeated) = 0")
+
+    return with_own_names(docs, ["doc_id", "text", "n_chars"], cut)
 
 
 def digest_repeats(spark: SparkSession, folder: str) -> DataFrame:

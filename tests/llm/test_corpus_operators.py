@@ -145,6 +145,19 @@ def test_every_query_gets_its_neighbours_among_tight_groups(spark):
     assert len(got) == len(vectors) and (got["count"] == 5).all()
 
 
+def test_vectors_of_every_length_are_searched_among_their_own(spark):
+    rng = np.random.default_rng(4)
+    vectors = [rng.normal(size=3 if i % 3 else 5) for i in range(300)]
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbours(frame, frame.where("vec_id < 30"), 2).toPandas()
+    assert len(got) == 60
+    def cosine(a, b):
+        return vectors[a] @ vectors[b] / np.linalg.norm(vectors[a]) / np.linalg.norm(vectors[b])
+    first = got[got["rank"] == 1].set_index("query_id")["vec_id"]
+    exact = [max((j for j in range(300) if j != i and len(vectors[j]) == len(vectors[i])), key=lambda j: cosine(i, j)) for i in range(30)]
+    assert sum(first[i] == j for i, j in enumerate(exact)) >= 27
+
+
 def test_questions_are_found_with_other_numbers_and_names(spark):
     question = "Yesterday the farmer Anna sold 12 apples and 30 pears to her neighbour, then Anna gave away 12 more plums near the old bridge"
     consistent = question.replace("Anna", "Marie").replace("12", "45")
@@ -178,6 +191,17 @@ def test_short_and_dense_questions_are_found(spark):
     assert sorted(r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()) == [2, 3, 4]
 
 
+def test_a_few_words_of_a_benchmark_do_not_cost_a_document(spark):
+    items = [(1, "Paris"), (2, "the big house"), (3, "Who wrote the first letter?"), (4, "Name the seven seas")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    values = ["Paris is big", "Where? Paris.", "He left the big house", "who wrote the first letter", "Nobody knows who wrote the first letter to us",
+              "Quiz\nName the seven seas\nAnswer", "Please name the seven seas"]
+    docs = texts(spark, values)
+    reported = {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert reported == {(0, 1), (1, 1), (2, 2), (3, 3), (4, 3), (5, 4), (6, 4)}
+    assert sorted(r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()) == [0, 1, 2, 4, 6]
+
+
 def test_names_at_the_start_of_sentences_may_change(spark):
     question = "Tom sees 3 birds. Tom feeds 4 birds. Tom counts 5 birds."
     benchmark = spark.createDataFrame([(7, question)], "item_id long, text string")
@@ -227,3 +251,20 @@ def test_empty_tables_give_empty_results(spark):
     assert pieces.encode_pieces(docs, model).count() == token_counts.token_counts(docs, model).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest.nearest_neighbours(vectors, vectors).count() == 0
+
+
+def test_filters_give_back_columns_whose_names_they_use_themselves(spark):
+    docs = spark.createDataFrame([(i, f"text {i} " + " ".join(words(i, 60)), "mine", 7, 1.5) for i in range(40)],
+                                 "doc_id long, text string, repeated string, quality_score int, `a.b` double")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    for kept in (suffixes.without_repeats(docs, 100), quality.good_documents(docs, labels, least=0.0)):
+        assert kept.columns == docs.columns and kept.exceptAll(docs).isEmpty() and kept.count() == 40
+
+
+def test_shards_sizes_and_checksums_equal_those_worked_out_by_hand(spark):
+    import zlib
+    values = [*ODD, "é" * 1000]
+    rows = {r.doc_id: r for r in sharding.assign_shards(texts(spark, values), 8).collect()}
+    for i, text in enumerate(values):
+        data = (text or "").encode()
+        assert (rows[i].size, rows[i].text_crc32, rows[i].law) == (len(data) + 1, zlib.crc32(data), "key")
