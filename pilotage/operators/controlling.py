@@ -165,6 +165,53 @@ def budget_alerts(variance: DataFrame, centres: DataFrame, accounts: DataFrame,
                     .orderBy(F.abs(F.col("ecart_pct")).desc(), F.col("periode").asc_nulls_last(), "centre", "compte"))
 
 
+def _or_zero(amount: Column) -> Column:
+    return F.coalesce(amount, F.lit(0).cast(MONEY))
+
+
+def year_end_landing(figures: DataFrame, actuals: DataFrame, closed: dt.date) -> DataFrame:
+    """Where each centre and account will end the year of ``closed``, the first day of its last closed month.
+
+    Actuals count up to that month, forecasts after it. Accounts that never had actuals are left out: theirs
+    are not recorded, and a landing without them would look like a saving.
+    """
+    recorded = actuals.select("compte_id").distinct()
+    done, ahead = F.col("periode") <= closed, F.col("periode") > closed
+    year = figures.where(F.year("periode") == closed.year).join(recorded, figures.compte_id.eqNullSafe(recorded.compte_id), "left_semi")
+    sums = year.groupBy("centre_cout_id", "compte_id").agg(
+        F.sum(F.when(done, F.col("montant_reel"))).cast(MONEY).alias("realise"),
+        F.sum(F.when(ahead, F.col("montant_forecast"))).cast(MONEY).alias("reste_prevu"),
+        F.sum("montant_budget").cast(MONEY).alias("budget"),
+        (F.lit(12 - closed.month) - F.count(F.when(ahead, F.col("montant_forecast")))).cast("int").alias("mois_sans_prevision"))
+    known = F.col("realise").isNotNull() | F.col("reste_prevu").isNotNull()
+    landing = F.when(known, _or_zero(F.col("realise")) + _or_zero(F.col("reste_prevu"))).cast(MONEY)
+    return sums.withColumn("atterrissage", landing).select(
+        "centre_cout_id", "compte_id", "realise", "reste_prevu", "atterrissage", "budget",
+        (F.col("atterrissage") - F.col("budget")).cast(MONEY).alias("ecart"), "mois_sans_prevision")
+
+
+def forecast_accuracy(forecast: DataFrame, actuals: DataFrame, closed: dt.date) -> DataFrame:
+    """How far each forecast revision was from the actuals of months up to ``closed``, per centre and account.
+
+    A forecast month without sales had an actual of 0. Accounts that never had actuals are left out.
+    """
+    recorded = actuals.select("compte_id").distinct()
+    month = month_start(F.col("periode_cible"))
+    past = forecast.where(F.col("date_revision").isNotNull() & (month <= closed))
+    past = past.join(recorded, past.compte_id.eqNullSafe(recorded.compte_id), "left_semi")
+    planned = past.groupBy("date_revision", month.alias("periode"), "centre_cout_id", "compte_id").agg(
+        F.sum("montant_forecast").cast(MONEY).alias("prevu"))
+    real = actuals.select(*[F.col(k).alias(f"_{k}") for k in KEYS], F.col("montant_reel").alias("reel"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEYS]
+    months = planned.join(real, same, "left").withColumn("reel", _or_zero(F.col("reel")))
+    gap = F.abs(_or_zero(F.col("prevu")) - F.col("reel"))
+    sums = months.groupBy("date_revision", "centre_cout_id", "compte_id").agg(
+        F.count(F.lit(1)).cast("int").alias("nb_mois"), F.sum("prevu").cast(MONEY).alias("prevu"),
+        F.sum("reel").cast(MONEY).alias("reel"), F.sum(gap).cast(MONEY).alias("ecart_absolu"))
+    rate = ratio_to_decimal(unscaled(F.col("ecart_absolu")), unscaled(F.abs(F.col("reel"))), 4, "decimal(18,4)")
+    return sums.withColumn("taux_erreur", rate)
+
+
 def covered_centres(centres: DataFrame, path: str) -> DataFrame:
     """Pairs (centre, covered): each centre with itself and all centres below it, once each.
 

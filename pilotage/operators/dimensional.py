@@ -106,3 +106,30 @@ def golden_customers(crm_customers: DataFrame, crosswalk: DataFrame) -> DataFram
         F.col("rscli").alias("libelle"), F.lit(None).cast("string").alias("segment"),
         F.lit(None).cast("string").alias("siret"), F.lit("ERP_LEGACY_ONLY").alias("source"))
     return crm.unionByName(legacy)
+
+
+def customer_revenue(sales: DataFrame, lines: DataFrame, crosswalk: DataFrame, customers: DataFrame) -> DataFrame:
+    """Yearly revenue of each customer over the CRM and the legacy ERP, every sale counted once.
+
+    An ERP line belongs to the CRM customer proposed for its code, else to the legacy-only customer of the
+    code's name; a code unknown to both has no customer. Null customers and years are groups of their own.
+    """
+    def yearly(rows: DataFrame, key: str, date: str, amount: str) -> DataFrame:
+        return rows.groupBy(F.col(key), F.year(date).alias("annee")).agg(
+            F.count(F.lit(1)).alias("nb"), F.sum(amount).cast(MONEY).alias("ca"))
+
+    legacy_only = customers.where(F.col("source") == "ERP_LEGACY_ONLY").select(
+        F.col("libelle").alias("rscli"), F.col("client_id").alias("_own"))
+    owners = crosswalk.join(legacy_only, "rscli", "left").groupBy("cdcli").agg(
+        F.min(F.coalesce(F.col("client_crm_id_propose").cast("long"), F.col("_own"))).alias("client_id"))
+    # Sales are summed per code and year before they meet their customers.
+    erp = yearly(lines.where("ligne_valide"), "cdcli", "date_piece", "montant_ht").join(owners, "cdcli", "left")
+    crm = yearly(sales, "client_id", "date_vente", "montant_reel")
+    zero = F.lit(0).cast(MONEY)
+    both = crm.select("client_id", "annee", "nb", F.col("ca").alias("ca_crm"), zero.alias("ca_erp")).unionByName(
+        erp.select("client_id", "annee", "nb", zero.alias("ca_crm"), F.col("ca").alias("ca_erp")))
+    totals = both.groupBy("client_id", "annee").agg(F.sum("nb").alias("nb_ventes"), *[
+        F.coalesce(F.sum(c), F.lit(0)).cast(MONEY).alias(c) for c in ("ca_crm", "ca_erp")])
+    names = customers.groupBy("client_id").agg(F.min("libelle").alias("libelle"))
+    return totals.join(names, "client_id", "left").select(
+        "client_id", "annee", "libelle", "nb_ventes", "ca_crm", "ca_erp", (F.col("ca_crm") + F.col("ca_erp")).cast(MONEY).alias("ca_total"))

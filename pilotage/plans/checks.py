@@ -192,7 +192,7 @@ def reconcile(wh: Warehouse) -> DataFrame:
         "budget_line": ("budget", budget.agg(one, _total(F.col("montant_budget")))),
         "forecast_line": ("forecast", forecast.agg(one, _total(F.col("montant_forecast")))),
     }
-    sales = wh.mart("fct_ventes_reel")
+    sales = wh.mart("fct_ventes_reel_conforme")
     facts = {
         "crm_sale": sales.where("source = 'CRM'").agg(one, _total(F.col("montant_reel"))),
         "erp_export_line": sales.where("source = 'ERP_LEGACY'").agg(one, _total(F.col("montant_reel"))),
@@ -215,7 +215,7 @@ def reconcile(wh: Warehouse) -> DataFrame:
 def reconcile_source_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sales, budget and forecast facts, then check them row for row and cent for cent against their feeds."""
     wh = Warehouse(spark, data_dir)
-    for name, facts in (("fct_ventes_reel", wh.conformed_sales), ("fct_budget", wh.budget), ("fct_forecast", wh.forecast)):
+    for name, facts in (("fct_ventes_reel_conforme", wh.conformed_sales), ("fct_budget", wh.budget), ("fct_forecast", wh.forecast)):
         materialize(facts, wh.mart_path(name))
     return reconcile(wh)
 

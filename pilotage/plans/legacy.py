@@ -18,7 +18,7 @@ CLEAN_COLUMNS = ("numpce", "cdcli", "compte_code", "date_piece", "montant_ht", "
 def clean_erp_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed accepted ERP lines; replaces the migrated-lines table."""
     wh = Warehouse(spark, data_dir)
-    return materialize(wh.clean_erp.select(*CLEAN_COLUMNS), wh.mart_path("erp_lignes_nettoyees"))
+    return materialize(wh.clean_erp, wh.mart_path("erp_lignes_nettoyees")).select(*CLEAN_COLUMNS)
 
 
 def erp_line_validity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +31,25 @@ def legacy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return migration.legacy_profile(Warehouse(spark, data_dir).raw("erp_export_line"))
 
 
+# Lines sorted by document, in small row groups with filters over both keys, so that a lookup reads few of them.
+INDEXED_LINES = {"parquet.block.size": str(4 * 1024 * 1024), "parquet.bloom.filter.enabled#numpce": "true",
+                 "parquet.bloom.filter.enabled#cdcli": "true"}
+
+
+def store_erp_lines(wh: Warehouse, options: dict[str, str] | None = None) -> DataFrame:
+    """Store the raw ERP lines for lookups by document number or customer code; read them with ``wh.mart``."""
+    lines = wh.raw("erp_export_line")
+    ordered = lines.repartitionByRange("numpce").sortWithinPartitions("numpce")
+    return materialize(ordered, wh.mart_path("erp_lignes_brutes"), options=INDEXED_LINES | (options or {}))
+
+
 def erp_record_lookup(spark: SparkSession, data_dir: str, documents: Sequence[str] | None = None,
                       customers: Sequence[str] | None = None) -> DataFrame:
     """Raw lines of the given documents or customer codes, exact match, repeats kept.
 
     Without lists, runs the standing audit request: every line whose customer code is missing
-    from the legacy customer file, found by a semi join so the codes never reach the driver.
+    from the legacy customer file, found by a semi join so the codes never reach the driver. For many
+    lookups, run :func:`store_erp_lines` once and use :func:`pilotage.operators.migration.record_lookup` on it.
     """
     wh = Warehouse(spark, data_dir)
     lines = wh.raw("erp_export_line")

@@ -3,10 +3,12 @@ rolling forecast and the whole warehouse build."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pilotage.operators import controlling
+from pilotage.operators import controlling, dimensional
 from pilotage.plans.context import Warehouse, with_warehouse
 from pilotage.sources.publish import materialize
 
@@ -14,7 +16,7 @@ from pilotage.sources.publish import materialize
 def conformed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM sales plus valid ERP lines, keys resolved; replaces the sales fact table."""
     wh = Warehouse(spark, data_dir)
-    return materialize(wh.conformed_sales, wh.mart_path("fct_ventes_reel"))
+    return materialize(wh.conformed_sales, wh.mart_path("fct_ventes_reel_conforme"))
 
 
 def unified_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +60,24 @@ def variance_by_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return controlling.variance_by_hierarchy(figures, wh.centres, covered, wh.accepted("account"))
 
 
+def year_end_landing(spark: SparkSession, data_dir: str, closed: dt.date = dt.date(2025, 9, 1)) -> DataFrame:
+    """Actuals of closed months plus the latest forecast for the rest of the year, against the full-year budget."""
+    wh = Warehouse(spark, data_dir)
+    return controlling.year_end_landing(actual_budget_forecast(spark, data_dir), wh.monthly_actuals, closed)
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str, closed: dt.date = dt.date(2025, 9, 1)) -> DataFrame:
+    """Error of each forecast revision over the closed months it projected."""
+    wh = Warehouse(spark, data_dir)
+    return controlling.forecast_accuracy(wh.forecast, wh.monthly_actuals, closed)
+
+
+def customer_revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's yearly revenue across the legacy ERP and the CRM."""
+    wh = Warehouse(spark, data_dir)
+    return dimensional.customer_revenue(wh.crm_sales, wh.clean_erp, wh.crosswalk, wh.golden_customers)
+
+
 def cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pro-rata spread of unassigned sales; replaces the allocation mart."""
     wh = Warehouse(spark, data_dir)
@@ -96,6 +116,18 @@ def golden_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).golden_customers
 
 
+# Stored tables in the order they are built, with the warehouse frame that each one holds.
+STORED_FRAMES = {
+    "stg_crm__dimensions": "crm_dimensions", "stg_crm__fact_ventes_reel": "crm_sales",
+    "stg_finance__fact_budget": "budget", "stg_finance__fact_forecast": "forecast",
+    "stg_logs__app_events": "events", "dim_centre_cout": "centres", "dim_compte": "accounts",
+    "erp_lignes_nettoyees": "clean_erp", "fact_ventes_erp_migre": "migrated_lines",
+    "fct_ventes_reel_conforme": "conformed_sales", "dim_client": "golden_customers",
+    "fct_ventes_reel": "unified_sales", "fct_ecarts_reel_budget": "variance",
+    "fct_allocation_couts": "allocation",
+}
+
+
 def build_warehouse(wh: Warehouse) -> DataFrame:
     """Write every staging table, dimension, fact and mart, then return each table's row count.
 
@@ -106,17 +138,8 @@ def build_warehouse(wh: Warehouse) -> DataFrame:
     from pilotage.operators.dimensional import date_dimension
     from pilotage.plans.checks import quality_results
 
-    order = [
-        ("stg_crm__dimensions", "crm_dimensions"), ("stg_crm__fact_ventes_reel", "crm_sales"),
-        ("stg_finance__fact_budget", "budget"), ("stg_finance__fact_forecast", "forecast"),
-        ("stg_logs__app_events", "events"), ("dim_centre_cout", "centres"), ("dim_compte", "accounts"),
-        ("erp_lignes_nettoyees", "clean_erp"), ("fact_ventes_erp_migre", "migrated_lines"),
-        ("fct_ventes_reel_conforme", "conformed_sales"), ("dim_client", "golden_customers"),
-        ("fct_ventes_reel", "unified_sales"), ("fct_ecarts_reel_budget", "variance"),
-        ("fct_allocation_couts", "allocation"),
-    ]
     written = {}
-    for name, attribute in order:
+    for name, attribute in STORED_FRAMES.items():
         table = materialize(getattr(wh, attribute), wh.mart_path(name))
         wh.use_table(attribute, table)
         written[name] = table
@@ -228,6 +251,23 @@ FROM (WITH RECURSIVE below(top, centre) AS (
 JOIN dim_centre t ON t.centre_cout_id = p.top JOIN comparison c ON c.centre_cout_id = p.centre
 LEFT JOIN acc_account g ON g.compte_id = c.compte_id
 GROUP BY t.centre_cout_id, t.libelle, c.periode, g.nature""")
+YEAR_END_LANDING_SQL = with_warehouse(COMPARISON_CTES_SQL + """
+SELECT centre_cout_id, compte_id, realise, reste_prevu,
+       CASE WHEN realise IS NOT NULL OR reste_prevu IS NOT NULL THEN coalesce(realise, 0) + coalesce(reste_prevu, 0) END AS atterrissage,
+       budget, atterrissage - budget AS ecart, mois_sans_prevision
+FROM (SELECT centre_cout_id, compte_id, sum(montant_reel) FILTER (WHERE month(periode) <= 9) AS realise,
+             sum(montant_forecast) FILTER (WHERE month(periode) > 9) AS reste_prevu, sum(montant_budget) AS budget,
+             3 - count(montant_forecast) FILTER (WHERE month(periode) > 9) AS mois_sans_prevision
+      FROM comparison WHERE year(periode) = 2025 AND EXISTS (FROM actuals a WHERE a.compte_id IS NOT DISTINCT FROM comparison.compte_id)
+      GROUP BY ALL)""")
+FORECAST_ACCURACY_SQL = with_warehouse(f""",
+planned AS (SELECT date_revision, date_trunc('month', periode_cible)::DATE AS periode, centre_cout_id, compte_id, sum(montant_forecast) AS prevu
+            FROM stg_forecast WHERE date_revision IS NOT NULL AND periode_cible < DATE '2025-10-01'
+              AND compte_id IN (SELECT compte_id FROM actuals) GROUP BY ALL),
+sums AS (SELECT date_revision, p.centre_cout_id, p.compte_id, count(*) AS nb_mois, sum(prevu) AS prevu,
+                sum(coalesce(montant_reel, 0)) AS reel, sum(abs(prevu - coalesce(montant_reel, 0))) AS ecart_absolu
+         FROM planned p LEFT JOIN actuals a USING (periode, centre_cout_id, compte_id) GROUP BY ALL)
+SELECT *, {_round_ratio_sql(_cents("ecart_absolu"), _cents("abs(reel)"), 4)} / 10000 AS taux_erreur FROM sums""")
 COST_ALLOCATION_SQL = with_warehouse(ALLOCATION_CTES_SQL + "SELECT * FROM allocation")
 PHASE_BUDGET_SQL = with_warehouse(f""",
 bases AS (SELECT centre_cout_id, compte_id, version_id, {_cents("sum(montant_budget)")} AS s,

@@ -122,10 +122,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, read_commit(spark, path))
 
 
-def write_version(df: DataFrame, path: str, partition_by: str | None = None) -> Commit:
+def write_version(df: DataFrame, path: str, partition_by: str | None = None, options: dict | None = None) -> Commit:
     """Write ``df`` under a version of its own, without making it the table's current one."""
     folder = f"version={uuid.uuid4().hex}"
-    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer = df.write.options(**(options or {}))
+    writer = writer.partitionBy(partition_by) if partition_by else writer
     writer.parquet(f"{path}/{folder}")
     folders = [folder]
     if partition_by:
@@ -138,9 +139,13 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return _read(df.sparkSession, path, write_version(df, path))
 
 
-def materialize(df: DataFrame, path: str, partition_by: str | None = None, properties: dict | None = None) -> DataFrame:
-    """Replace the table at ``path`` by ``df`` in one step and return what was written."""
-    written = write_version(df, path, partition_by)
+def materialize(df: DataFrame, path: str, partition_by: str | None = None, properties: dict | None = None,
+                options: dict | None = None) -> DataFrame:
+    """Replace the table at ``path`` by ``df`` in one step and return what was written.
+
+    ``properties`` are kept with the table, ``options`` go to the Parquet writer.
+    """
+    written = write_version(df, path, partition_by, options)
     _commit(df.sparkSession, path, schema=written.schema, partition_by=partition_by, folders=written.folders,
             properties=properties or {})
     return _read(df.sparkSession, path, written)
