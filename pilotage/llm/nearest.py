@@ -18,12 +18,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pilotage.llm.components import checkpointed
+
 # Vectors that the tree is fitted on, at most; children of a node; vectors of the sample in a leaf, at most.
 SAMPLE, CHILDREN, LEAF = 20_000, 8, 128
 # Queries whose exact neighbours set the number of leaves to visit, and the share of neighbours to reach.
 PROBES, RECALL = 200, 0.97
-# Vectors that are compared in one task; a larger leaf is split and its queries go to every part.
-PART = 20_000
+# Queries that are sent to all tasks at a time.
+QUERIES = 20_000
 
 
 class Tree(NamedTuple):
@@ -116,12 +118,15 @@ def compare(queries: pd.DataFrame, vectors: pd.DataFrame, k: int) -> pd.DataFram
         # Rounded, so that copies of one vector tie wherever they stand; the kept scores are computed anew below.
         near = np.round(units_of @ units.T, 12)
         near[own[:, None] == ids] = -np.inf
-        least = np.partition(near, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
-        for row, query in enumerate(own):
-            close = np.flatnonzero((near[row] >= least[row]) & (near[row] > -np.inf))
-            top = close[np.argsort(-near[row, close], kind="stable")[:k]]
-            score = np.einsum("ij,j->i", units[top], units_of[row])
-            found.append(pd.DataFrame({"query_id": query, "vec_id": ids[top], "score": score}))
+        least = np.partition(near, -min(k, len(ids)), axis=1)[:, -min(k, len(ids)), None]
+        row, vector = np.nonzero((near >= least) & (near > -np.inf))
+        # By query, then the nearest first; vectors stand in the order of their ids.
+        order = np.lexsort((vector, -near[row, vector], row))
+        row, vector = row[order], vector[order]
+        kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+        row, vector = row[kept], vector[kept]
+        score = np.einsum("ij,ij->i", units[vector], units_of[row])
+        found.append(pd.DataFrame({"query_id": own[row], "vec_id": ids[vector], "score": score}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
@@ -183,51 +188,45 @@ def neighbours_of_length(vectors: DataFrame, queries: DataFrame, k: int) -> Data
             if len(frame):
                 yield frame.assign(leaf=file_vectors(unit(frame["embedding"]), tree))
 
+    # Neighbouring leaves lie together, and a large one is spread over several tasks.
     filed = vectors.mapInPandas(file, "vec_id long, embedding array<double>, leaf long")
-    # Leaves are packed into parts of about PART vectors; a leaf beyond that is split over several parts.
-    sizes = filed.groupBy("leaf").count().toPandas().set_index("leaf")["count"].sort_index()
+    filed = checkpointed(filed.repartitionByRange("leaf", "vec_id").sortWithinPartitions("leaf"))
+    sizes = filed.groupBy("leaf").count().toPandas().set_index("leaf")["count"]
     held = sizes.reindex(range(len(tree.first)), fill_value=0).to_numpy()
-    begin = np.concatenate([[0], np.cumsum(sizes.to_numpy())])
-    first = {leaf: int(a // PART) for leaf, a in zip(sizes.index, begin)}
-    last = {leaf: int((b - 1) // PART) for leaf, b in zip(sizes.index, begin[1:])}
-    blocks = 1 + queries.count() // PART
-
-    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            hashed = pd.util.hash_array(frame["vec_id"].to_numpy())
-            low, high = frame["leaf"].map(first).to_numpy(), frame["leaf"].map(last).to_numpy()
-            yield frame.assign(part=low + (hashed % (high - low + 1).astype(np.uint64)).astype(np.int64))
 
     def visit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = []
-            for query, embedding, own in zip(frame["query_id"], frame["embedding"], frame["own"]):
-                by_part: dict[int, list[int]] = {}
-                for leaf in visit_leaves(unit(pd.Series([embedding]))[0], tree, visits, held, k + own):
-                    for part in range(first[leaf], last[leaf] + 1) if leaf in first else ():
-                        by_part.setdefault(part, []).append(leaf)
-                rows += [(query, embedding, part, leaves) for part, leaves in by_part.items()]
-            yield pd.DataFrame(rows, columns=["query_id", "embedding", "part", "leaves"])
-
-    def search(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-        visited = queries.explode("leaves").groupby("leaves")
-        found = [compare(visited.get_group(leaf), rows, k) for leaf, rows in vectors.groupby("leaf") if leaf in visited.groups]
-        found = pd.concat(found or [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})])
-        return found.sort_values(["score", "vec_id"], ascending=[False, True]).groupby("query_id").head(k)
+            leaves = [
+                visit_leaves(unit(pd.Series([embedding]))[0], tree, visits, held, k + own)
+                for embedding, own in zip(frame["embedding"], frame["own"])
+            ]
+            yield frame[["query_id", "embedding"]].assign(leaves=leaves)
 
     # Vectors with the query's own id are not its neighbours, so they don't count among those it has to meet.
-    own = vectors.groupBy(F.col("vec_id").alias("query_id")).agg(F.count("*").alias("own"))
+    own = filed.groupBy(F.col("vec_id").alias("query_id")).agg(F.count("*").alias("own"))
     asked = queries.join(own, "query_id", "left").fillna(0, "own")
-    asked = asked.mapInPandas(visit, "query_id long, embedding array<double>, part long, leaves array<long>")
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
-    placed = filed.mapInPandas(place, "vec_id long, embedding array<double>, leaf long, part long")
-    placed = placed.withColumn("block", F.explode(F.array(*map(F.lit, range(blocks)))))
-    hits = (
-        asked.groupBy("part", "block")
-        .cogroup(placed.groupBy("part", "block"))
-        .applyInPandas(search, "query_id long, vec_id long, score double")
-    )
-    return best(hits, k)
+    asked = checkpointed(asked.mapInPandas(visit, "query_id long, embedding array<double>, leaves array<long>"))
+    blocks = 1 + asked.count() // QUERIES
+    found = [search_leaves(filed, asked.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block), k) for block in range(blocks)]
+    return best(reduce(DataFrame.unionAll, found), k)
+
+
+def search_leaves(filed: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The k nearest vectors that each task holds in the leaves that a block of queries visits.
+
+    The queries go to the tasks; the vectors stay where they are.
+    """
+    asked = asked.toPandas()
+    visited = asked.drop(columns="leaves").join(asked["leaves"].explode().rename("leaf")).groupby("leaf")
+
+    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        for frame in frames:
+            hits = [compare(visited.get_group(leaf), rows, k) for leaf, rows in frame.groupby("leaf") if leaf in visited.groups]
+            found = pd.concat([found, *hits]).sort_values(["score", "vec_id"], ascending=[False, True]).groupby("query_id").head(k)
+        yield found
+
+    return filed.mapInPandas(search, "query_id long, vec_id long, score double")
 
 
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
