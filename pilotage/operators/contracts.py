@@ -159,10 +159,12 @@ def _json_type_checks(kind: Column, num: Column) -> dict[str, Column]:
 
 def parsed_object(doc: Column) -> Column:
     """The document as a map of its top-level keys to variant values; null unless it is one JSON object."""
-    # The parser stops after the first value, so text that follows it shows only inside brackets.
+    # The parser stops after the first value. Nothing can follow an object that ends with the text's only closing
+    # brace; elsewhere, text that follows shows only inside brackets.
+    whole = F.try_variant_get(F.try_parse_json(doc), "$", "map<string,variant>")
     inside = F.try_parse_json(F.concat(F.lit("["), doc, F.lit("]")))
     objects = F.try_variant_get(inside, "$", "array<map<string,variant>>")
-    return F.when(F.size(objects) == 1, objects[0])
+    return F.when(F.instr(doc, "}") == F.char_length(doc), whole).when(F.size(objects) == 1, objects[0])
 
 
 def _field_facts(obj: Column, rule: Rule) -> dict[str, Column]:
