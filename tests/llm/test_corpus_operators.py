@@ -90,7 +90,13 @@ def test_similar_groups_equal_brute_force(spark, length, percent):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
-def test_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("common", [suffixes.COMMON, 3])
+def test_repeats_equal_brute_force(spark, monkeypatch, common):
+    # Small blocks and buckets, so that passages meet across them; with the low limit most grams count as common.
+    monkeypatch.setattr(suffixes, "COMMON", common)
+    monkeypatch.setattr(suffixes, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(suffixes, "BUCKET_GRAMS", 300)
+    monkeypatch.setattr(suffixes, "RANGES", 2)
     passage = "é".join(words(1, 40))
     values = ODD + [" ".join(words(s, 30)) + (passage if s % 3 else passage[7:90]) + "a" * s for s in range(20, 40)] + ["b" * 200, "b" * 80]
     seen, expected = set(), {}
