@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pilotage.llm.components import checkpointed, connected_components, small_side
@@ -240,13 +240,20 @@ def similar(group: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
-def tiles(clusters: DataFrame, shared: int) -> DataFrame:
-    """Give each clustered set the tiles that it is compared in: fingerprint, doc_id, tiles.
+def chunked(clusters: DataFrame) -> DataFrame:
+    """Give each clustered set the number of chunks that its cluster is cut into: print, doc_id, component, chunks."""
+    large = clusters.groupBy("component").agg(F.count("*").alias("members")).where(F.col("members") > TILE // 2)
+    chunks = F.ceil(F.coalesce("members", F.lit(1)) / F.lit(TILE // 2)).cast("int").alias("chunks")
+    # Only large clusters are looked up, and these are few.
+    return clusters.join(small_side(checkpointed(large)), "component", "left").select("print", "doc_id", "component", chunks)
+
+
+def tiles(shared: int) -> Column:
+    """The tiles that a set with print, component and chunks is compared in.
 
     Small clusters go to `shared` tiles together. A large one is cut into chunks, and each two chunks meet in a tile.
     """
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("members"))
-    chunks = F.ceil(F.col("members") / F.lit(TILE // 2)).cast("int")
+    chunks = F.col("chunks")
     own = F.pmod(F.xxhash64("print"), chunks).cast("int")
     met = F.transform(
         F.sequence(F.lit(0), chunks - 1),
@@ -255,8 +262,7 @@ def tiles(clusters: DataFrame, shared: int) -> DataFrame:
     small = F.struct(
         F.pmod(F.xxhash64("component"), F.lit(shared)).alias("of"), F.lit(-1).alias("i"), F.lit(-1).alias("j")
     )
-    tile = F.when(F.col("members") <= TILE // 2, F.array(small)).otherwise(met)
-    return clusters.join(sizes, "component").select("print", "doc_id", tile.alias("tiles"))
+    return F.when(chunks == 1, F.array(small)).otherwise(met)
 
 
 def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -295,16 +301,15 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
                 # Another row of the same doc_id may hold another text.
                 right = pa.array(part.column("print").to_numpy() == sets.prints)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("print"), part.column("tiles"), pa.array(shingles, pa.binary())],
-                    ["print", "tiles", "shingles"],
+                    [*[part.column(name) for name in ("print", "component", "chunks")], pa.array(shingles, pa.binary())],
+                    ["print", "component", "chunks", "shingles"],
                 ).filter(right)
 
     shared = 1 + clusters.count() // TILE
-    wanted = named.join(small_side(checkpointed(tiles(clusters, shared))), "doc_id").select("text", "print", "tiles")
-    kind = wanted.schema["tiles"].dataType.simpleString()
-    compared = wanted.mapInArrow(fetch, f"print long, tiles {kind}, shingles binary")
+    wanted = named.join(small_side(checkpointed(chunked(clusters))), "doc_id").select("text", "print", "component", "chunks")
+    compared = wanted.mapInArrow(fetch, "print long, component long, chunks int, shingles binary")
     links = (
-        compared.select(F.explode("tiles").alias("tile"), "print", "shingles")
+        compared.select(F.explode(tiles(shared)).alias("tile"), "print", "shingles")
         .repartition(2 * shared, "tile")
         .groupBy("tile")
         .applyInArrow(lambda group: similar(group, percent), "a long, b long")

@@ -70,8 +70,10 @@ def shingles(text, length):
     return {tuple(found[i : i + length]) for i in range(max(1, len(found) - length + 1))} if found else set()
 
 
-@pytest.mark.parametrize("length,percent", [(4, 85), (5, 80)])
-def test_similar_groups_equal_brute_force(spark, length, percent):
+@pytest.mark.parametrize("length,percent,tile", [(4, 85, jaccard.TILE), (5, 80, jaccard.TILE), (5, 80, 6)])
+def test_similar_groups_equal_brute_force(spark, monkeypatch, length, percent, tile):
+    # With the small tile, clusters are cut into chunks.
+    monkeypatch.setattr(jaccard, "TILE", tile)
     values = list(ODD)
     for seed in range(12):
         base = words(seed, 20 + 12 * seed)
