@@ -60,11 +60,12 @@ def _forms(names: DataFrame) -> DataFrame:
 
 
 def name_candidates(legacy_names: DataFrame, master_names: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Distinct (legacy name, master name) pairs, among them every pair that reaches ``threshold``.
+    """(legacy name, master name) pairs, among them every pair that reaches ``threshold``; a pair may come repeatedly.
 
     A master name that may differ in k edits is cut into k + 1 segments, so a similar name holds one
     of them unchanged. The edits before and after that segment bound how far it can have moved, which
-    leaves a legacy name few places to look at. Lengths are part of the key.
+    leaves a legacy name few places to look at. Lengths are part of the key. Pairs that share a segment
+    but differ in more than k edits are dropped where they meet, so that no later step has to hold them.
     """
     share = (threshold - 0.05) / 100.0  # scores are rounded to one decimal before the comparison
     edits = F.floor((1.0 - share) / share * F.col("length") + 1e-9).cast("int")
@@ -75,28 +76,33 @@ def name_candidates(legacy_names: DataFrame, master_names: DataFrame, threshold:
     segment = F.explode(F.sequence(F.lit(0), F.col("edits"))).alias("segment")
     bounds = [cut(F.col("segment")).alias("begin"), (cut(F.col("segment") + 1) - cut(F.col("segment"))).alias("width")]
     key = ["form", "length", "segment", "piece"]
+    # A few names make many pairs: an explicit number of partitions keeps their small rows from being merged into one task.
+    partitions = int(legacy_names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     master = (_forms(master_names).withColumnRenamed("own", "length").withColumn("edits", edits)
               .select("*", segment).select("*", *bounds)
-              .select(F.col("nom").alias("nom_master"), "form", "length", "segment",
-                      F.substring("text", F.col("begin") + 1, F.col("width")).alias("piece")))
+              .select(F.col("nom").alias("nom_master"), F.col("text").alias("text_master"), "edits", "form", "length",
+                      "segment", F.substring("text", F.col("begin") + 1, F.col("width")).alias("piece")))
     lengths = F.sequence(F.ceil(share * F.col("own") - 1e-9).cast("int"), F.floor(F.col("own") / share + 1e-9).cast("int"))
     before, after = F.col("segment"), F.col("edits") - F.col("segment")
     moved = F.col("begin") + F.col("own") - F.col("length")
     first = F.greatest(F.col("begin") - before, moved - after, F.lit(0))
     last = F.least(F.col("begin") + before, moved + after, F.col("own") - F.col("width"))
+    pieces = F.transform(F.sequence(first, last), lambda start: F.substring(F.col("text"), start + 1, F.col("width")))
     legacy = (_forms(legacy_names).select("*", F.explode(lengths).alias("length")).withColumn("edits", edits)
               .select("*", segment).select("*", *bounds).where(first <= last)
-              .select("*", F.explode(F.when(first <= last, F.sequence(first, last))).alias("start"))
-              .select(F.col("nom").alias("nom_legacy"), "form", "length", "segment",
-                      F.substring("text", F.col("start") + 1, F.col("width")).alias("piece")).distinct())
-    return legacy.join(master, key).select("nom_legacy", "nom_master").distinct()
+              .select(F.col("nom").alias("nom_legacy"), F.col("text").alias("text_legacy"), "form", "length", "segment",
+                      F.explode(F.when(first <= last, F.array_distinct(pieces))).alias("piece")))
+    met = legacy.repartition(partitions, *key).join(master.repartition(partitions, *key), key)
+    near = F.call_function("levenshtein", F.col("text_legacy"), F.col("text_master"), F.col("edits")) >= 0
+    return met.where(near).select("nom_legacy", "nom_master")
 
 
-def best_candidates(pairs: DataFrame, master_names: DataFrame) -> DataFrame:
-    """Highest-scoring master name per legacy name; equal scores go to the lowest first id."""
+def best_candidates(pairs: DataFrame, master_names: DataFrame, threshold: float = 0.0) -> DataFrame:
+    """Highest-scoring master name per legacy name, of those at ``threshold`` or more; equal scores go to the lowest first id."""
     scored = (pairs.join(master_names.withColumnRenamed("nom", "nom_master"), "nom_master")
-                   .withColumn("score", name_similarity(F.col("nom_legacy"), F.col("nom_master"))))
+                   .withColumn("score", name_similarity(F.col("nom_legacy"), F.col("nom_master")))
+                   .where(F.col("score") >= threshold))
     best = F.max_by(F.struct("client_id", "nom_master", "score"),
                     F.struct(F.col("score"), -F.col("first_id")))
     return (scored.groupBy("nom_legacy").agg(best.alias("b"))
@@ -111,7 +117,7 @@ def match_by_name(legacy: DataFrame, master: DataFrame, threshold: float = THRES
     legacy_keyed = legacy.select("cdcli", "rscli", normalize_name(F.col("rscli")).alias("nom"))
     legacy_names = legacy_keyed.select("nom").filter(F.col("nom").isNotNull()).distinct()
     masters = _master_names(master)
-    best = best_candidates(name_candidates(legacy_names, masters, threshold), masters).where(F.col("score") >= threshold)
+    best = best_candidates(name_candidates(legacy_names, masters, threshold), masters, threshold)
     joined = legacy_keyed.join(best, legacy_keyed["nom"] == best["nom_legacy"], "left")
     accepted = F.col("score") >= threshold
     return joined.select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pilotage.functions.hashing import anonymize
 from pilotage.functions.names import normalize_name
 from pilotage.operators import contracts as C
-from pilotage.operators import controlling, dimensional, drift, forecast, governance, migration, quality, reports
+from pilotage.operators import controlling, dimensional, drift, forecast, governance, matching, migration, quality, reports
 
 D = Decimal
 
@@ -314,3 +314,12 @@ def test_centre_code_stripped_of_any_surrounding_whitespace(spark):
     lines = spark.createDataFrame([erp_line(cdcc="\tCC3 \n"), erp_line(cdcc=" \t ")], ERP_COLUMNS)
     got = [r.centre_cout_libelle for r in migration.clean_erp_lines(lines).collect()]
     assert got == ["Production", "Non affecté"]
+
+
+def test_names_that_only_share_a_word_are_no_candidates(spark):
+    legacy = spark.createDataFrame([("MANUFACTURE GILPERLAN",)], "nom string")
+    master = spark.createDataFrame([("MANUFACTURE BOVADANCO",), ("MANUFACTURE GILPERLEN",)], "nom string")
+    found = matching.name_candidates(legacy, master)
+    assert {r.nom_master for r in found.collect()} == {"MANUFACTURE GILPERLEN"}
+    # Few bytes make many pairs, so the join keeps its partitions.
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
