@@ -6,8 +6,10 @@ sets differ in one element or none, and so agree on two of its parts. Each set t
 sets that share no signature are not similar. Sizes are cut into bands, because the number of differences depends
 on them, and a set signs for its own band and the next.
 
-Sets that share signatures form clusters. Inside these, sets are compared exactly, in tiles of bounded size, and
-only as many links leave a tile as connect its members.
+Strangers share a signature now and then, and the more documents there are, the more such chances join up into huge
+clusters. So sets that meet in twos and threes are first checked by their sketches: counts of their shingles in a few
+slots, which differ by no more than the sets do. What is left forms clusters. Inside these, sets are compared exactly,
+in tiles of bounded size, and only as many links leave a tile as connect its members.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from pilotage.llm.words import LOWER, Texts, find_words, hash_runs, hash_words,
 
 # Shingles whose signatures meet in one task, and sets that are compared in one tile.
 BUCKET_SHINGLES, TILE = 1_000_000, 512
+# Sets with one signature that are checked pair by pair; where more meet, all go into one cluster.
+PAIRED = 4
 # Parts of a partition.
 PARTS = 3
 # Slots in which shingles are counted, and the strips that are summed apart: a fixed size, whatever the input.
@@ -193,17 +197,61 @@ def sign(docs: DataFrame, length: int, percent: int, buckets: int) -> DataFrame:
 
 
 def shared_signatures(group: pa.Table) -> pa.Table:
-    """Edges between the fingerprints of sets that share a signature: each to the smallest one."""
+    """Edges between the fingerprints of sets that share a signature: all pairs of a few, or each to the smallest one."""
     signs = np.frombuffer(b"".join(group["signs"].to_pylist()), np.uint64)
     prints = np.frombuffer(b"".join(group["prints"].to_pylist()), np.int64)
-    order = np.argsort(signs, kind="stable")
+    order = np.lexsort((prints, signs))
     signs, prints = signs[order], prints[order]
     new = np.ones(len(signs), bool)
-    new[1:] = signs[1:] != signs[:-1]
-    starts = np.flatnonzero(new)
-    smallest = np.repeat(np.minimum.reduceat(prints, starts), np.diff(np.append(starts, len(signs))))
-    edges = np.unique(np.stack([smallest, prints])[:, smallest != prints], axis=1)
-    return pa.table({"a": edges[0], "b": edges[1]})
+    new[1:] = (signs[1:] != signs[:-1]) | (prints[1:] != prints[:-1])
+    signs, prints = signs[new], prints[new]
+    starts = np.flatnonzero(np.concatenate([[True], signs[1:] != signs[:-1]]))
+    widths = np.diff(np.append(starts, len(signs)))
+    few = np.repeat(widths <= PAIRED, widths)
+    smallest = np.repeat(prints[starts], widths)
+    stars = np.stack([smallest, prints])[:, ~few & (smallest != prints)]
+    pairs = [np.zeros((2, 0), np.int64)]
+    for step in range(1, PAIRED):
+        together = few[step:] & (signs[step:] == signs[:-step])
+        pairs.append(np.stack([prints[:-step][together], prints[step:][together]]))
+    stars, pairs = np.unique(stars, axis=1), np.unique(np.concatenate(pairs, axis=1), axis=1)
+    edges = np.concatenate([stars, pairs], axis=1)
+    return pa.table({"a": edges[0], "b": edges[1], "paired": np.arange(edges.shape[1]) >= stars.shape[1]})
+
+
+def sketches(sets: Sets) -> pa.Array:
+    """Per set the counts of its shingles in slots, a byte each: a power of two of them, for two to four shingles a slot."""
+    slots = np.left_shift(1, np.ceil(np.log2(np.maximum(sets.sizes / 4, 16))).astype(np.int64))
+    ends = np.concatenate([[0], np.cumsum(slots)])
+    slot = (mix(sets.shingles + np.uint64(5)) & (slots[sets.text] - 1).astype(np.uint64)).astype(np.int64)
+    counts = np.minimum(np.bincount(ends[sets.text] + slot, minlength=ends[-1]), 255).astype(np.uint8)
+    return pa.Array.from_buffers(
+        pa.binary(), len(slots), [None, pa.py_buffer(ends.astype(np.int32).tobytes()), pa.py_buffer(counts.tobytes())]
+    )
+
+
+def sketch_distance(a: bytes, b: bytes) -> int:
+    """At most the number of shingles that one of two sets has and the other has not."""
+    x, y = np.frombuffer(a, np.uint8).astype(np.int64), np.frombuffer(b, np.uint8).astype(np.int64)
+    slots = min(len(x), len(y))
+    return int(np.abs(x.reshape(-1, slots).sum(axis=0) - y.reshape(-1, slots).sum(axis=0)).sum())
+
+
+def near_pairs(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches don't rule out a similarity of `percent`; sketched: print, n_shingles, sketch."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distances = [sketch_distance(x, y) for x, y in zip(batch["sketch_a"].to_pylist(), batch["sketch_b"].to_pylist())]
+            near = np.array(distances, np.int64) * (100 + percent) <= batch["sizes"].to_numpy() * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    a = sketched.select(F.col("print").alias("a"), F.col("n_shingles").alias("size_a"), F.col("sketch").alias("sketch_a"))
+    b = sketched.select(F.col("print").alias("b"), F.col("n_shingles").alias("size_b"), F.col("sketch").alias("sketch_b"))
+    met = pairs.select("a", "b").join(a, "a").join(b, "b")
+    return met.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "sketch_a", "sketch_b").mapInArrow(
+        keep, "a long, b long"
+    )
 
 
 def similar(group: pa.Table, percent: int) -> pa.Table:
@@ -280,16 +328,19 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
                 sets = shingle_sets(texts, length)
                 prints = pa.array(sets.prints, mask=sets.sizes == 0)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(sets.sizes, pa.int64()), prints], ["doc_id", "n_shingles", "print"]
+                    [part.column("doc_id"), pa.array(sets.sizes, pa.int64()), prints, sketches(sets)],
+                    ["doc_id", "n_shingles", "print", "sketch"],
                 )
 
-    sized = checkpointed(docs.mapInArrow(measure, "doc_id long, n_shingles long, print long"))
+    sized = checkpointed(docs.mapInArrow(measure, "doc_id long, n_shingles long, print long, sketch binary"))
     first = sized.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null")
     buckets = 1 + (sized.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES
     named = docs.where("doc_id is not null")
     # Explicit numbers of partitions: these groups are small in bytes but long in work, and should not be merged.
     signed = sign(named, length, percent, buckets).repartition(buckets, "bucket")
-    candidates = signed.groupBy("bucket").applyInArrow(shared_signatures, "a long, b long")
+    met = checkpointed(signed.groupBy("bucket").applyInArrow(shared_signatures, "a long, b long, paired boolean").distinct())
+    sketched = sized.where("print is not null").select("print", "n_shingles", "sketch").dropDuplicates(["print"])
+    candidates = met.where("not paired").select("a", "b").unionAll(near_pairs(met.where("paired"), sketched, percent))
     clusters = checkpointed(connected_components(candidates).withColumnRenamed("node", "print").join(first, "print"))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
