@@ -45,7 +45,8 @@ def validate_event_stream(spark: SparkSession, data_dir: str) -> tuple[str, str]
     accepted_dir, rejected_dir = f"{root}/bronze", f"{root}/rejects"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        judged = C.validate_documents(batch, C.EVENT).persist()
+        # A file's split holds many times its size in documents: deal them out, so that no task keeps a whole split.
+        judged = C.validate_documents(batch.hint("rebalance", "log_id"), C.EVENT).persist()
         try:
             judged.filter(F.size(C.ERRORS) == 0).write.mode("overwrite").parquet(f"{accepted_dir}/batch={batch_id}")
             judged.filter(F.size(C.ERRORS) > 0).write.mode("overwrite").parquet(f"{rejected_dir}/batch={batch_id}")

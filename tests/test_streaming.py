@@ -35,3 +35,22 @@ def test_streams_resume_where_they_stopped(spark):
     assert staged.exceptAll(batch.events).count() == 0 and batch.events.exceptAll(staged).count() == 0
     again = events.stream_validate_events(spark, folder).count()
     assert again == n
+
+
+def test_documents_of_one_large_split_are_judged_in_many_tasks(spark):
+    import os
+    folder = tempfile.mkdtemp(prefix="stream-split-")
+    os.makedirs(f"{folder}/app_log.parquet")
+    source = pq.read_table(f"{sf_dir('sf0.001')}/app_log.parquet")
+    write_part(folder, source, 0, source.num_rows, 0)
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+    before = {key: spark.conf.get(key, None) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        accepted, _ = events.validate_event_stream(spark, folder)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert len([name for name in os.listdir(f"{accepted}/batch=0") if name.startswith("part-")]) > 1
+    assert events.stream_validate_events(spark, folder).count() == source.num_rows
