@@ -43,13 +43,13 @@ def as_json_ready(df: DataFrame) -> DataFrame:
 
 
 def write_run(df: DataFrame, root: str, zone: str, flow: str, run_ts: str) -> int:
-    """Write one run of a flow as JSON lines (explicit nulls kept), replacing that run if present.
+    """Write one run of a flow as gzipped JSON lines (explicit nulls kept), replacing that run if present.
 
     Returns the number of rows, counted while they are written. A run without rows leaves no folder.
     """
     path, seen = run_path(root, zone, flow, run_ts), Observation()
     counted = as_json_ready(df).observe(seen, F.count(F.lit(1)).alias("rows"))
-    counted.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    counted.write.mode("overwrite").option("ignoreNullFields", "false").json(path, compression="gzip")
     rows = int(seen.get.get("rows", 0))
     if not rows:
         fs, written = filesystem(df.sparkSession, path)

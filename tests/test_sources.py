@@ -60,3 +60,13 @@ def test_bronze_run_reload(spark):
     schema = bronze.json_schema_of(RAW_SCHEMAS["crm_sale"])
     run, rows = bronze.read_latest_run(spark, wh.root, "crm/fact_ventes_reel", schema)
     assert run == "20260101T000000Z" and rows.count() == sales.accepted
+
+
+def test_bronze_runs_are_compressed_and_read_back(spark):
+    import os
+    root = tempfile.mkdtemp(prefix="bronze-")
+    rows = spark.createDataFrame([(n, None if n % 7 == 0 else "same text " * 20) for n in range(500)], "id long, text string")
+    assert bronze.write_run(rows, root, "bronze", "flow", "20240101T000000Z") == 500
+    folder = bronze.run_path(root, "bronze", "flow", "20240101T000000Z")
+    assert sum(os.path.getsize(f"{folder}/{name}") for name in os.listdir(folder)) < 500 * 200 / 4
+    assert sorted(bronze.read_run(spark, root, "flow", "20240101T000000Z", rows.schema).collect()) == sorted(rows.collect())
