@@ -200,12 +200,21 @@ def shared_signatures(group: pa.Table) -> pa.Table:
     """Edges between the fingerprints of sets that share a signature: all pairs of a few, or each to the smallest one."""
     signs = np.frombuffer(b"".join(group["signs"].to_pylist()), np.uint64)
     prints = np.frombuffer(b"".join(group["prints"].to_pylist()), np.int64)
+    order = np.argsort(signs, kind="stable")
+    signs, prints = signs[order], prints[order]
+    # Most signatures are held by one set only.
+    shared = np.zeros(len(signs), bool)
+    shared[1:] = signs[1:] == signs[:-1]
+    shared[:-1] |= shared[1:]
+    signs, prints = signs[shared], prints[shared]
     order = np.lexsort((prints, signs))
     signs, prints = signs[order], prints[order]
     new = np.ones(len(signs), bool)
     new[1:] = (signs[1:] != signs[:-1]) | (prints[1:] != prints[:-1])
     signs, prints = signs[new], prints[new]
-    starts = np.flatnonzero(np.concatenate([[True], signs[1:] != signs[:-1]]))
+    first = np.ones(len(signs), bool)
+    first[1:] = signs[1:] != signs[:-1]
+    starts = np.flatnonzero(first)
     widths = np.diff(np.append(starts, len(signs)))
     few = np.repeat(widths <= PAIRED, widths)
     smallest = np.repeat(prints[starts], widths)
